@@ -160,7 +160,7 @@ DATE_FORMATS = ("yyyy-MM-dd", "d/M/yyyy", "yyyyMMdd", "yyyyMM")
 def parse_dates(c: ColumnLike, formats: tuple[str, ...] = DATE_FORMATS) -> Column:
     """Text to date, trying each format in order; null when none fits."""
     text = trim_ws(_col(c).cast("string"))
-    return F.coalesce(*[F.try_to_date(text, F.lit(fmt)) for fmt in formats])
+    return F.coalesce(*[F.try_to_date(text, fmt) for fmt in formats])
 
 
 def month_start(c: ColumnLike) -> Column:
