@@ -22,6 +22,9 @@ from pampaclima.functions.columns import (
 LOCALITY = ["latitud", "longitud", "dpto", "loc"]
 MONTHLY_SOURCES = ["p_chirps_mm_mes", "p_gpcc_mm_mes", "p_noaa_mm_mes", "p_nasa_mm_mes"]
 SELECTION = ["fuente", "anio_estacional", "estacion"]
+# Rain values carry a few decimals; summing them as decimals makes totals and
+# means independent of summation order, so half-even rounding is stable.
+EXACT = "decimal(38,10)"
 
 
 def with_seasons(panel: DataFrame) -> DataFrame:
@@ -51,8 +54,9 @@ def locality_totals(long: DataFrame, by: list[str]) -> DataFrame:
     Selections whose values are all null keep a row with ``n_meses`` 0, so
     that the summary can still report them.
     """
+    exact = F.col("valor").cast(EXACT)
     return long.groupBy(*by, *LOCALITY).agg(
-        F.sum("valor").alias("precipitacion"), F.count("valor").alias("n_meses")
+        F.sum(exact).cast("double").alias("precipitacion"), F.count("valor").alias("n_meses")
     )
 
 
@@ -80,6 +84,7 @@ def summarise_totals(totals: DataFrame, by: list[str]) -> DataFrame:
     tot = F.when(valid, F.col("precipitacion"))
     aggs = [
         F.count(tot).alias("_n"),
+        F.avg(tot.cast(EXACT)).alias("_mean_exact"),
         F.avg(tot).alias("_mean"),
         F.max(tot).alias("_max"),
         F.min(tot).alias("_min"),
@@ -90,7 +95,7 @@ def summarise_totals(totals: DataFrame, by: list[str]) -> DataFrame:
     return out.select(
         *by,
         F.when(F.col("_n") > 0, F.col("_n")).alias("n_puntos_validos"),
-        F.bround("_mean", 2).alias("promedio_mm"),
+        F.bround("_mean_exact", 2).cast("double").alias("promedio_mm"),
         F.bround("_max", 2).alias("maximo_mm"),
         F.bround("_min", 2).alias("minimo_mm"),
         F.bround(cv, 2).alias("coef_variacion_pct"),

@@ -128,8 +128,8 @@ SEASONAL_TOTALS_SQL = (
     PANEL_CTES
     + SEASON_CTES
     + """
-SELECT latitud, longitud, dpto, loc, sum(valor) AS precipitacion, count(valor) AS n_meses,
-       least(greatest(sum(valor) * 0.04, 6.0), 35.0) AS radio
+SELECT latitud, longitud, dpto, loc, CAST(sum(CAST(valor AS DECIMAL(38,10))) AS DOUBLE) AS precipitacion,
+       count(valor) AS n_meses, least(greatest(CAST(sum(CAST(valor AS DECIMAL(38,10))) AS DOUBLE) * 0.04, 6.0), 35.0) AS radio
 FROM long
 WHERE fuente = 'p_chirps_mm_mes' AND estacion = 'Verano'
   AND anio_estacional = (SELECT max(anio_estacional) FROM seasoned)
@@ -139,17 +139,18 @@ HAVING count(valor) > 0"""
 
 _SUMMARY_COLUMNS = """
   CASE WHEN count(t) > 0 THEN count(t) END AS n_puntos_validos,
-  round_even(avg(t), 2) AS promedio_mm,
-  round_even(max(t), 2) AS maximo_mm,
-  round_even(min(t), 2) AS minimo_mm,
-  round_even(CASE WHEN avg(t) <> 0 AND count(t) > 1 THEN 100 * stddev_samp(t) / avg(t) END, 2) AS coef_variacion_pct"""
+  CAST(round_even(CAST(sum(t) / count(t) AS DECIMAL(38,10)), 2) AS DOUBLE) AS promedio_mm,
+  round_even(CAST(max(t) AS DOUBLE), 2) AS maximo_mm,
+  round_even(CAST(min(t) AS DOUBLE), 2) AS minimo_mm,
+  round_even(CASE WHEN avg(CAST(t AS DOUBLE)) <> 0 AND count(t) > 1
+    THEN 100 * stddev_samp(CAST(t AS DOUBLE)) / avg(CAST(t AS DOUBLE)) END, 2) AS coef_variacion_pct"""
 
 SEASONAL_SUMMARY_SQL = (
     PANEL_CTES
     + SEASON_CTES
     + """,
 totals AS (
-  SELECT sum(valor) AS t FROM long
+  SELECT sum(CAST(valor AS DECIMAL(38,10))) AS t FROM long
   WHERE fuente = 'p_chirps_mm_mes' AND estacion = 'Verano'
     AND anio_estacional = (SELECT max(anio_estacional) FROM seasoned)
   GROUP BY latitud, longitud, dpto, loc HAVING count(valor) > 0)
@@ -163,7 +164,7 @@ SEASONAL_REPORT_SQL = (
     + SEASON_CTES
     + """,
 totals AS (
-  SELECT fuente, anio_estacional, estacion, CASE WHEN count(valor) > 0 THEN sum(valor) END AS t
+  SELECT fuente, anio_estacional, estacion, CASE WHEN count(valor) > 0 THEN sum(CAST(valor AS DECIMAL(38,10))) END AS t
   FROM long GROUP BY fuente, anio_estacional, estacion, latitud, longitud, dpto, loc)
 SELECT fuente, anio_estacional, estacion,"""
     + _SUMMARY_COLUMNS
