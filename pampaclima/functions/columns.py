@@ -15,8 +15,13 @@ from pyspark.sql import functions as F
 
 ColumnLike = Column | str
 
-# A plain decimal number, optionally signed, optionally with an exponent.
-DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+# A plain decimal number, optionally signed and padded with white space.  No
+# exponent, NaN or infinity can match, so a match always casts to a finite
+# double.
+DECIMAL_PATTERN = r"^\s*[+-]?(\d{1,300}(\.\d*)?|\.\d+)\s*$"
+
+# The characters that ``\s`` matches in Java and RE2 regular expressions.
+WHITESPACE = " \t\n\x0b\f\r"
 
 # Season names by month group, in calendar order of their start.
 SEASONS = ("Verano", "Otoño", "Invierno", "Primavera")
@@ -29,9 +34,11 @@ def _col(c: ColumnLike) -> Column:
 def trim_ws(c: ColumnLike) -> Column:
     """Strip leading and trailing white space, tabs and line breaks included.
 
-    ``F.trim`` removes spaces only, so a regular expression does the job.
+    ``F.trim`` removes spaces only; ``btrim`` with the white-space set of
+    ``\s`` in regular expressions (space, tab, line feed, vertical tab, form
+    feed, carriage return) strips them all without a regular expression.
     """
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
 def _accent_table() -> tuple[str, str]:
@@ -79,13 +86,13 @@ def slug_crops(c: ColumnLike, compat: bool = False) -> Column:
 
 
 def parse_decimal(c: ColumnLike) -> Column:
-    """Text to double when it is a plain finite decimal, else null.
+    """Text to double when it is a plain decimal, else null.
 
-    ``try_cast`` alone would also accept 'NaN', 'Infinity' and '1d'.
+    ``try_cast`` alone would also accept 'NaN', 'Infinity' and '1d'.  The
+    cast itself ignores the surrounding white space the pattern allows.
     """
-    text = trim_ws(c)
-    value = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
-    return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
+    text = _col(c)
+    return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
 
 
 def parse_locale_numbers(c: ColumnLike) -> Column:
@@ -102,14 +109,54 @@ def coerce_numbers(c: ColumnLike) -> Column:
     return parse_decimal(_col(c).cast("string"))
 
 
-def repair_coordinates(c: ColumnLike, limit: float) -> Column:
-    """Recover a coordinate in degrees from delivered text.
+def _repair_stages(c: ColumnLike, limit: float, p: str) -> list[tuple[str, Column]]:
+    """The repair rule as a chain of named steps, each reading the previous
+    ones by name, so no step's text functions are evaluated twice."""
+    t, s, v, k0, k1, k = (f"{p}_{n}" for n in ("t", "s", "v", "k0", "k1", "k"))
+    lim = F.lit(limit)
+    mag = F.abs(F.col(v))
+    several_dots = F.length(t) - F.length(F.translate(F.col(t), ".", "")) > 1
+    digits_only = F.concat(
+        F.when(F.col(t).startswith("-"), F.lit("-")).otherwise(F.lit("")),
+        F.regexp_replace(F.col(t), r"[^0-9]", ""),
+    )
+    return [
+        (t, F.translate(trim_ws(c), ",", ".")),
+        (s, F.when(several_dots, digits_only).otherwise(F.col(t))),
+        (v, parse_decimal(s)),
+        # Smallest k >= 0 with |v| / 10^k <= limit: a logarithm, then one
+        # corrective step either way against its rounding.
+        (k0, F.when(mag <= lim, F.lit(0)).otherwise(F.ceil(F.log10(mag / lim)).cast("int"))),
+        (k1, F.when((F.col(k0) > 0) & (mag / F.pow(F.lit(10.0), F.col(k0) - 1) <= lim), F.col(k0) - 1)
+         .otherwise(F.col(k0))),
+        (k, F.when(mag / F.pow(F.lit(10.0), F.col(k1)) > lim, F.col(k1) + 1).otherwise(F.col(k1))),
+    ]
+
+
+def with_repaired_coordinates(df, specs: dict[str, tuple[str, float]]):
+    """Add repaired coordinate columns: ``{out: (text column, limit)}``.
 
     Trims, turns ',' into '.', and when several dots remain keeps only a
     leading '-' and the digits.  The number is then divided by ten until its
-    magnitude is within ``limit`` (90 for latitude, 180 for longitude) and
+    magnitude is within the limit (90 for latitude, 180 for longitude) and
     rounded to 6 places: '-378.930.802' -> -37.89308, '-58,25' -> -58.25.
+    Unreadable text is null.  Each step is its own projection, so the
+    optimizer keeps the text functions from being repeated.
     """
+    out = df
+    helpers = []
+    for i, (name, (col, limit)) in enumerate(specs.items()):
+        prefix = f"_rc{i}"
+        for step, expr in _repair_stages(col, limit, prefix):
+            out = out.withColumn(step, expr)
+            helpers.append(step)
+        out = out.withColumn(name, F.round(F.col(f"{prefix}_v") / F.pow(F.lit(10.0), F.col(f"{prefix}_k")), 6))
+    return out.drop(*helpers)
+
+
+def repair_coordinates(c: ColumnLike, limit: float) -> Column:
+    """Single-expression form of ``with_repaired_coordinates`` for small
+    inputs (distinct texts); row-level jobs use the staged form."""
     text = F.translate(trim_ws(c), ",", ".")
     several_dots = F.length(text) - F.length(F.translate(text, ".", "")) > 1
     digits_only = F.concat(
@@ -118,14 +165,10 @@ def repair_coordinates(c: ColumnLike, limit: float) -> Column:
     )
     value = parse_decimal(F.when(several_dots, digits_only).otherwise(text))
     magnitude = F.abs(value)
-    # Smallest k >= 0 with |v| / 10^k <= limit, computed from log10 and then
-    # corrected by one step either way against rounding of the logarithm.
-    guess = F.greatest(F.ceil(F.log10(magnitude / F.lit(limit))), F.lit(0))
-    guess = F.when(magnitude <= F.lit(limit), F.lit(0)).otherwise(guess)
-    guess = F.when(
-        (guess > 0) & (magnitude / F.pow(F.lit(10.0), guess - 1) <= F.lit(limit)), guess - 1
-    ).otherwise(guess)
-    guess = F.when(magnitude / F.pow(F.lit(10.0), guess) > F.lit(limit), guess + 1).otherwise(guess)
+    lim = F.lit(limit)
+    guess = F.when(magnitude <= lim, F.lit(0)).otherwise(F.ceil(F.log10(magnitude / lim)).cast("int"))
+    guess = F.when((guess > 0) & (magnitude / F.pow(F.lit(10.0), guess - 1) <= lim), guess - 1).otherwise(guess)
+    guess = F.when(magnitude / F.pow(F.lit(10.0), guess) > lim, guess + 1).otherwise(guess)
     return F.round(value / F.pow(F.lit(10.0), guess), 6)
 
 

@@ -21,6 +21,7 @@ from pampaclima.functions.columns import (
     days_in_month,
     repair_coordinates,
     trim_ws,
+    with_repaired_coordinates,
 )
 from pampaclima.operators.keys import latest_version
 from pampaclima.operators.stats import exact_quantiles
@@ -47,14 +48,8 @@ PANEL_MEASURES = [
 
 def with_repaired_keys(rows: DataFrame) -> DataFrame:
     """Add the panel key: repaired coordinates and trimmed names."""
-    return rows.withColumns(
-        {
-            "latitud": repair_coordinates("lat_text", 90.0),
-            "longitud": repair_coordinates("long_text", 180.0),
-            "_dpto": trim_ws("dpto"),
-            "_loc": trim_ws("loc"),
-        }
-    )
+    keyed = with_repaired_coordinates(rows, {"latitud": ("lat_text", 90.0), "longitud": ("long_text", 180.0)})
+    return keyed.withColumns({"_dpto": trim_ws("dpto"), "_loc": trim_ws("loc")})
 
 
 def current_deliveries(rain_points: DataFrame) -> DataFrame:
@@ -218,12 +213,11 @@ def distinct_points_by_department(spark: SparkSession, root: str) -> DataFrame:
     sketches merge map-side, so no raw coordinate is shuffled.
     """
     rp = read_table(spark, root, "rain_points")
-    keyed = rp.select(
-        trim_ws("dpto").alias("dpto"),
-        repair_coordinates("lat_text", 90.0).alias("latitud"),
-        repair_coordinates("long_text", 180.0).alias("longitud"),
-        trim_ws("loc").alias("loc"),
+    repaired = with_repaired_coordinates(
+        rp.select("dpto", "loc", "lat_text", "long_text"),
+        {"latitud": ("lat_text", 90.0), "longitud": ("long_text", 180.0)},
     )
+    keyed = repaired.select(trim_ws("dpto").alias("dpto"), "latitud", "longitud", trim_ws("loc").alias("loc"))
     return keyed.groupBy("dpto").agg(
         F.approx_count_distinct(F.struct("latitud", "longitud"), 0.025).alias("n_points"),
         F.approx_count_distinct("loc", 0.025).alias("n_localities"),

@@ -7,7 +7,7 @@ ranking where the jobs use keyed aggregates, for instance.
 
 from __future__ import annotations
 
-DECIMAL_RE = r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?"
+DECIMAL_RE = r"\s*[+-]?(\d{1,300}(\.\d*)?|\.\d+)\s*"
 
 
 def _trim(x: str) -> str:
@@ -17,8 +17,7 @@ def _trim(x: str) -> str:
 def _decimal(x: str) -> str:
     t = _trim(x)
     return (
-        f"(CASE WHEN regexp_full_match({t}, '{DECIMAL_RE}') AND isfinite(TRY_CAST({t} AS DOUBLE)) "
-        f"THEN TRY_CAST({t} AS DOUBLE) END)"
+        f"(CASE WHEN regexp_full_match({t}, '{DECIMAL_RE}') THEN TRY_CAST({t} AS DOUBLE) END)"
     )
 
 
