@@ -208,9 +208,10 @@ def _window(keys):
 def distinct_points_by_department(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct points and localities per trimmed department.
 
-    HyperLogLog++ sketches with 2.5% relative standard deviation, so each
-    estimate is within 5% of the exact count with about 95% confidence; the
-    sketches merge map-side, so no raw coordinate is shuffled.
+    HyperLogLog++ sketches with 1% relative standard deviation (16k registers,
+    about 12 KB per department), so each estimate is within 5% of the exact
+    count with far more than 95% confidence, and small counts are all but
+    exact; the sketches merge map-side, so no raw coordinate is shuffled.
     """
     rp = read_table(spark, root, "rain_points")
     repaired = with_repaired_coordinates(
@@ -219,7 +220,7 @@ def distinct_points_by_department(spark: SparkSession, root: str) -> DataFrame:
     )
     keyed = repaired.select(trim_ws("dpto").alias("dpto"), "latitud", "longitud", trim_ws("loc").alias("loc"))
     return keyed.groupBy("dpto").agg(
-        F.approx_count_distinct(F.struct("latitud", "longitud"), 0.025).alias("n_points"),
-        F.approx_count_distinct("loc", 0.025).alias("n_localities"),
+        F.approx_count_distinct(F.struct("latitud", "longitud"), 0.01).alias("n_points"),
+        F.approx_count_distinct("loc", 0.01).alias("n_localities"),
         F.count("*").alias("n_rows"),
     )
