@@ -452,6 +452,203 @@ SELECT lat, long, dpto, loc, kind, min(payload_id) AS payload_id, min(fetched_at
   max(fetched_at) AS last_fetched_at, count(*) AS copies
 FROM point_payloads GROUP BY lat, long, dpto, loc, kind, body"""
 
+
+_WEATHER_VARS = ["PRECTOTCORR", "T2M", "T2M_MAX", "T2M_MIN", "RH2M"]
+
+
+def _weather_value(v: str) -> str:
+    x = _decimal(f"json_extract_string(body, '$.properties.parameter.{v}.\"' || k || '\"')")
+    return f"CASE WHEN {x} <> -999 THEN {x} END AS {v.lower()}"
+
+
+WEATHER_POINT_SERIES_SQL = f"""
+WITH valid AS (
+  SELECT * FROM point_payloads
+  WHERE kind = 'power' AND json_valid(body) AND json_type(body, '$.properties.parameter') = 'OBJECT'),
+first AS (SELECT * FROM valid QUALIFY row_number() OVER (PARTITION BY lat, long ORDER BY payload_id) = 1),
+keyed AS (
+  SELECT *, unnest(list_distinct(flatten([
+    {", ".join(f"coalesce(json_keys(body, '$.properties.parameter.{v}'), [])" for v in _WEATHER_VARS)}]))) AS k
+  FROM first)
+SELECT strptime(k, '%Y%m')::DATE AS fecha, {", ".join(_weather_value(v) for v in _WEATHER_VARS)},
+  lat AS latitud, long AS longitud, dpto, loc
+FROM keyed WHERE regexp_full_match(k, '\\d{{4}}(0[1-9]|1[0-2])')"""
+
+_CALENDAR_CTE = """
+cal AS (
+  SELECT DISTINCT lat, long, TRY_CAST(d->>'calendar_date' AS DATE) AS calendar_date, d->>'modis_date' AS modis_date
+  FROM (SELECT lat, long, unnest(CAST(json_extract(body, '$.dates[*]') AS JSON[])) AS d
+        FROM point_payloads
+        WHERE kind = 'ndvi_dates' AND json_valid(body) AND json_type(body, '$.dates') = 'ARRAY'))"""
+
+NDVI_CALENDAR_SQL = "WITH" + _CALENDAR_CTE + "\nSELECT * FROM cal"
+
+NDVI_REQUEST_BATCHES_SQL = (
+    "WITH"
+    + _CALENDAR_CTE
+    + """,
+ranked AS (
+  SELECT *, CAST((row_number() OVER (PARTITION BY lat, long ORDER BY calendar_date NULLS LAST, modis_date) - 1) // 10 AS INTEGER)
+    AS batch,
+    row_number() OVER (PARTITION BY lat, long ORDER BY calendar_date NULLS LAST, modis_date) AS rn FROM cal)
+SELECT lat, long, batch, CAST(count(*) AS INTEGER) AS n_dates,
+  arg_min(calendar_date, rn) AS first_date, arg_max(calendar_date, rn) AS last_date,
+  arg_min(modis_date, rn) AS first_modis_date, arg_max(modis_date, rn) AS last_modis_date
+FROM ranked GROUP BY lat, long, batch"""
+)
+
+_COMPOSITES_CTE = f"""
+sub AS (
+  SELECT payload_id, lat, long, dpto, loc, body,
+    CASE WHEN NOT json_valid(body) THEN true
+         WHEN coalesce(json_type(body, '$.subset'), 'NULL') <> 'ARRAY' THEN true
+         ELSE len(list_filter(CAST(json_extract(body, '$.subset[*]') AS JSON[]),
+           lambda x: coalesce(json_type(x, '$.data'), 'NULL') <> 'ARRAY' OR json_array_length(x, '$.data') = 0)) > 0
+    END AS bad
+  FROM point_payloads WHERE kind = 'ndvi_subset'),
+good AS (
+  SELECT * FROM sub s WHERE NOT bad AND NOT EXISTS (
+    SELECT 1 FROM sub b WHERE b.bad AND b.lat IS NOT DISTINCT FROM s.lat AND b.long IS NOT DISTINCT FROM s.long
+      AND b.dpto IS NOT DISTINCT FROM s.dpto AND b.loc IS NOT DISTINCT FROM s.loc)),
+items AS (
+  SELECT payload_id, lat, long, dpto, loc, coalesce({_decimal("json_extract_string(body, '$.scale')")}, 1.0) AS scale,
+    json_extract_string(body, '$.header') AS producto, unnest(CAST(json_extract(body, '$.subset[*]') AS JSON[])) AS it
+  FROM good),
+rows AS (
+  SELECT payload_id, lat, long, dpto, loc, TRY_CAST(it->>'calendar_date' AS DATE) AS fecha, it->>'modis_date' AS modis_date,
+    TRY_CAST(json_extract_string(it, '$.data[0]') AS INTEGER) AS raw, scale, it->>'tile' AS tile, producto,
+    it->>'band' AS banda
+  FROM items),
+comp AS (
+  SELECT fecha, modis_date, CASE WHEN raw <> -3000 THEN raw * scale END AS ndvi, raw AS ndvi_crudo, tile, producto, banda,
+    lat, long, dpto, loc
+  FROM rows
+  QUALIFY row_number() OVER (PARTITION BY lat, long, dpto, loc, fecha, modis_date ORDER BY payload_id) = 1)"""
+
+NDVI_COMPOSITES_SQL = "WITH" + _COMPOSITES_CTE + "\nSELECT * FROM comp"
+
+NDVI_MONTHLY_SQL = (
+    "WITH"
+    + _COMPOSITES_CTE
+    + """
+SELECT CAST(date_trunc('month', fecha) AS DATE) AS fecha, CAST(year(fecha) AS INTEGER) AS anio,
+  CAST(month(fecha) AS INTEGER) AS mes, lat, long, dpto, loc, avg(ndvi) AS ndvi_mensual
+FROM comp GROUP BY ALL"""
+)
+
+_INDEX_VALUE = "CASE WHEN {v} > -900 THEN {v} END"
+
+
+def _index_val(token: str) -> str:
+    v = _decimal(token)
+    return _INDEX_VALUE.format(v=v)
+
+
+_SEASON_LIST = "['DJF','JFM','FMA','MAM','AMJ','MJJ','JJA','JAS','ASO','SON','OND','NDJ']"
+
+INDEX_VALUES_CTE = f"""
+tok AS (
+  SELECT l.file, l.line_no, string_split_regex({_trim('l.text')}, '\\s+') AS t, string_split({_trim('l.text')}, ',') AS c,
+    k.fuente, k.url, k.layout, k.indice, k.position
+  FROM index_lines l JOIN index_catalog k USING (file)),
+y12 AS (
+  SELECT file, line_no, indice, fuente, url,
+    CASE WHEN regexp_full_match(t[1], '\\d{{4}}') THEN make_date(CAST(t[1] AS INTEGER), m, 1) END AS fecha,
+    {_index_val('t[m + 1]')} AS valor
+  FROM tok, range(1, 13) r(m)
+  WHERE layout = 'year12' AND position = 0 AND regexp_full_match(t[1], '\\d{{4}}') AND len(t) >= 13),
+ym AS (
+  SELECT file, line_no, indice, fuente, url,
+    CASE WHEN regexp_full_match(t[2], '\\d{{1,2}}') AND CAST(t[2] AS INTEGER) BETWEEN 1 AND 12
+         THEN make_date(CAST(t[1] AS INTEGER), CAST(t[2] AS INTEGER), 1) END AS fecha,
+    {_index_val('t[position + 3]')} AS valor
+  FROM tok WHERE layout = 'year_month' AND regexp_full_match(t[1], '\\d{{4}}') AND regexp_full_match(t[2], '\\d{{1,2}}')
+    AND CAST(t[2] AS INTEGER) BETWEEN 1 AND 12 AND len(t) > position + 2),
+se AS (
+  SELECT file, line_no, indice, fuente, url,
+    CASE WHEN regexp_full_match(t[2], '\\d{{4}}') AND list_position({_SEASON_LIST}, upper(t[1])) IS NOT NULL
+         THEN make_date(CAST(t[2] AS INTEGER), list_position({_SEASON_LIST}, upper(t[1])), 1) END AS fecha, {_index_val('t[position + 3]')} AS valor
+  FROM tok WHERE layout = 'seasonal' AND list_position({_SEASON_LIST}, upper(t[1])) IS NOT NULL
+    AND regexp_full_match(t[2], '\\d{{4}}') AND len(t) > position + 2),
+mc AS (
+  SELECT file, line_no, indice, fuente, url, CAST(try_strptime({_trim('c[1]')}, '%Y-%m-%d') AS DATE) AS fecha,
+    {_index_val('c[2]')} AS valor
+  FROM tok WHERE layout = 'mei_csv' AND CAST(try_strptime({_trim('c[1]')}, '%Y-%m-%d') AS DATE) IS NOT NULL),
+vals AS (SELECT * FROM y12 UNION ALL SELECT * FROM ym UNION ALL SELECT * FROM se UNION ALL SELECT * FROM mc),
+period AS (SELECT * FROM vals WHERE fecha BETWEEN DATE '2014-01-01' AND DATE '2024-12-31')"""
+
+CLIMATE_INDICES_LONG_SQL = "WITH" + INDEX_VALUES_CTE + "\nSELECT fecha, indice, valor, fuente, url FROM period"
+
+_SERIES = [
+    "zwnd200", "wpac850", "cpac850", "epac850", "soi", "z500t", "qbo_u30", "qbo_u50", "darwin_slp", "tahiti_slp",
+    "olr_equatorial", "nino12_sst", "nino12_anom", "nino3_sst", "nino3_anom", "nino4_sst", "nino4_anom", "nino34_sst",
+    "nino34_anom", "rnino12", "rnino3", "rnino4", "rnino34", "oisst_nino12_sst", "oisst_nino12_anom", "oisst_nino3_sst",
+    "oisst_nino3_anom", "oisst_nino4_sst", "oisst_nino4_anom", "oisst_nino34_sst", "oisst_nino34_anom", "atl_natl_sst",
+    "atl_natl_anom", "atl_satl_sst", "atl_satl_anom", "atl_trop_sst", "atl_trop_anom", "cpolr", "rnino34_anom",
+    "oni_total", "oni_anom", "nino34_3m_anom", "roni_anom", "MEI_v2",
+]
+
+CLIMATE_INDICES_WIDE_SQL = (
+    "WITH"
+    + INDEX_VALUES_CTE
+    + "\nSELECT fecha, "
+    + ", ".join(f"avg(CASE WHEN indice = '{n}' THEN valor END) AS \"{n}\"" for n in _SERIES)
+    + "\nFROM period GROUP BY fecha"
+)
+
+CLIMATE_INDICES_WIDE_FIRST_SQL = (
+    "WITH"
+    + INDEX_VALUES_CTE
+    + "\nSELECT fecha, "
+    + ", ".join(f"arg_min(CASE WHEN indice = '{n}' THEN valor END, CASE WHEN indice = '{n}' THEN line_no END) AS \"{n}\""
+                for n in _SERIES)
+    + "\nFROM period WHERE valor IS NOT NULL GROUP BY fecha"
+)
+
+INDEX_SERIES_COVERAGE_SQL = (
+    "WITH"
+    + INDEX_VALUES_CTE
+    + """,
+per_month AS (SELECT indice, fecha, count(*) AS n, count(*) - count(valor) AS nulls FROM vals GROUP BY indice, fecha),
+per_series AS (
+  SELECT indice, min(fecha) AS first_fecha, max(fecha) AS last_fecha, sum(n) AS n_rows, sum(nulls) AS n_null,
+    count(*) FILTER (WHERE n > 1) AS n_repeated_months
+  FROM per_month GROUP BY indice)
+SELECT c.indice, first_fecha, last_fecha, CAST(coalesce(n_rows, 0) AS BIGINT) AS n_rows,
+  CAST(coalesce(n_null, 0) AS BIGINT) AS n_null, CAST(coalesce(n_repeated_months, 0) AS BIGINT) AS n_repeated_months
+FROM (SELECT DISTINCT indice FROM index_catalog) c LEFT JOIN per_series USING (indice)"""
+)
+
+_METRICS = [
+    "n_registros", "sup_sembrada_ha", "sup_cosechada_ha", "produccion_tn", "rendimiento_kg_ha",
+    "rendimiento_min_kg_ha", "rendimiento_max_kg_ha", "rendimiento_sd_kg_ha",
+]
+_CROPS = ["trigo_total", "maiz", "girasol", "sorgo"]
+
+CROP_FEATURES_SQL = (
+    CROP_STATS_SQL.replace("\nSELECT dpto, loc, anio_cosecha, cultivo_col, count(*)", ",\nstats AS (\nSELECT dpto, loc, anio_cosecha, cultivo_col, count(*)", 1)
+    + "),\ntotals AS ("
+    + CROP_TOTALS_SQL[CROP_TOTALS_SQL.index("\nSELECT dpto, loc, anio_cosecha, count(DISTINCT"):]
+    + "),\nspread AS (SELECT dpto, loc, anio_cosecha, "
+    + ", ".join(f"max(CASE WHEN cultivo_col = '{c}' THEN {m} END) AS {m}_{c}" for m in _METRICS for c in _CROPS)
+    + "\nFROM stats GROUP BY dpto, loc, anio_cosecha)\n"
+    + "SELECT coalesce(s.dpto, t.dpto) AS dpto, coalesce(s.loc, t.loc) AS loc, coalesce(s.anio_cosecha, t.anio_cosecha) AS anio_cosecha, "
+    + ", ".join(f"s.{m}_{c}" for m in _METRICS for c in _CROPS)
+    + ", t.* EXCLUDE (dpto, loc, anio_cosecha)\nFROM spread s FULL JOIN totals t ON s.dpto IS NOT DISTINCT FROM t.dpto "
+    + "AND s.loc IS NOT DISTINCT FROM t.loc AND s.anio_cosecha IS NOT DISTINCT FROM t.anio_cosecha"
+)
+
+SEASONAL_SUMMARY_ROWS_SQL = (
+    "WITH s AS ("
+    + SEASONAL_SUMMARY_SQL
+    + """),
+s2 AS (
+  SELECT 'N' AS estadistico, n_puntos_validos::DOUBLE AS v FROM s UNION ALL SELECT 'PROM', promedio_mm FROM s
+  UNION ALL SELECT 'MAX', maximo_mm FROM s UNION ALL SELECT 'MIN', minimo_mm FROM s
+  UNION ALL SELECT 'CV%', coef_variacion_pct FROM s)
+SELECT estadistico, CASE WHEN v IS NULL THEN 'NA' ELSE printf('%.2f', v) END AS valor FROM s2"""
+)
+
 QUERIES = {
     "rain_panel": RAIN_PANEL_SQL,
     "source_coverage": SOURCE_COVERAGE_SQL,
@@ -486,4 +683,15 @@ QUERIES = {
     "cmap_point_series": CMAP_POINT_SERIES_SQL,
     "rain_feed_latest": RAIN_FEED_LATEST_SQL,
     "payload_refetch_dedup": PAYLOAD_REFETCH_DEDUP_SQL,
+    "weather_point_series": WEATHER_POINT_SERIES_SQL,
+    "ndvi_calendar": NDVI_CALENDAR_SQL,
+    "ndvi_request_batches": NDVI_REQUEST_BATCHES_SQL,
+    "ndvi_composites": NDVI_COMPOSITES_SQL,
+    "ndvi_monthly": NDVI_MONTHLY_SQL,
+    "climate_indices_long": CLIMATE_INDICES_LONG_SQL,
+    "climate_indices_wide": CLIMATE_INDICES_WIDE_SQL,
+    "climate_indices_wide_first": CLIMATE_INDICES_WIDE_FIRST_SQL,
+    "index_series_coverage": INDEX_SERIES_COVERAGE_SQL,
+    "crop_features": CROP_FEATURES_SQL,
+    "seasonal_summary_rows": SEASONAL_SUMMARY_ROWS_SQL,
 }
