@@ -275,3 +275,16 @@ def two_decimals_or_na(c: ColumnLike) -> Column:
 def marker_radius(total: ColumnLike) -> Column:
     """Map marker size for a seasonal total: 4% of the total, held to 6..35."""
     return F.least(F.greatest(_col(total) * 0.04, F.lit(6.0)), F.lit(35.0))
+
+
+def map_popup(loc: ColumnLike, dpto: ColumnLike, total: ColumnLike, months: ColumnLike) -> Column:
+    """Map popup text of a seasonal total: locality, department, total to one
+    decimal and month count, with 'NA' for missing parts."""
+    def text(c: ColumnLike) -> Column:
+        return F.coalesce(_col(c).cast("string"), F.lit("NA"))
+
+    total_text = F.coalesce(F.format_string("%.1f", _col(total).cast("double")), F.lit("NA"))
+    return F.concat(
+        text(loc), F.lit(" ("), text(dpto), F.lit("): "), F.when(_col(total).isNull(), F.lit("NA")).otherwise(total_text),
+        F.lit(" mm, "), text(months), F.lit(" meses"),
+    )
