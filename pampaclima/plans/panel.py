@@ -5,11 +5,11 @@ exact repeats and later re-deliveries.  The panel keeps the current version
 of each delivered row, repairs the coordinate text, trims names and fuses
 the sources on (fecha, latitud, longitud, dpto, loc).
 
-Plan shape: the derived key is computed first and the table is hash
-partitioned on it once.  Both the latest-version reduction (whose key also
-contains the derived columns, which depend functionally on the raw key) and
-the fusion aggregate are satisfied by that partitioning, so the whole panel
-costs a single shuffle of the raw rows.
+Plan shape: the derived key is computed first.  The latest-version
+reduction groups by the delivery key (plus the derived columns, which depend
+on it) with map-side partial aggregation, so repeats and re-deliveries of a
+hot key collapse before any shuffle; the fusion then shuffles the reduced
+rows on the panel key, whose groups hold at most a few rows per source.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pampaclima.functions.columns import (
     trim_ws,
     with_repaired_coordinates,
 )
-from pampaclima.operators.keys import latest_version
+from pampaclima.operators.keys import join_null_safe, latest_version
 from pampaclima.operators.stats import exact_quantiles
 from pampaclima.sources.tables import read_table
 
@@ -59,8 +59,8 @@ def current_deliveries(rain_points: DataFrame) -> DataFrame:
 
 
 def conformed_sources(rain_points: DataFrame) -> DataFrame:
-    """Current deliveries with the panel key, partitioned on that key."""
-    keyed = with_repaired_keys(rain_points).repartition("fecha", "latitud", "longitud", "_dpto", "_loc")
+    """Current deliveries with the panel key."""
+    keyed = with_repaired_keys(rain_points)
     derived = ["latitud", "longitud", "_dpto", "_loc"]
     current = latest_version(keyed, DELIVERY_KEY + derived, VERSION_ORDER)
     return current
@@ -179,8 +179,11 @@ def rain_delivery_audit(spark: SparkSession, root: str) -> DataFrame:
     rp = read_table(spark, root, "rain_points")
     cols = rp.columns
     exact = rp.groupBy(*cols).agg(F.count("*").alias("_k"))
-    first_load = F.min("loaded_at").over(_window(DELIVERY_KEY))
-    marked = exact.withColumn("_first", first_load)
+    # The first load per key is an aggregate joined back (null-safe), so a
+    # key with very many versions is split by the skew-aware join instead of
+    # filling one window partition.
+    first = exact.groupBy(*DELIVERY_KEY).agg(F.min("loaded_at").alias("_first"))
+    marked = join_null_safe(exact, first, DELIVERY_KEY, "inner")
     per_day = marked.groupBy("source", F.to_date("loaded_at").alias("load_day")).agg(
         F.sum("_k").alias("n_rows"),
         F.sum(F.col("_k") - 1).alias("n_exact_repeats"),
@@ -199,12 +202,6 @@ def rain_delivery_audit(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _window(keys):
-    from pyspark.sql import Window
-
-    return Window.partitionBy(*keys)
-
-
 def distinct_points_by_department(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct points and localities per trimmed department.
 
