@@ -32,7 +32,7 @@ def _col(c: ColumnLike) -> Column:
 
 
 def trim_ws(c: ColumnLike) -> Column:
-    """Strip leading and trailing white space, tabs and line breaks included.
+    r"""Strip leading and trailing white space, tabs and line breaks included.
 
     ``F.trim`` removes spaces only; ``btrim`` with the white-space set of
     ``\s`` in regular expressions (space, tab, line feed, vertical tab, form

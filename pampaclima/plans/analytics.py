@@ -21,6 +21,7 @@ from pampaclima.plans.crops import crop_features, crop_stats
 from pampaclima.plans.indices import climate_indices_wide
 from pampaclima.plans.panel import LOCALITY, MONTHLY_SOURCES, rain_panel
 from pampaclima.plans.payloads import ndvi_monthly
+from pampaclima.session import checkpointed
 
 DONORS = ("p_gpcc_mm_mes", "p_noaa_mm_mes", "p_nasa_mm_mes")
 
@@ -352,6 +353,10 @@ def rainfall_regions(
     Features are the twelve calendar-month means as shares of the annual
     mean total; Spark ML k-means clusters them.  Localities lacking any
     calendar month keep a null region.
+
+    The climatology (one row per locality) is checkpointed once: the fit
+    passes over it many times and the assignment reads it again, and none
+    of those passes should rebuild the panel.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
@@ -362,7 +367,7 @@ def rainfall_regions(
     )
     months = [f"m{mth:02d}" for mth in range(1, 13)]
     annual = sum((F.col(c) for c in months[1:]), F.col(months[0]))
-    clim = clim.withColumn("precip_anual_mm", annual)
+    clim = checkpointed(clim.withColumn("precip_anual_mm", annual))
     complete = clim.where(F.col("precip_anual_mm").isNotNull() & (F.col("precip_anual_mm") > 0))
     shares = complete.select(*LOCALITY, "precip_anual_mm", *[(F.col(c) / F.col("precip_anual_mm")).alias(c) for c in months])
     vec = VectorAssembler(inputCols=months, outputCol="features").transform(shares)

@@ -2,19 +2,28 @@
 
 On a cluster the session comes from the platform; ``tune`` applies the SQL
 settings the jobs rely on (adaptive execution with partition coalescing and
-skew splitting, UTC time zone).  ``local_session`` builds a single-machine
-session for trial runs and tests.
+skew splitting, UTC time zone, streaming state kept in RocksDB).
+``local_session`` builds a single-machine session for trial runs and tests.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 JOB_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Streaming state in RocksDB on executor disk, not in the JVM heap, with
+    # changelog checkpoints so a commit uploads only the changed keys.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -38,3 +47,34 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "pampa
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared checkpoint folder named by the session.
+
+    The session setting wins; the context's checkpoint folder is pointed at
+    it so ``DataFrame.checkpoint`` writes there too.  Only a local session
+    without the setting gets a fresh folder of its own; a cluster session
+    must name a shared one.
+    """
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or sc.getCheckpointDir()
+    if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder shared by the cluster")
+        root = tempfile.mkdtemp(prefix="pampaclima-checkpoints-")
+        spark.conf.set(CHECKPOINT_SETTING, root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+    return root.rstrip("/")
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder and read back.
+
+    Jobs that scan one intermediate table many times (iterative model fits)
+    use it so each pass reads the written rows instead of recomputing the
+    lineage, and a lost executor costs a re-read, not a recomputation.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -15,32 +15,13 @@ result does not depend on arrival order, batch sizes or restarts.
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
-
-
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the session.
-
-    Only a local session without the setting gets a fresh folder of its own;
-    a cluster session must name a shared one.
-    """
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder shared by the cluster")
-    root = tempfile.mkdtemp(prefix="pampaclima-checkpoints-")
-    spark.conf.set(CHECKPOINT_SETTING, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
-
+from pampaclima.session import checkpoint_root
 
 def new_run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
