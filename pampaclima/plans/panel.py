@@ -5,11 +5,13 @@ exact repeats and later re-deliveries.  The panel keeps the current version
 of each delivered row, repairs the coordinate text, trims names and fuses
 the sources on (fecha, latitud, longitud, dpto, loc).
 
-Plan shape: the derived key is computed first.  The latest-version
-reduction groups by the delivery key (plus the derived columns, which depend
-on it) with map-side partial aggregation, so repeats and re-deliveries of a
-hot key collapse before any shuffle; the fusion then shuffles the reduced
-rows on the panel key, whose groups hold at most a few rows per source.
+Plan shape: the latest-version reduction groups by the raw delivery key
+with map-side partial aggregation, so repeats and re-deliveries of a hot key
+collapse before any shuffle.  The panel key (repaired coordinates, trimmed
+names) depends only on delivery-key columns, so it is derived after that
+reduction, once per current row and in parallel over the reduced
+partitions; the fusion then shuffles the reduced rows on the panel key,
+whose groups hold at most a few rows per source.
 """
 
 from __future__ import annotations
@@ -60,10 +62,7 @@ def current_deliveries(rain_points: DataFrame) -> DataFrame:
 
 def conformed_sources(rain_points: DataFrame) -> DataFrame:
     """Current deliveries with the panel key."""
-    keyed = with_repaired_keys(rain_points)
-    derived = ["latitud", "longitud", "_dpto", "_loc"]
-    current = latest_version(keyed, DELIVERY_KEY + derived, VERSION_ORDER)
-    return current
+    return with_repaired_keys(current_deliveries(rain_points))
 
 
 def fuse_sources(conformed: DataFrame) -> DataFrame:
