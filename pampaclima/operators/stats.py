@@ -2,8 +2,9 @@
 
 ``exact_quantiles`` gives exact, linearly interpolated order statistics for
 groups of any size without gathering a group into one task: an approximate
-sketch brackets each wanted rank, an exact count places the bracket, and
-only the distinct values inside the bracket are ranked.
+sketch brackets each wanted rank, an exact count places the bracket,
+bounded value histograms narrow it, and only the distinct values left inside
+are ranked.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pampaclima.session import checkpointed
+
 # Relative rank accuracy of the bracketing sketch.  The bracket holds about
 # 2 * MARGIN / ACCURACY of a group's values, whatever the group size.
 ACCURACY = 10000
@@ -20,6 +23,11 @@ MARGIN = 3.0
 # Groups up to SMALL_GROUP_FACTOR * accuracy values are ranked exactly in one
 # buffer; above that the sketch's rank error leaves a margin of many ranks.
 SMALL_GROUP_FACTOR = 10
+# Each refinement level cuts a bracket to the value buckets holding the
+# wanted ranks, so the last running count spans a range REFINE_BUCKETS **
+# REFINE_LEVELS times narrower than the sketch bracket.
+REFINE_BUCKETS = 1024
+REFINE_LEVELS = 2
 
 
 def exact_quantiles(
@@ -50,9 +58,11 @@ def exact_quantiles(
     fracs: list[float] = []
     for p in probs:
         fracs += [max(0.0, p - eps), min(1.0, p + eps)]
-    sketch = vals.groupBy(*groups).agg(
-        F.count("*").alias("_n"),
-        F.percentile_approx("_x", fracs, accuracy).alias("_b"),
+    sketch = checkpointed(
+        vals.groupBy(*groups).agg(
+            F.count("*").alias("_n"),
+            F.percentile_approx("_x", fracs, accuracy).alias("_b"),
+        )
     )
     sized = vals.join(sketch.select(*groups, "_n"), groups, "inner")
 
@@ -87,17 +97,25 @@ def exact_quantiles(
     targets = targets.withColumns(
         {"_r1": F.floor("_h").cast("long"), "_r2": F.ceil("_h").cast("long")}
     )
+    keys = groups + ["p"]
     joined = sized.where(F.col("_n") > small_limit).drop("_n").join(targets, groups, "inner")
-    placed = joined.groupBy(*groups, "p").agg(F.count_if(F.col("_x") < F.col("_lo")).alias("_below"))
-    band = (
-        joined.where((F.col("_x") >= F.col("_lo")) & (F.col("_x") <= F.col("_hi")))
-        .groupBy(*groups, "p", "_x")
+    # One pass places the bracket: values below it are counted under a null
+    # key, values inside it are kept as distinct values with their counts.
+    inside = (F.col("_x") >= F.col("_lo")) & (F.col("_x") <= F.col("_hi"))
+    counted = (
+        joined.where(F.col("_x") <= F.col("_hi"))
+        .groupBy(*keys, F.when(inside, F.col("_x")).alias("_v"))
         .agg(F.count("*").alias("_c"))
     )
-    w = Window.partitionBy(*groups, "p").orderBy("_x").rowsBetween(Window.unboundedPreceding, 0)
-    band = band.withColumn("_cum", F.sum("_c").over(w))
-    info = targets.join(placed, groups + ["p"], "inner")
-    located = band.join(info, groups + ["p"], "inner").withColumn(
+    counted = checkpointed(counted)
+    below = counted.where(F.col("_v").isNull()).select(*keys, F.col("_c").alias("_below"))
+    band = counted.where(F.col("_v").isNotNull()).select(*keys, F.col("_v").alias("_x"), "_c")
+    info = targets.drop("_n", "_b").join(below, keys, "left").withColumn("_below", F.coalesce("_below", F.lit(0)))
+    for _ in range(REFINE_LEVELS):
+        band, info = _refine(band, info, keys)
+
+    w = Window.partitionBy(*keys).orderBy("_x").rowsBetween(Window.unboundedPreceding, 0)
+    located = band.withColumn("_cum", F.sum("_c").over(w)).join(info, keys, "inner").withColumn(
         "_start", F.col("_below") + F.col("_cum") - F.col("_c")
     )
 
@@ -105,14 +123,51 @@ def exact_quantiles(
         hit = (F.col(rank) > F.col("_start")) & (F.col(rank) <= F.col("_below") + F.col("_cum"))
         return F.min(F.when(hit, F.col("_x")))
 
-    big = located.groupBy(*groups, "p").agg(
+    big = located.groupBy(*keys).agg(
         pick("_r1").alias("_v1"), pick("_r2").alias("_v2"), F.first("_h").alias("_h")
     )
     frac = F.col("_h") - F.floor("_h")
-    big = big.select(*groups, "p", (F.col("_v1") + frac * (F.col("_v2") - F.col("_v1"))).alias("q"))
+    big = big.select(*keys, (F.col("_v1") + frac * (F.col("_v2") - F.col("_v1"))).alias("q"))
     return small.unionByName(big)
 
 
+def _refine(band: DataFrame, info: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Narrow each bracket to the equal-width value buckets that hold its
+    two wanted ranks.
+
+    ``band`` holds (keys, distinct value, count) inside the bracket and
+    ``info`` (keys, bracket, count below it, wanted ranks).  The bucket
+    histogram has at most ``REFINE_BUCKETS`` rows per key, so the running
+    count over it is a bounded window; the values kept are those of the
+    buckets from the first to the second wanted rank.
+    """
+    width = F.col("_hi") - F.col("_lo")
+    splittable = (width > 0) & (width < F.lit(float("inf")))
+    raw = F.floor((F.col("_x") - F.col("_lo")) / width * REFINE_BUCKETS).cast("int")
+    bucket = F.when(splittable, F.least(F.greatest(raw, F.lit(0)), F.lit(REFINE_BUCKETS - 1))).otherwise(0)
+    hist = (
+        band.join(info.select(*keys, "_lo", "_hi"), keys, "inner")
+        .groupBy(*keys, bucket.alias("_k"))
+        .agg(F.sum("_c").alias("_kc"), F.min("_x").alias("_kmin"), F.max("_x").alias("_kmax"))
+    )
+    w = Window.partitionBy(*keys).orderBy("_k").rowsBetween(Window.unboundedPreceding, 0)
+    hist = hist.withColumn("_kcum", F.sum("_kc").over(w)).join(info, keys, "inner")
+    before = F.col("_below") + F.col("_kcum") - F.col("_kc")
+    after = F.col("_below") + F.col("_kcum")
+    holds_r1 = (F.col("_r1") > before) & (F.col("_r1") <= after)
+    holds_r2 = (F.col("_r2") > before) & (F.col("_r2") <= after)
+    narrowed = hist.groupBy(*keys).agg(
+        F.min(F.when(holds_r1, F.col("_kmin"))).alias("_lo"),
+        F.max(F.when(holds_r2, F.col("_kmax"))).alias("_hi"),
+        F.min(F.when(holds_r1, before)).alias("_below"),
+    )
+    info = info.drop("_lo", "_hi", "_below").join(narrowed, keys, "inner")
+    kept = band.join(info.select(*keys, "_lo", "_hi"), keys, "inner").where(
+        (F.col("_x") >= F.col("_lo")) & (F.col("_x") <= F.col("_hi"))
+    )
+    return kept.select(*keys, "_x", "_c"), info
+
+
 def pearson(x: str, y: str) -> Column:
     """Pearson correlation, null when either side has zero variance."""
     return F.when(

@@ -27,6 +27,7 @@ from pampaclima.functions.columns import (
 )
 from pampaclima.operators.keys import join_null_safe, latest_version
 from pampaclima.operators.stats import exact_quantiles
+from pampaclima.session import checkpointed
 from pampaclima.sources.tables import read_table
 
 DELIVERY_KEY = ["source", "fecha", "lat_text", "long_text", "dpto", "loc"]
@@ -132,8 +133,13 @@ def panel_stage_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def panel_profile(spark: SparkSession, root: str) -> DataFrame:
-    """Range, exact quartiles, mean and missing count of every panel measure."""
-    panel = rain_panel(spark, root)
+    """Range, exact quartiles, mean and missing count of every panel measure.
+
+    Exact quartiles take several passes (sketch, bracket count, final
+    ranking), so the panel is checkpointed once and every pass reads it
+    instead of rebuilding it from the delivered rows.
+    """
+    panel = checkpointed(rain_panel(spark, root))
     long = panel.unpivot(PANEL_KEY, PANEL_MEASURES, "column_name", "value")
     basic = long.groupBy("column_name").agg(
         F.min("value").alias("min"),

@@ -1,5 +1,6 @@
 """Exact quantiles against numpy's linear interpolation, on the one-buffer
-path and on the sketch-bracketed path."""
+path and on the sketch-bracketed path with histogram refinement (many
+distinct values, heavy ties, and brackets too wide to split)."""
 
 import numpy as np
 import pytest
@@ -12,7 +13,9 @@ def test_matches_numpy(spark, accuracy):
     rng = np.random.default_rng(3)
     rows = []
     groups = {"small": rng.normal(size=37), "ties": np.repeat([0.0, 1.0, 2.5], [900, 50, 51]),
-              "big": rng.gamma(2.0, 10.0, size=3000).round(1)}
+              "big": rng.gamma(2.0, 10.0, size=3000).round(1),
+              "distinct": rng.normal(size=5000),
+              "extremes": np.concatenate([rng.normal(size=400), [-1e308, 1e308, 5e307]])}
     for g, vals in groups.items():
         rows += [(g, float(v)) for v in vals]
     rows += [("big", None), ("nulls", None)]
