@@ -43,9 +43,11 @@ def seasonal_long(panel: DataFrame, sources: list[str] = MONTHLY_SOURCES) -> Dat
     )
 
 
-def latest_seasonal_year(panel: DataFrame) -> Column:
-    """The latest seasonal year in the panel, as a scalar subquery."""
-    return with_seasons(panel).select(F.max("anio_estacional")).scalar()
+def latest_seasonal_year(dated: DataFrame) -> Column:
+    """The latest seasonal year among the dates of ``dated``, as a scalar
+    subquery.  The seasonal year never decreases with the date, so it is the
+    seasonal year of the latest date: one max over the ``fecha`` column."""
+    return dated.select(seasonal_year(F.max("fecha"))).scalar()
 
 
 def locality_totals(long: DataFrame, by: list[str]) -> DataFrame:
@@ -64,9 +66,17 @@ def seasonal_totals_of(
     panel: DataFrame,
     fuente: str = "p_chirps_mm_mes",
     estacion: str = "Verano",
-    anio_estacional: int | None = None,
+    anio_estacional: int | Column | None = None,
 ) -> DataFrame:
-    year = F.lit(anio_estacional) if anio_estacional is not None else latest_seasonal_year(panel)
+    """Per locality: rain total and month count of one source for one season
+    and seasonal year (a number, a column such as ``latest_seasonal_year``
+    of the delivered rows, or by default the panel's latest)."""
+    if anio_estacional is None:
+        year = latest_seasonal_year(panel)
+    elif isinstance(anio_estacional, Column):
+        year = anio_estacional
+    else:
+        year = F.lit(anio_estacional)
     long = seasonal_long(panel, [fuente]).where(
         (F.col("estacion") == estacion) & (F.col("anio_estacional") == year)
     )
@@ -151,9 +161,13 @@ def seasonal_report_of(panel: DataFrame) -> DataFrame:
     return summarise_totals(totals, SELECTION)
 
 
-def seasonal_year_list_of(panel: DataFrame) -> DataFrame:
-    seasoned = with_seasons(panel).select("anio_estacional", "estacion").distinct()
-    latest = latest_seasonal_year(panel)
+def seasonal_year_list_of(dated: DataFrame) -> DataFrame:
+    """Distinct (seasonal year, season) among the dates of ``dated``, the
+    latest summer flagged as the default.  Only ``fecha`` is read, so any
+    table with the panel's dates will do."""
+    dates = dated.select("fecha")
+    seasoned = with_seasons(dates).select("anio_estacional", "estacion").distinct()
+    latest = latest_seasonal_year(dates)
     return seasoned.select(
         "anio_estacional",
         "estacion",

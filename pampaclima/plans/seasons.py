@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pampaclima.operators import seasons
 from pampaclima.plans.panel import rain_panel
+from pampaclima.sources.tables import read_table
 
 
 def seasonal_totals(
@@ -17,8 +18,15 @@ def seasonal_totals(
     anio_estacional: int | None = None,
 ) -> DataFrame:
     """Rain total and month count per locality for one source and season
-    (default: raster rain, summer of the latest seasonal year)."""
-    return seasons.seasonal_totals_of(rain_panel(spark, root), fuente, estacion, anio_estacional)
+    (default: raster rain, summer of the latest seasonal year).
+
+    Every delivered date reaches the panel, so the default year is read from
+    the delivered rows' dates instead of from a second build of the panel.
+    """
+    year = anio_estacional
+    if year is None:
+        year = seasons.latest_seasonal_year(read_table(spark, root, "rain_points"))
+    return seasons.seasonal_totals_of(rain_panel(spark, root), fuente, estacion, year)
 
 
 def seasonal_summary(
@@ -51,4 +59,6 @@ def seasonal_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def seasonal_year_list(spark: SparkSession, root: str) -> DataFrame:
-    return seasons.seasonal_year_list_of(rain_panel(spark, root))
+    """Seasonal years and seasons of the panel's dates, which are the dates
+    of the delivered rows: only their ``fecha`` column is scanned."""
+    return seasons.seasonal_year_list_of(read_table(spark, root, "rain_points"))
