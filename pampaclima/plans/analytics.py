@@ -295,8 +295,12 @@ def rain_gap_filling(
     within the 3 x 3 block of ``cell_deg`` cells around the locality.  The
     neighbourhood is an aggregate per cell and month, shifted to the eight
     neighbouring cells, so no pairs of localities are formed.
+
+    The panel columns used are checkpointed once: the neighbourhood
+    aggregate and the filled rows both read them, and each would otherwise
+    rebuild the panel from the delivered rows.
     """
-    panel = rain_panel(spark, root).select("fecha", *LOCALITY, target, *donors)
+    panel = checkpointed(rain_panel(spark, root).select("fecha", *LOCALITY, target, *donors))
     w_loc = Window.partitionBy(*LOCALITY)
     t = F.col(target)
     ratios = {}
