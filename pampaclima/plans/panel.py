@@ -213,16 +213,24 @@ def distinct_points_by_department(spark: SparkSession, root: str) -> DataFrame:
     HyperLogLog++ sketches with 1% relative standard deviation (16k registers,
     about 12 KB per department), so each estimate is within 5% of the exact
     count with far more than 95% confidence, and small counts are all but
-    exact; the sketches merge map-side, so no raw coordinate is shuffled.
+    exact; the sketches merge map-side.
+
+    Rows repeat each point's texts for every month and source, so the
+    distinct (dpto, loc, coordinate texts) are counted first in a map-side
+    hash aggregation and the coordinate repair runs once per distinct text,
+    not once per delivered row.  The sketches ignore repeats and the row
+    count is the sum of the per-text counts.
     """
     rp = read_table(spark, root, "rain_points")
+    texts = rp.groupBy("dpto", "loc", "lat_text", "long_text").agg(F.count("*").alias("_n"))
     repaired = with_repaired_coordinates(
-        rp.select("dpto", "loc", "lat_text", "long_text"),
-        {"latitud": ("lat_text", 90.0), "longitud": ("long_text", 180.0)},
+        texts, {"latitud": ("lat_text", 90.0), "longitud": ("long_text", 180.0)}
+    )
+    keyed = repaired.select(
+        trim_ws("dpto").alias("dpto"), "latitud", "longitud", trim_ws("loc").alias("loc"), "_n"
     )
-    keyed = repaired.select(trim_ws("dpto").alias("dpto"), "latitud", "longitud", trim_ws("loc").alias("loc"))
     return keyed.groupBy("dpto").agg(
         F.approx_count_distinct(F.struct("latitud", "longitud"), 0.01).alias("n_points"),
         F.approx_count_distinct("loc", 0.01).alias("n_localities"),
-        F.count("*").alias("n_rows"),
+        F.sum("_n").alias("n_rows"),
     )
