@@ -110,7 +110,7 @@ def exact_quantiles(
     counted = checkpointed(counted)
     below = counted.where(F.col("_v").isNull()).select(*keys, F.col("_c").alias("_below"))
     band = counted.where(F.col("_v").isNotNull()).select(*keys, F.col("_v").alias("_x"), "_c")
-    info = targets.drop("_n", "_b").join(below, keys, "left").withColumn("_below", F.coalesce("_below", F.lit(0)))
+    info = targets.drop("_n").join(below, keys, "left").withColumn("_below", F.coalesce("_below", F.lit(0)))
     for _ in range(REFINE_LEVELS):
         band, info = _refine(band, info, keys)
 
