@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pampaclima.llm import decontamination, embeddings, minhash, mixing, quality, secrets, sharding, tokens
+from pampaclima.llm import decontamination, embeddings, minhash, mixing, quality, repeats, secrets, sharding, tokens
 from pampaclima.session import checkpoint_root
 
 SHARDS = 40
@@ -19,6 +19,15 @@ def _documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/documents.parquet")
 
 
+def repeated_text(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without the 200-byte strings that repeat."""
+    left = repeats.remove_repeats(_documents(spark, root))
+    return left.select(
+        F.col("id").alias("doc_id"), "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words the weighted mix takes of each document."""
     docs = _documents(spark, root).select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))

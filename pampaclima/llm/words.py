@@ -25,6 +25,7 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _random = np.random.default_rng(20240501)
 _BYTE = _random.integers(1, 1 << 63, 256, dtype=np.uint64)[_LOWER] | np.uint64(1)
+_EXACT = _random.integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
 _PLACE = _random.integers(1, 1 << 63, 64, dtype=np.uint64) | np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -52,6 +53,23 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(33))
 
 
+def running_hash(raw: np.ndarray) -> np.ndarray:
+    """Running sums from which ``hash_between`` takes the hash of any span.
+    Letters A-Z keep their case."""
+    sums = np.zeros(len(raw) + 1, np.uint64)
+    np.cumsum(_EXACT[raw] * _power(_BASE, len(raw)), out=sums[1:])
+    return sums
+
+
+def hash_between(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    return (sums[end] - sums[start]) * _power(_INVERSE, len(sums))[start]
+
+
+def binary_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a binary column without nulls and the n + 1 offsets."""
+    return text_bytes(values.cast(pa.large_binary()).view(pa.large_string()))
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a string column and the n + 1 offsets of its texts;
     nulls are empty."""
