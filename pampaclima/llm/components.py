@@ -2,12 +2,26 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pampaclima.session import checkpointed
 
 
+def join_groups(root: np.ndarray, p: np.ndarray, q: np.ndarray) -> np.ndarray:
+    """``root`` after linking positions ``p`` with ``q``, each position again
+    pointing to the first one of its group."""
+    while len(p):
+        low = np.minimum(root[p], root[q])
+        if (low == root[p]).all() and (low == root[q]).all():
+            break
+        for side in (root[p], root[q], p, q):
+            np.minimum.at(root, side, low)
+        root = root[root]
+    return root
+
+
 def components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of ``links`` (a, b), component being
     the smallest node reachable.

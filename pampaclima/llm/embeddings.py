@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pampaclima.llm.components import components
+from pampaclima.llm.components import components, join_groups
 from pampaclima.session import checkpointed
 
 TILE_ROWS = 8192
@@ -73,13 +73,7 @@ def _compare(tiles: pd.DataFrame, threshold: float) -> pd.DataFrame:
         np.add.at(links, q + shift, copies[p])
         q = q + shift
         linked[p] = linked[q] = True
-        while True:
-            low = np.minimum(root[p], root[q])
-            if (low == root[p]).all() and (low == root[q]).all():
-                break
-            for side in (root[p], root[q], p, q):
-                np.minimum.at(root, side, low)
-            root = root[root]
+        root = join_groups(root, p, q)
     return pd.DataFrame({"id": every[linked], "links": links[linked], "root": every[root[linked]]})
 
 

@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from pampaclima.llm import words
-from pampaclima.llm.components import components
+from pampaclima.llm.components import components, join_groups
 from pampaclima.session import checkpointed
 
 COLLECTIONS = 12
 HASHES = 2
-FIRST_PIVOTS = 1
+TILE_ROWS = 512
+COLUMNS = 8192
 
 _random = np.random.default_rng(7)
 _FACTORS = _random.integers(1, 1 << 63, COLLECTIONS * HASHES, dtype=np.uint64) | np.uint64(1)
@@ -94,28 +95,27 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", size: int = 5, percent
     key count as one document.  Only ``key`` and ``text`` are read.
 
     Copies collapse to one node before any comparison.  The first document of
-    a bucket is compared with all its others; buckets that then still hold
-    several components compare twice as many pivots in every further round,
-    until one component is left or every member was a pivot.  So no link is
-    lost in a large bucket, and its pairs are never listed.
+    a bucket is compared with all its others.  Where that leaves a bucket in
+    several components, all its documents are compared in tiles of bounded
+    size, so no link is lost in a large bucket and its pairs are never listed.
     """
     signed = checkpointed(signatures(docs, key, size))
     nodes = (
         signed.where("n_shingles > 0")
         .groupBy("set_id")
-        .agg(F.min("id").alias("node"), F.min("n_shingles").alias("n"), F.first("bands").alias("bands"))
+        .agg(F.min("id").alias("node"), F.first("bands").alias("bands"))
         .where("node is not null")
     )
     pairs_of_bands = ", ".join(
         f"xxhash64({i}, {j}, bands[{i}], bands[{j}])" for i in range(COLLECTIONS) for j in range(i)
     )
-    tables = nodes.selectExpr("node", "n", f"explode(array({pairs_of_bands})) as bucket")
+    tables = nodes.selectExpr("node", f"explode(array({pairs_of_bands})) as bucket")
     members = Window.partitionBy("bucket")
     buckets = checkpointed(
         tables.withColumn("least", F.min("node").over(members))
         .withColumn("most", F.max("node").over(members))
         .where("least < most")
-        .select("bucket", "node", "n")
+        .select("bucket", "node", "least")
     )
     wanted = buckets.select("node").distinct()
     chosen = docs.select(F.col(key).cast("long").alias("node"), "text").join(wanted, "node", "left_semi")
@@ -135,39 +135,69 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", size: int = 5, percent
 
 def _confirmed_components(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """(node, component) of the links that full sets confirm."""
-    order = Window.partitionBy("bucket").orderBy(F.xxhash64("node"), "node")
-    state = checkpointed(buckets.withColumn("place", F.row_number().over(order)).withColumn("component", F.col("node")))
-    links, linked, done, pivots = None, None, 0, FIRST_PIVOTS
-    while True:
-        lead = state.where(f"place > {done} and place <= {done + pivots}").selectExpr(
-            "bucket", "node as pivot", "n as pivot_n", "place as pivot_place", "component as pivot_component"
-        )
-        pairs = (
-            state.join(lead, "bucket")
-            .where("place > pivot_place and component <> pivot_component")
-            .where(f"100 * least(n, pivot_n) >= {percent} * greatest(n, pivot_n)")
-            .select(F.greatest("node", "pivot").alias("a"), F.least("node", "pivot").alias("b"))
-            .distinct()
-        )
-        common = F.size(F.array_intersect("x", "y"))
-        found = (
-            pairs.join(sets.selectExpr("node as b", "shingles as y"), "b")
-            .join(sets.selectExpr("node as a", "shingles as x"), "a")
-            .where(100 * common >= percent * (F.size("x") + F.size("y") - common))
-            .select("a", "b")
-        )
-        links = checkpointed(found if links is None else links.unionByName(found))
-        linked = checkpointed(components(links))
-        done, pivots = done + pivots, pivots * 2
-        several = Window.partitionBy("bucket")
-        state = checkpointed(
-            state.drop("component").join(linked, "node", "left")
-            .withColumn("component", F.coalesce("component", "node"))
-            .withColumn("low", F.min("component").over(several))
-            .withColumn("high", F.max("component").over(several))
-            .withColumn("last", F.max("place").over(several))
-            .where(f"low < high and last > {done + 1}")
-            .drop("low", "high", "last")
-        )
-        if state.isEmpty():
-            return linked
+    pairs = buckets.where("node <> least").selectExpr("node as a", "least as b").distinct()
+    common = F.size(F.array_intersect("x", "y"))
+    stars = checkpointed(
+        pairs.join(sets.selectExpr("node as b", "shingles as y"), "b")
+        .join(sets.selectExpr("node as a", "shingles as x"), "a")
+        .where(100 * F.least(F.size("x"), F.size("y")) >= percent * F.greatest(F.size("x"), F.size("y")))
+        .where(100 * common >= percent * (F.size("x") + F.size("y") - common))
+        .select("a", "b")
+    )
+    members = Window.partitionBy("bucket")
+    open_buckets = checkpointed(
+        buckets.join(components(stars), "node", "left")
+        .withColumn("component", F.coalesce("component", "node"))
+        .withColumn("low", F.min("component").over(members))
+        .withColumn("high", F.max("component").over(members))
+        .where("low < high")
+        .selectExpr("node as a", "least as b").distinct()
+    )
+    # Documents that unsettled buckets connect are compared in square tiles.
+    family = Window.partitionBy("component")
+    placed = (
+        components(open_buckets)
+        .withColumn("tile", F.expr(f"(row_number() over (partition by component order by node) - 1) div {TILE_ROWS}"))
+        .withColumn("last", F.max("tile").over(family))
+        .join(sets, "node")
+    )
+    rows = placed.selectExpr("component", "0 as side", "tile as x", "explode(sequence(tile, last)) as y", "node", "shingles")
+    columns = placed.where("tile > 0").selectExpr(
+        "component", "1 as side", "explode(sequence(0L, tile - 1)) as x", "tile as y", "node", "shingles"
+    )
+    found = rows.unionByName(columns).groupBy("component", "x", "y").applyInArrow(
+        lambda tile: _compare_tile(tile, percent), "a long, b long"
+    )
+    return components(stars.unionByName(found))
+
+
+def _compare_tile(tile: pa.Table, percent: int) -> pa.Table:
+    """Links that join the groups of a tile: each linked node with its group's first.
+
+    Intersections are products of 0/1 matrices whose columns are the shingles
+    that at least two documents of the tile hold, some columns at a time.
+    """
+    nodes = tile["node"].to_numpy()
+    side = tile["side"].to_numpy()
+    lists = tile["shingles"].combine_chunks()
+    values, at = lists.flatten().to_numpy(), np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
+    size = np.diff(at)
+    _, column, holders = np.unique(values, return_inverse=True, return_counts=True)
+    shared = holders > 1
+    place = np.cumsum(shared) - 1
+    row, column = np.repeat(np.arange(len(nodes)), size)[shared[column]], place[column[shared[column]]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    left = np.flatnonzero(side == 0)
+    right = np.flatnonzero(side == 1) if side.any() else left
+    common = np.zeros((len(left), len(right)), np.float32)
+    for first in range(0, int(shared.sum()), COLUMNS):
+        a, b = np.searchsorted(column, [first, first + COLUMNS])
+        holds = np.zeros((len(nodes), COLUMNS), np.float32)
+        holds[row[a:b], column[a:b] - first] = 1
+        common += holds[left] @ holds[right].T
+    together = size[left][:, None] + size[right] - common
+    p, q = np.nonzero(100 * common.astype(float) >= percent * together.astype(float))
+    root = join_groups(np.arange(len(nodes)), left[p], right[q])
+    linked = np.flatnonzero(root != np.arange(len(nodes)))
+    return pa.table({"a": nodes[linked], "b": nodes[root[linked]]})
