@@ -19,6 +19,8 @@ ColumnLike = Column | str
 # exponent, NaN or infinity can match, so a match always casts to a finite
 # double.
 DECIMAL_PATTERN = r"^\s*[+-]?(\d{1,300}(\.\d*)?|\.\d+)\s*$"
+# The same with an optional exponent, as JSON texts may have.
+NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 # The characters that ``\s`` matches in Java and RE2 regular expressions.
 WHITESPACE = " \t\n\x0b\f\r"
@@ -95,6 +97,15 @@ def parse_decimal(c: ColumnLike) -> Column:
     return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
 
 
+def parse_number(c: ColumnLike) -> Column:
+    """A number as JSON and Spark write it, exponent included, to double.
+
+    Any other text, 'NaN' and 'Infinity' among it, is null.
+    """
+    text = _col(c)
+    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
+
+
 def parse_locale_numbers(c: ColumnLike) -> Column:
     """Numbers written with '.' thousands and ',' decimals: '1.234,5' -> 1234.5.
 
@@ -106,7 +117,7 @@ def parse_locale_numbers(c: ColumnLike) -> Column:
 
 def coerce_numbers(c: ColumnLike) -> Column:
     """Text or number to double, null on failure and for NaN."""
-    return parse_decimal(_col(c).cast("string"))
+    return parse_number(_col(c).cast("string"))
 
 
 def _repair_stages(c: ColumnLike, limit: float, p: str) -> list[tuple[str, Column]]:

@@ -121,13 +121,17 @@ def source_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def panel_stage_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Rows of each conformed source and of the fused panel, as one table.
+    """Rows of each conformed source and of the fused panel, as one table;
+    a source without rows counts 0.
 
     The conformed rows are reused by both branches, so Spark plans the
     exchange once and reads it twice.
     """
     conformed = conformed_sources(read_table(spark, root, "rain_points"))
-    per_source = conformed.groupBy(F.lower("source").alias("stage")).agg(F.count("*").alias("n_rows"))
+    stages = ["chirps", "gpcc", "noaa", "nasa"]
+    per_source = conformed.agg(*[F.count_if(F.lower("source") == s).alias(s) for s in stages]).unpivot(
+        [], stages, "stage", "n_rows"
+    )
     fused = fuse_sources(conformed).agg(F.lit("fused").alias("stage"), F.count("*").alias("n_rows"))
     return per_source.unionByName(fused)
 
