@@ -20,9 +20,9 @@ from pampaclima.session import checkpointed
 # 2 * MARGIN / ACCURACY of a group's values, whatever the group size.
 ACCURACY = 10000
 MARGIN = 3.0
-# Groups up to SMALL_GROUP_FACTOR * accuracy values are ranked exactly in one
-# buffer; above that the sketch's rank error leaves a margin of many ranks.
-SMALL_GROUP_FACTOR = 10
+# Up to this many times ACCURACY values, the sketch's margin is few ranks wide
+# and the bracket starts at the group's least and greatest value instead.
+WIDE_BRACKET_FACTOR = 10
 # Each refinement level cuts a bracket to the value buckets holding the
 # wanted ranks, so the last running count spans a range REFINE_BUCKETS **
 # REFINE_LEVELS times narrower than the sketch bracket.
@@ -40,12 +40,11 @@ def exact_quantiles(
     """Per group and p: the order statistic at position 1 + p (n - 1) of the
     sorted non-null values, interpolated linearly between neighbours.
 
-    Groups of at most ``SMALL_GROUP_FACTOR * accuracy`` values use Spark's exact ``percentile``,
-    whose buffer is then bounded.  Larger groups are bracketed by a
-    ``percentile_approx`` sketch whose rank error (n / accuracy) is well
-    inside the bracket, so the exact ranks are found among the few distinct
-    values in the bracket.  Returns (groups..., p, q); groups with no
-    non-null value give no rows.
+    Each rank is bracketed by a ``percentile_approx`` sketch whose rank error
+    (n / accuracy) is well inside the bracket, so the exact ranks are found
+    among the few distinct values in the bracket.  Where n / accuracy is only
+    a few ranks, the bracket is the group's whole range.  Returns (groups...,
+    p, q); groups with no non-null value give no rows.
     """
     groups = list(groups)
     if not groups:
@@ -53,7 +52,6 @@ def exact_quantiles(
     vals = df.select(*groups, F.col(value).cast("double").alias("_x")).where(
         F.col("_x").isNotNull() & ~F.isnan("_x")
     )
-    small_limit = int(SMALL_GROUP_FACTOR * accuracy)
     eps = MARGIN / accuracy
     fracs: list[float] = []
     for p in probs:
@@ -62,21 +60,13 @@ def exact_quantiles(
         vals.groupBy(*groups).agg(
             F.count("*").alias("_n"),
             F.percentile_approx("_x", fracs, accuracy).alias("_b"),
+            F.min("_x").alias("_least"),
+            F.max("_x").alias("_most"),
         )
     )
-    sized = vals.join(sketch.select(*groups, "_n"), groups, "inner")
-
-    small = (
-        sized.where(F.col("_n") <= small_limit)
-        .groupBy(*groups)
-        .agg(F.percentile("_x", list(probs)).alias("_q"))
-        .select(*groups, F.posexplode("_q").alias("_i", "q"))
-        .select(*groups, F.element_at(F.array(*[F.lit(float(p)) for p in probs]), F.col("_i") + 1).alias("p"), "q")
-    )
-
+    few = F.col("_n") <= int(WIDE_BRACKET_FACTOR * accuracy)
     targets = (
-        sketch.where(F.col("_n") > small_limit)
-        .select(
+        sketch.select(
             *groups,
             "_n",
             F.inline(
@@ -84,8 +74,8 @@ def exact_quantiles(
                     *[
                         F.struct(
                             F.lit(float(p)).alias("p"),
-                            F.col("_b")[2 * i].alias("_lo"),
-                            F.col("_b")[2 * i + 1].alias("_hi"),
+                            F.when(few, F.col("_least")).otherwise(F.col("_b")[2 * i]).alias("_lo"),
+                            F.when(few, F.col("_most")).otherwise(F.col("_b")[2 * i + 1]).alias("_hi"),
                         )
                         for i, p in enumerate(probs)
                     ]
@@ -98,7 +88,7 @@ def exact_quantiles(
         {"_r1": F.floor("_h").cast("long"), "_r2": F.ceil("_h").cast("long")}
     )
     keys = groups + ["p"]
-    joined = sized.where(F.col("_n") > small_limit).drop("_n").join(targets, groups, "inner")
+    joined = vals.join(targets, groups, "inner")
     # One pass places the bracket: values below it are counted under a null
     # key, values inside it are kept as distinct values with their counts.
     inside = (F.col("_x") >= F.col("_lo")) & (F.col("_x") <= F.col("_hi"))
@@ -123,12 +113,11 @@ def exact_quantiles(
         hit = (F.col(rank) > F.col("_start")) & (F.col(rank) <= F.col("_below") + F.col("_cum"))
         return F.min(F.when(hit, F.col("_x")))
 
-    big = located.groupBy(*keys).agg(
+    ranked = located.groupBy(*keys).agg(
         pick("_r1").alias("_v1"), pick("_r2").alias("_v2"), F.first("_h").alias("_h")
     )
     frac = F.col("_h") - F.floor("_h")
-    big = big.select(*keys, (F.col("_v1") + frac * (F.col("_v2") - F.col("_v1"))).alias("q"))
-    return small.unionByName(big)
+    return ranked.select(*keys, (F.col("_v1") + frac * (F.col("_v2") - F.col("_v1"))).alias("q"))
 
 
 def _refine(band: DataFrame, info: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
