@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 ColumnLike = Column | str
 
 # A plain decimal number, optionally signed and padded with white space.  No
-# exponent, NaN or infinity can match, so a match always casts to a finite
-# double.
-DECIMAL_PATTERN = r"^\s*[+-]?(\d{1,300}(\.\d*)?|\.\d+)\s*$"
+# exponent, NaN or infinity can match.
+DECIMAL_PATTERN = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)\s*$"
 # The same with an optional exponent, as JSON texts may have.
 NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
@@ -44,10 +43,10 @@ def trim_ws(c: ColumnLike) -> Column:
 
 
 def _accent_table() -> tuple[str, str]:
-    """Characters of the Latin blocks whose canonical decomposition starts
-    with a different base letter, paired with that base letter."""
+    """Characters that decompose to one other character and combining marks,
+    paired with that character."""
     src, dst = [], []
-    for code in range(0x00C0, 0x0250):
+    for code in range(0x00C0, 0x10000):
         ch = chr(code)
         base = "".join(
             part for part in unicodedata.normalize("NFD", ch) if not unicodedata.combining(part)
@@ -91,10 +90,12 @@ def parse_decimal(c: ColumnLike) -> Column:
     """Text to double when it is a plain decimal, else null.
 
     ``try_cast`` alone would also accept 'NaN', 'Infinity' and '1d'.  The
-    cast itself ignores the surrounding white space the pattern allows.
+    cast itself ignores the surrounding white space the pattern allows.  A
+    number beyond the range of a double is null.
     """
     text = _col(c)
-    return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
+    value = text.try_cast("double")
+    return F.when(text.rlike(DECIMAL_PATTERN) & (F.abs(value) < float("inf")), value)
 
 
 def parse_number(c: ColumnLike) -> Column:

@@ -7,7 +7,7 @@ ranking where the jobs use keyed aggregates, for instance.
 
 from __future__ import annotations
 
-DECIMAL_RE = r"\s*[+-]?(\d{1,300}(\.\d*)?|\.\d+)\s*"
+DECIMAL_RE = r"\s*[+-]?(\d+(\.\d*)?|\.\d+)\s*"
 
 
 def _trim(x: str) -> str:
