@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pampaclima.llm.counts import permuted, split_counts
+from pampaclima.session import checkpointed
 
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_WORDS = 256
@@ -29,6 +30,12 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def document_sizes(docs: DataFrame, key: str = "doc_id") -> DataFrame:
+    """(key, source, size) of all documents, written once: the plan reads the
+    sizes several times, the texts only here."""
+    return checkpointed(docs.select(key, "source", word_count(F.col("text")).alias("size")))
+
+
 def source_targets(sizes: DataFrame, weights: Sequence[int] = (5, 2, 1), most: float = 3.0) -> DataFrame:
     """Words each source should give: (source, rank, source_size, target).
 
@@ -164,7 +171,7 @@ def mix_documents(docs: DataFrame, key: str = "doc_id", block_words: int = BLOCK
     rows = docs.select(
         F.col(key), F.col("source"), word_count(F.col("text")).alias("size"), F.struct(*[f"`{c}`" for c in names]).alias("_row")
     )
-    slim = docs.select(key, "source", word_count(F.col("text")).alias("size"))
+    slim = document_sizes(docs, key)
     _, spans = mix_plan(slim, key, block_words, seed)
     targets = source_targets(slim.groupBy("source").agg(F.sum("size").alias("source_size")))
     mixed = located(rows, targets, key).join(spans, ["rank", "start"])

@@ -30,8 +30,7 @@ def repeated_text(spark: SparkSession, root: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words the weighted mix takes of each document."""
-    docs = _documents(spark, root).select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
-    places, spans = mixing.mix_plan(docs)
+    places, spans = mixing.mix_plan(mixing.document_sizes(_documents(spark, root)))
     taken = (
         spans.select("rank", "start", F.expr("aggregate(spans, 0L, (n, s) -> n + s.words)").alias("words"))
         .groupBy("rank", "start")
