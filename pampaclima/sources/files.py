@@ -41,8 +41,9 @@ def _read_any(spark: SparkSession, path: str) -> DataFrame:
 
 def load_localities(spark: SparkSession, path: str) -> DataFrame:
     """Sample points from CSV or Parquet: lat and long are required; DPTO and
-    LOC (any case) are kept when present.  ``ordinal`` numbers the rows in
-    file order and decides which of two rows at the same point comes first.
+    LOC (any case) are kept when present.  ``ordinal`` sorts the rows by file
+    name and place in the file, and decides which of two rows at the same point
+    comes first.
     """
     df = _read_any(spark, path)
     by_lower = {c.lower(): c for c in df.columns}
@@ -53,7 +54,9 @@ def load_localities(spark: SparkSession, path: str) -> DataFrame:
     for name in ("dpto", "loc"):
         if name in by_lower:
             cols.append(F.col(by_lower[name]).cast("string").alias(name))
-    return df.select(*cols, F.monotonically_increasing_id().alias("ordinal"))
+    # Spark reads large files first; row ids only grow within one block of a file.
+    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
+    return df.select(*cols, place.alias("ordinal"))
 
 
 def scan_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
@@ -80,7 +83,7 @@ def scan_semicolon_csv(spark: SparkSession, path: str) -> DataFrame:
     header = spark.read.option("sep", ";").option("header", True).csv(path)
     names = [c.strip().strip('"').lstrip("﻿").strip() for c in header.columns]
     lines = spark.read.text(path).where(F.length(trim_ws("value")) > 0)
-    first_line = ";".join(header.columns)
+    first_line = lines.first()[0]
     body = lines.where((F.col("value") != first_line) & (_field_count(F.col("value")) <= len(names)))
     schema = ", ".join(f"`_c{i}` string" for i in range(len(names)))
     parsed = body.select(F.from_csv("value", schema, {"sep": ";"}).alias("r")).select("r.*")

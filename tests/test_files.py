@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from compare import assert_same_rows
 from conftest import data_dir
 from pampaclima.operators import tables
+from pampaclima.operators.keys import dedupe_points
 from pampaclima.sources import files
 
 
@@ -41,6 +42,14 @@ def test_semicolon_rows_long_skipped_short_padded(spark, tmp_path):
     assert got == [("2020-01-01", "1,5", "20"), ("2020-03-01", "3", None)]
 
 
+def test_semicolon_quoted_header_is_no_row(spark, tmp_path):
+    path = tmp_path / "quoted.csv"
+    path.write_text('" Fecha ";"PREC"\n"2020-01-01";"1,5"\n', encoding="utf-8")
+    got = files.scan_semicolon_csv(spark, str(path))
+    assert got.columns == ["Fecha", "PREC"]
+    assert [tuple(r) for r in got.collect()] == [("2020-01-01", "1,5")]
+
+
 def test_sniffed_csv(spark, tmp_path):
     path = tmp_path / "ref.csv"
     path.write_text("Fecha;valor\n2020-01-01;1\n2020-02-01;2\n", encoding="utf-8")
@@ -59,6 +68,13 @@ def test_load_localities(spark, tmp_path):
         files.load_localities(spark, str(tmp_path / "bad.csv"))
 
 
+def test_localities_keep_file_order(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("lat,long,loc\n-31.5,-60.5,first\n-31.5,-60.5,second\n")
+    (tmp_path / "b.csv").write_text("lat,long,loc\n" + "-31.5,-60.5,later\n" * 500)
+    points = files.load_localities(spark, str(tmp_path / "*.csv"))
+    assert [r["loc"] for r in dedupe_points(points, "ordinal").collect()] == ["first"]
+
+
 def _npz_gz(path, **arrays):
     buf = io.BytesIO()
     np.savez(buf, **arrays)
