@@ -20,8 +20,9 @@ def latest_version(
     """One row per key: the row that is largest on ``order`` (nulls lowest).
 
     Remaining columns break any tie that is left, so the result never depends
-    on arrival order.  Exact repeated rows collapse to one.  A single hash
-    aggregation with map-side partial aggregation; no sort, no window.
+    on arrival order.  Exact repeated rows collapse to one.  One
+    aggregation, partial before the shuffle; Spark sorts for it, as the
+    largest row has no fixed size.
     """
     rest = [c for c in df.columns if c not in keys and c not in order]
     ranked = F.struct(*[F.col(c) for c in list(order) + rest]).alias("_v")

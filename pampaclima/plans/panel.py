@@ -167,14 +167,13 @@ def repaired_coordinates(spark: SparkSession, root: str) -> DataFrame:
     lat = rp.select(F.lit("lat").alias("axis"), F.col("lat_text").alias("text")).distinct()
     lon = rp.select(F.lit("long").alias("axis"), F.col("long_text").alias("text")).distinct()
     texts = lat.unionByName(lon)
-    limit = F.when(F.col("axis") == "lat", F.lit(90.0)).otherwise(F.lit(180.0))
     return texts.select(
         "axis",
         "text",
         F.when(F.col("axis") == "lat", repair_coordinates("text", 90.0))
         .otherwise(repair_coordinates("text", 180.0))
         .alias("value"),
-    ).where(limit.isNotNull())
+    )
 
 
 def rain_delivery_audit(spark: SparkSession, root: str) -> DataFrame:
