@@ -11,12 +11,20 @@ that byte keeps the order of the suffixes behind it, and the common prefix of
 two neighbours is one longer than the least between them before.  Left
 contexts lie in a file, one column for each step, so a shard needs a few bytes
 of memory for each suffix.
+
+An anchor with more contexts than a shard holds is divided first.  Windows at
+the offsets ``low`` to ``high`` all hold the ``low`` bytes before the anchor
+and the ``LENGTH - high`` bytes from it on, so contexts that share such a
+window agree in these bytes and stay together when the rest is split off.
+Halving the range makes these bytes longer, down to one offset, where they are
+the window itself.
 """
 
 from __future__ import annotations
 
 import tempfile
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +40,7 @@ RUN = 32
 REACH = LENGTH - RUN  # an anchor starts at most this far into its window
 END = 255  # no byte of UTF-8 text has this value
 PLACE_BITS = 21
-# Suffixes sorted together at most, unless one anchor alone has more contexts.
+# Contexts of one part at most; a shard ends with the part that fills it.
 SHARD_ROWS = 200_000
 
 
@@ -145,16 +153,16 @@ def _sort_shard(contexts: pa.Table) -> pa.RecordBatch:
     )
 
 
-def _sort_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut the ordered contexts of a partition into shards at an anchor's end."""
+def _sort_contexts(batches: Iterator[pa.RecordBatch], shard_rows: int) -> Iterator[pa.RecordBatch]:
+    """Cut the ordered contexts of a partition into shards at a part's end."""
     held: list[pa.RecordBatch] = []
     rows = 0
     for batch in batches:
         if not batch.num_rows:
             continue
-        runs = batch.column(0).to_numpy()
-        if rows >= SHARD_ROWS:
-            other = np.flatnonzero(runs != held[-1].column(0)[-1].as_py())
+        parts = batch.column(0).to_numpy()
+        if rows >= shard_rows:
+            other = np.flatnonzero(parts != held[-1].column(0)[-1].as_py())
             if len(other):
                 held.append(batch.slice(0, int(other[0])))
                 yield _sort_shard(pa.Table.from_batches(held))
@@ -197,7 +205,53 @@ def _cut_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         )
 
 
-def repeated_spans(docs: DataFrame, key: str = "doc_id") -> DataFrame:
+def _contexts(texts: DataFrame, anchors: DataFrame) -> DataFrame:
+    """(run, context, before, after): the bytes around the given anchors."""
+    wanted = anchors.groupBy("id").agg(F.collect_list(F.struct("place", "run", "context")).alias("wanted"))
+    return texts.join(wanted, "id").select("text", "wanted").mapInArrow(
+        _cut_contexts, "run long, context long, before binary, after binary"
+    )
+
+
+def divide_contexts(contexts: DataFrame, most: int) -> tuple[DataFrame, DataFrame]:
+    """Contexts in parts of at most ``most`` rows that keep every shared window.
+
+    Gives the parts (part, run, context, before, after), still to be sorted,
+    and the offsets (run, context, least, greatest) already known to repeat.
+    A part has only the bytes that windows at its offsets can reach.  Contexts
+    equal in all of these repeat at each of its offsets, and one of them
+    stands for the others.
+    """
+    halves = """inline(array(
+        named_struct('low', low, 'high', (low + high) div 2), named_struct('low', (low + high) div 2 + 1, 'high', high)))"""
+    parts, known = [], []
+    crowded = contexts.selectExpr("run", "context", "before", "after", "0L as low", f"{REACH}L as high")
+    while True:
+        halved = checkpointed(
+            crowded.selectExpr("run", "context", "before", "after", halves)
+            .where(f"low <= high and length(before) >= low and length(after) >= {LENGTH} - high")
+            .selectExpr(
+                "run", "context", "low", "high",
+                f"xxhash64(run, low, high, substring(before, 1, int(low)), substring(after, 1, int({LENGTH} - high))) as part",
+                "substring(before, 1, int(high)) as before", f"substring(after, 1, int({LENGTH} - low)) as after",
+            )
+        )
+        same = ["part", "run", "low", "high", "before", "after"]
+        distinct = checkpointed(halved.groupBy(same).agg(F.min("context").alias("context"), F.count("*").alias("copies")))
+        known.append(
+            halved.join(distinct.where("copies > 1").select(same), same)
+            .selectExpr("run", "context", f"int({LENGTH} - length(after)) as least", "int(length(before)) as greatest")
+            .where("least <= greatest")
+        )
+        sizes = distinct.groupBy("part").agg(F.count("*").alias("size")).where("size > 1")
+        sized = distinct.join(sizes, "part")
+        parts.append(sized.where(F.col("size") <= most).select("part", "run", "context", "before", "after"))
+        crowded = sized.where(F.col("size") > most)
+        if crowded.isEmpty():
+            return reduce(DataFrame.unionByName, parts), reduce(DataFrame.unionByName, known)
+
+
+def repeated_spans(docs: DataFrame, key: str = "doc_id", shard_rows: int = SHARD_ROWS) -> DataFrame:
     """(id, spans): for each document with repeated text the byte spans
     (start, end), unmerged, around its anchors."""
     texts = docs.select(F.col(key).cast("long").alias("id"), "text")
@@ -208,22 +262,26 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id") -> DataFrame:
         .repartition("run")
         .withColumn("copies", F.count("*").over(equal))
         .withColumn("first", F.row_number().over(equal.orderBy("id", "place")) == 1)
-        .withColumn("several", F.min("context").over(anchor) < F.max("context").over(anchor))
-        .where("copies > 1 or several")
-    )
-    wanted = (
-        shared.where("first and several").groupBy("id")
-        .agg(F.collect_list(F.struct("place", "run", "context")).alias("wanted"))
+        .withColumn("contexts", F.count_if("first").over(anchor))
+        .where("copies > 1 or contexts > 1")
     )
-    sorted_contexts = (
-        texts.join(wanted, "id").select("text", "wanted")
-        .mapInArrow(_cut_contexts, "run long, context long, before binary, after binary")
-        .repartition("run").sortWithinPartitions("run", "after")
-        .mapInArrow(_sort_contexts, "run long, context long, least int, greatest int")
+    anchors = shared.where("first and contexts > 1")
+    crowded = anchors.where(F.col("contexts") > shard_rows)
+    parts = _contexts(texts, anchors.where(F.col("contexts") <= shard_rows)).withColumn("part", F.col("run"))
+    known = None
+    if not crowded.isEmpty():
+        divided, known = divide_contexts(_contexts(texts, crowded), shard_rows)
+        parts = parts.unionByName(divided)
+    repeated = (
+        parts.select("part", "run", "context", "before", "after")
+        .repartition("part").sortWithinPartitions("part", "after")
+        .mapInArrow(lambda batches: _sort_contexts(batches, shard_rows), "run long, context long, least int, greatest int")
         .where("least <= greatest")
     )
+    if known is not None:
+        repeated = repeated.unionByName(known)
     # A context that occurs twice repeats whole: at every offset its text has room for.
-    alone = shared.where("copies = 1").join(sorted_contexts, ["run", "context"])
+    alone = shared.where("copies = 1").join(repeated, ["run", "context"])
     whole = shared.where("copies > 1").selectExpr(
         "id", "place", f"greatest(0, {LENGTH} - after) as least", "cast(before as int) as greatest"
     )
@@ -247,7 +305,7 @@ def merge_spans(spans: list[dict]) -> list[tuple[int, int]]:
     return merged
 
 
-def remove_repeats(docs: DataFrame, key: str = "doc_id") -> DataFrame:
+def remove_repeats(docs: DataFrame, key: str = "doc_id", shard_rows: int = SHARD_ROWS) -> DataFrame:
     """Per row of ``docs``: (id, n_bytes, removed, kept).
 
     A byte is removed when it lies in a string of ``LENGTH`` bytes that also
@@ -255,7 +313,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     ``removed`` lists the maximal byte spans and ``kept`` is what is left, as
     bytes, since a span may cut a character.  Null texts are empty and texts
     shorter than ``LENGTH`` stay whole.  Keys must be unique; a row without a
-    key keeps its text, though it still counts as an occurrence.
+    key keeps its text, though it still counts as an occurrence.  No task holds
+    more than about twice ``shard_rows`` contexts, however common a phrase is.
     """
     texts = docs.select(F.col(key).cast("long").alias("id"), "text")
 
@@ -277,6 +336,6 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id") -> DataFrame:
                 names=["id", "n_bytes", "removed", "kept"],
             )
 
-    return texts.join(repeated_spans(docs, key), "id", "left").mapInArrow(
+    return texts.join(repeated_spans(docs, key, shard_rows), "id", "left").mapInArrow(
         run, "id long, n_bytes long, removed array<struct<start: bigint, end: bigint>>, kept binary"
     )

@@ -38,7 +38,7 @@ def none(spark):
     return spark.createDataFrame([], DOCS)
 
 
-def test_repeated_bytes_match_brute_force(docs, rows, none):
+def without_repeats(rows):
     seen, hit = {}, {i: np.zeros(len((t or "").encode()), bool) for i, t, *_ in rows}
     for i, t, *_ in rows:
         raw = (t or "").encode()
@@ -47,12 +47,31 @@ def test_repeated_bytes_match_brute_force(docs, rows, none):
     for places in seen.values():
         for i, s in places if len(places) > 1 else ():
             hit[i][s : s + repeats.LENGTH] = True
-    got = {r["id"]: bytes(r["kept"]) for r in repeats.remove_repeats(docs).collect()}
     assert any(h.any() for h in hit.values())
-    assert got == {i: np.frombuffer((t or "").encode(), np.uint8)[~hit[i]].tobytes() for i, t, *_ in rows}
+    return {i: np.frombuffer((t or "").encode(), np.uint8)[~hit[i]].tobytes() for i, t, *_ in rows}
+
+
+def test_repeated_bytes_match_brute_force(docs, rows, none):
+    got = {r["id"]: bytes(r["kept"]) for r in repeats.remove_repeats(docs).collect()}
+    assert got == without_repeats(rows)
     assert repeats.remove_repeats(none).count() == 0
 
 
+def test_contexts_of_common_phrases_are_divided(spark):
+    # Made-up texts around shared phrases shorter and longer than a window.
+    rng, rows = random.Random(8), []
+    letters = lambda n: "".join(rng.choice("ab") for _ in range(n))
+    for n in (40, 150, 199, 200, 260):
+        phrase = "".join(rng.choice("cdefgh") for _ in range(n))
+        rows += [(len(rows) + i, letters(rng.randint(0, 220)) + phrase + letters(rng.randint(0, 220))) for i in range(60)]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = {r["id"]: bytes(r["kept"]) for r in repeats.remove_repeats(table, shard_rows=8).collect()}
+    assert got == without_repeats(rows)
+    around = [(1, i, letters(168).encode(), b"c" * 190 + letters(10).encode()) for i in range(60)]
+    parts, _ = repeats.divide_contexts(spark.createDataFrame(around, "run long, context long, before binary, after binary"), 8)
+    assert max(r["count"] for r in parts.groupBy("part").count().collect()) <= 8
+
+
 def test_near_duplicates_match_brute_force(docs, rows, none):
     sets = {}
     for i, t, *_ in rows:
