@@ -178,11 +178,12 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         text, place, run, context, left = find_anchors(*words.text_bytes(batch.column(1)))
         yield pa.RecordBatch.from_arrays(
             [
+                batch.column(2).take(pa.array(text)),
                 batch.column(0).take(pa.array(text)), pa.array(place, pa.int64()), pa.array(run.view(np.int64)),
                 pa.array(context.view(np.int64)), pa.array(left, pa.int16()),
                 pa.array(np.minimum(LENGTH, np.diff(words.text_bytes(batch.column(1))[1])[text] - place), pa.int16()),
             ],
-            names=["id", "place", "run", "context", "before", "after"],
+            names=["spare", "id", "place", "run", "context", "before", "after"],
         )
 
 
@@ -207,8 +208,10 @@ def _cut_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _contexts(texts: DataFrame, anchors: DataFrame) -> DataFrame:
     """(run, context, before, after): the bytes around the given anchors."""
-    wanted = anchors.groupBy("id").agg(F.collect_list(F.struct("place", "run", "context")).alias("wanted"))
-    return texts.join(wanted, "id").select("text", "wanted").mapInArrow(
+    wanted = anchors.groupBy("id", "spare").agg(F.collect_list(F.struct("place", "run", "context")).alias("wanted"))
+    named = texts.join(wanted.where("id is not null"), "id").select("text", "wanted")
+    nameless = texts.where("id is null").distinct().join(wanted.where("id is null"), "spare").select("text", "wanted")
+    return named.unionByName(nameless).mapInArrow(
         _cut_contexts, "run long, context long, before binary, after binary"
     )
 
@@ -254,14 +257,15 @@ def divide_contexts(contexts: DataFrame, most: int) -> tuple[DataFrame, DataFram
 def repeated_spans(docs: DataFrame, key: str = "doc_id", shard_rows: int = SHARD_ROWS) -> DataFrame:
     """(id, spans): for each document with repeated text the byte spans
     (start, end), unmerged, around its anchors."""
-    texts = docs.select(F.col(key).cast("long").alias("id"), "text")
+    # Texts without an id are found again by their hash.
+    texts = docs.select(F.col(key).cast("long").alias("id"), "text").withColumn("spare", F.expr("if(id is null, xxhash64(text), null)"))
     equal = Window.partitionBy("run", "context")
     anchor = Window.partitionBy("run")
     shared = checkpointed(
-        texts.mapInArrow(_anchor_rows, "id long, place long, run long, context long, before short, after short")
+        texts.mapInArrow(_anchor_rows, "spare long, id long, place long, run long, context long, before short, after short")
         .repartition("run")
         .withColumn("copies", F.count("*").over(equal))
-        .withColumn("first", F.row_number().over(equal.orderBy("id", "place")) == 1)
+        .withColumn("first", F.row_number().over(equal.orderBy(F.asc_nulls_last("id"), "place")) == 1)
         .withColumn("contexts", F.count_if("first").over(anchor))
         .where("copies > 1 or contexts > 1")
     )

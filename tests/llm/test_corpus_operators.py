@@ -57,6 +57,14 @@ def test_repeated_bytes_match_brute_force(docs, rows, none):
     assert repeats.remove_repeats(none).count() == 0
 
 
+def test_texts_without_an_id_count_as_occurrences(spark):
+    # Made-up texts; the first two have no id.
+    shared = "".join(random.Random(6).choice("abcdefgh") for _ in range(230))
+    made = [(None, "x" * 50 + shared), (None, "other"), (1, "y" * 50 + shared), (2, "z")]
+    got = repeats.remove_repeats(spark.createDataFrame(made, "doc_id long, text string")).collect()
+    assert {r["id"]: bytes(r["kept"]) for r in got if r["id"]} == {1: b"y" * 50, 2: b"z"}
+
+
 def test_contexts_of_common_phrases_are_divided(spark):
     # Made-up texts around shared phrases shorter and longer than a window.
     rng, rows = random.Random(8), []
