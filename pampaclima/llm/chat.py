@@ -2,7 +2,7 @@
 
 Running sums of turn tokens cut a conversation into windows that begin and end
 with a turn.  Every window after the first repeats the system turn and a
-limited history; only assistant turns that a window shows for the first time
+limited history, as far as there is room; only assistant turns that a window shows for the first time
 are targets.  A conversation streams through its task turn by turn, so its
 length does not matter.
 """
@@ -30,8 +30,10 @@ READ_SCHEMA = (
     "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 )
 
-_TOKEN = re.compile(r"\w+|[^\w\s]")
+# Also grows with text that has no spaces, such as Chinese or encoded data.
+_TOKEN = re.compile(r"[A-Za-z]{1,4}|[0-9]{1,3}|\s{2,8}|\S")
 _TURN = re.compile(r"<turn ([^<>]*)>([^<>]*)</turn>\n")
+_TURN_END = "</turn>\n"
 _ESCAPES = {"\\": "\\\\", "<": "\\(", ">": "\\)"}
 _UNESCAPES = {v: k for k, v in _ESCAPES.items()}
 _CONTROL = re.compile(r"[\\<>]")
@@ -47,6 +49,16 @@ def unescape(text: str) -> str:
     return _ESCAPED.sub(lambda m: _UNESCAPES[m[0]], text)
 
 
+def count_tokens(text: str) -> int:
+    """Tokens of ``text``, estimated: four letters or three digits at most for
+    each, and one for every other character that is no space."""
+    return len(_TOKEN.findall(text))
+
+
+def _format_turn(role: str, text: str) -> tuple[str, str]:
+    return f"<turn {escape(role)}>", f"{escape(text)}{_TURN_END}"
+
+
 class _Conversation:
     """The turns that the current window or its history may still need."""
 
@@ -61,31 +73,42 @@ class _Conversation:
 
     def add(self, role: str, text: str) -> dict | None:
         """Take the next turn; gives the window that it no longer fits into."""
-        tokens = len(_TOKEN.findall(text))
-        full = self.new < len(self.turns) and self.sums[-1] + tokens - self.sums[0] > self.room - self.system_tokens
+        tokens = count_tokens("".join(_format_turn(role, text)))
+        begun = self.new < len(self.turns) or (self.system and not self.windows)
+        full = begun and self.sums[-1] + tokens - self.sums[0] > self.room - self.system_tokens
         window = self.cut() if full else None
         if role == "system" and not (self.windows or self.system or self.turns):
             self.system, self.system_tokens = [(role, text)], tokens
             self.turns, self.sums, self.new = [], [0], 0
             return window
+        if self.new == len(self.turns):  # history makes room for the window's first turn
+            self.forget(self.room - self.system_tokens - tokens)
         self.turns.append((role, text))
         self.sums.append(self.sums[-1] + tokens)
         return window
 
+    def forget(self, room: int) -> None:
+        """Drop the oldest turns until the others have ``room`` tokens at most."""
+        gone = min(bisect_left(self.sums, self.sums[-1] - room), len(self.turns))
+        self.turns, self.sums = self.turns[gone:], self.sums[gone:]
+        self.new = len(self.turns)
+
     def cut(self) -> dict:
         """The current window; its last turns stay as the next one's history."""
-        context = self.new + (len(self.system) if self.windows else 0)
+        fits = self.system_tokens + self.sums[-1] - self.sums[0] <= self.room
+        system = self.system if fits or not self.windows else []
+        context = self.new + (len(system) if self.windows else 0)
         parts, loss, length = [], [], 0
-        for i, (role, text) in enumerate([*self.system, *self.turns]):
-            head, body = f"<turn {escape(role)}>", escape(text)
+        for i, (role, text) in enumerate([*system, *self.turns]):
+            head, rest = _format_turn(role, text)
             if role == "assistant" and i >= context:
-                loss.append({"start": length + len(head), "end": length + len(head) + len(body)})
-            parts.append(f"{head}{body}</turn>\n")
+                loss.append({"start": length + len(head), "end": length + len(head) + len(rest) - len(_TURN_END)})
+            parts.append(head + rest)
             length += len(parts[-1])
         window = {"conv_id": self.conv_id, "window": self.windows, "context": context, "text": "".join(parts), "loss": loss}
-        keep = bisect_left(self.sums, self.sums[-1] - self.history)
-        self.turns, self.sums = self.turns[keep:], self.sums[keep:]
-        self.new = len(self.turns)
+        self.forget(self.history)
+        if self.system_tokens > self.room:
+            self.system, self.system_tokens = [], 0
         self.windows += 1
         return window
 
@@ -102,9 +125,10 @@ def format_conversations(
     texts are empty, a null conv_id is a conversation of its own, and turns
     with one number follow by role, then text.  ``context`` counts the turns
     repeated from earlier windows, ``loss`` holds the character spans of the
-    targets.  A turn is never cut: one longer than ``window_tokens`` has a
-    window that is longer, too.  Only a system turn in first place is kept in
-    all windows.
+    targets.  A turn is never cut: one longer than ``window_tokens``, as
+    ``count_tokens`` counts it with its marks, has a longer window to itself.
+    All other windows keep the limit.  Only a system turn in first place is
+    repeated, in every window that has room for it.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

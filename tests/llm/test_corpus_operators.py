@@ -168,6 +168,21 @@ def test_chat_windows_read_back(spark):
         assert (r["loss_chars"], r["loss_sha256"]) == (len(targets), hashlib.sha256(targets.encode()).hexdigest())
 
 
+def test_chat_windows_keep_their_limit(spark):
+    # Invented chat turns: long ones after a history, and text without spaces.
+    texts = {
+        1: [("user", "word " * 20), ("assistant", "word " * 80)],
+        2: [("system", "word " * 30), ("user", "word " * 70), ("assistant", "word " * 10), ("user", "word " * 60)],
+        3: [("user", "漢字" * 30), ("assistant", "漢字" * 30), ("user", "f0" * 30), ("assistant", "QUJD" * 70)],
+        4: [("system", "word " * 150), ("user", "hello"), ("assistant", "word " * 120), ("user", "bye"), ("assistant", "bye")],
+    }
+    turns = [(c, i, *t) for c, own in texts.items() for i, t in enumerate(own)]
+    windows = chat.format_conversations(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"), 100, 40)
+    long = [r for r in windows.collect() if chat.count_tokens(r["text"]) > 100]
+    assert [(r["conv_id"], r["text"].count("<turn ")) for r in long] == [(4, 1), (4, 1)]
+    assert {r["conv_id"]: r["n_turns"] for r in chat.read_conversations(windows).collect()} == {c: len(own) for c, own in texts.items()}
+
+
 @pytest.mark.parametrize("fallback", [False, True])
 def test_token_counts_equal_the_tokenizer(fallback):
     from tokenizers import Tokenizer, models, pre_tokenizers
