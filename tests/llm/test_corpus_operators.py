@@ -7,6 +7,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from pampaclima.llm import (
     chat, decontamination, embeddings, minhash, mixing, quality, repeats, secrets, sharding, tokens,
 )
@@ -96,6 +97,15 @@ def test_near_duplicates_match_brute_force(docs, rows, none):
     assert minhash.near_duplicates(none).count() == 0
 
 
+def test_near_duplicates_are_dropped_by_row(spark):
+    # Made-up texts: a row delivered twice, copies without an id, and an id that two texts share.
+    a, b, c, d = (sentence(random.Random(i), 40) for i in range(4))
+    made = [(1, a), (1, a), (None, b), (None, b), (2, c), (3, c + " end"), (3, d)]
+    left = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(made, "doc_id long, text string").coalesce(1), "")
+    assert left.columns == ["doc_id", "text"]
+    assert sorted((r["text"], r["doc_id"]) for r in left.collect()) == sorted([(a, 1), (b, None), (c, 2), (d, 3)])
+
+
 def test_vectors_match_brute_force(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(30, 8))
