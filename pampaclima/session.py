@@ -54,19 +54,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     The session setting wins; the context's checkpoint folder is pointed at
     it so ``DataFrame.checkpoint`` writes there too.  Only a local session
-    without the setting gets a fresh folder of its own; a cluster session
-    must name a shared one.
+    without the setting gets a fresh folder of its own, kept by the context;
+    a cluster session must name a shared one.
     """
     sc = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or sc.getCheckpointDir()
-    if not root:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder shared by the cluster")
-        root = tempfile.mkdtemp(prefix="pampaclima-checkpoints-")
-        spark.conf.set(CHECKPOINT_SETTING, root)
+    named = spark.conf.get(CHECKPOINT_SETTING, None)
     if not sc.getCheckpointDir():
-        sc.setCheckpointDir(root)
-    return root.rstrip("/")
+        if not named and not sc.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder shared by the cluster")
+        sc.setCheckpointDir(named or tempfile.mkdtemp(prefix="pampaclima-checkpoints-"))
+    return (named or sc.getCheckpointDir()).rstrip("/")
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
