@@ -9,7 +9,9 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pampaclima.llm import decontamination, embeddings, minhash, mixing, quality, repeats, secrets, sharding, tokens
+from pampaclima.llm import (
+    decontamination, embeddings, licenses, minhash, mixing, quality, repeats, search, secrets, sharding, tokens,
+)
 from pampaclima.session import checkpoint_root
 
 SHARDS = 40
@@ -114,3 +116,29 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Documents that hold benchmark items, with the share of the item found."""
     benchmark = spark.read.parquet(f"{root}/benchmark.parquet")
     return decontamination.benchmark_matches(_documents(spark, root), benchmark)
+
+
+def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 documents that rank highest for each benchmark item."""
+    return search.search(_documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """License mentions and notices of every document.
+
+    Mentions are counted and placed; ``labels`` adds the notices.  ``score`` is
+    the largest share of a license text found, 0 without any.
+    """
+    found = licenses.find_templates(_documents(spark, root).select("doc_id", "text"))
+    mentions = F.filter("matches", lambda m: m["phrase"])
+
+    def labels(matches: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(matches, lambda m: m["label"]))), ",")
+
+    starts = F.transform(mentions, lambda m: m["start"])
+    return found.select(
+        "doc_id", "n_words", F.size(mentions).cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        labels(mentions).alias("base_labels"), labels(F.col("matches")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("matches", lambda m: m["share"])), F.lit(0.0)).alias("score"),
+    )
