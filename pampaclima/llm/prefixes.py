@@ -169,9 +169,11 @@ def conversation_paths(turns: DataFrame, conversations: DataFrame | None = None)
     ids = turns.select("conv_id") if conversations is None else turns.select("conv_id").union(conversations.select("conv_id"))
     ids = ids.select(F.col("conv_id").cast("long").alias("conv_id")).distinct()
     begun = ids.selectExpr("conv_id", "0 as part", "null as turn", "cast(null as binary) as digest", "0L as words")
+    # By a hash of its own: Spark would otherwise keep an earlier partitioning by
+    # conv_id, whose large partitions adaptive execution may have split.
     return (
         begun.unionByName(said)
-        .repartition("conv_id")
+        .repartition(F.xxhash64("conv_id"))
         .sortWithinPartitions("conv_id", "part", "turn", "digest")
         .select("conv_id", "digest", "words")
         .mapInArrow(_paths, PATHS)
