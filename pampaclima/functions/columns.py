@@ -101,10 +101,12 @@ def parse_decimal(c: ColumnLike) -> Column:
 def parse_number(c: ColumnLike) -> Column:
     """A number as JSON and Spark write it, exponent included, to double.
 
-    Any other text, 'NaN' and 'Infinity' among it, is null.
+    Any other text, 'NaN' and 'Infinity' among it, is null, and so is a number
+    beyond the range of a double.
     """
     text = _col(c)
-    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
+    value = text.try_cast("double")
+    return F.when(text.rlike(NUMBER_PATTERN) & (F.abs(value) < float("inf")), value)
 
 
 def parse_locale_numbers(c: ColumnLike) -> Column:

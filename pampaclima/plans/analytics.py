@@ -37,7 +37,7 @@ def _month_index(c: str = "fecha") -> Column:
 def monthly_rain_anomaly(spark: SparkSession, root: str) -> DataFrame:
     """Each monthly value minus the mean of the same locality, source and
     calendar month over all years."""
-    long = _long(rain_panel(spark, root)).where(F.col("valor").isNotNull())
+    long = _long(rain_panel(spark, root, MONTHLY_SOURCES)).where(F.col("valor").isNotNull())
     w = Window.partitionBy(*LOCALITY, "fuente", F.month("fecha"))
     clim = F.avg("valor").over(w)
     return long.select(
@@ -53,7 +53,7 @@ def monthly_rain_anomaly(spark: SparkSession, root: str) -> DataFrame:
 
 def source_bias_by_department(spark: SparkSession, root: str) -> DataFrame:
     """Differences of each source against raster rain per department and season."""
-    panel = rain_panel(spark, root).withColumn("estacion", assign_season("fecha"))
+    panel = rain_panel(spark, root, MONTHLY_SOURCES).withColumn("estacion", assign_season("fecha"))
     pairs = panel.unpivot(["dpto", "estacion", "p_chirps_mm_mes"], list(DONORS), "fuente", "otro").where(
         F.col("p_chirps_mm_mes").isNotNull() & F.col("otro").isNotNull()
     )
@@ -111,7 +111,7 @@ def full_panel(spark: SparkSession, root: str) -> DataFrame:
 def ndvi_rain_correlation(spark: SparkSession, root: str) -> DataFrame:
     """Per locality: Pearson r of monthly vegetation index against raster rain
     of the same month (lag 0) and of the previous month (lag 1)."""
-    panel = rain_panel(spark, root)
+    panel = rain_panel(spark, root, ["p_chirps_mm_mes"])
     full = join_null_safe(panel, _ndvi_by_panel_key(spark, root), ["fecha", *LOCALITY], "left")
     full = full.select("fecha", *LOCALITY, "ndvi_mensual", "p_chirps_mm_mes").withColumn("_m", _month_index())
     w_prev = Window.partitionBy(*LOCALITY).orderBy("_m").rangeBetween(-1, -1)
@@ -134,7 +134,7 @@ def enso_rain_lag_correlation(
 ) -> DataFrame:
     """Pearson r between department-mean monthly rain and an ocean index
     ``lag`` months earlier, for lags 0..max_lag."""
-    dept = rain_panel(spark, root).groupBy("dpto", "fecha").agg(F.avg(fuente).alias("rain"))
+    dept = rain_panel(spark, root, [fuente]).groupBy("dpto", "fecha").agg(F.avg(fuente).alias("rain"))
     idx = climate_indices_wide(spark, root).select(F.col("fecha").alias("_fi"), F.col(indice).alias("idx"))
     lagged = dept.select("dpto", "rain", F.explode(F.sequence(F.lit(0), F.lit(max_lag))).alias("lag"), "fecha")
     lagged = lagged.withColumn("_fi", F.add_months("fecha", -F.col("lag")))
@@ -146,7 +146,7 @@ def enso_rain_lag_correlation(
 
 def annual_rain_trend(spark: SparkSession, root: str) -> DataFrame:
     """Least-squares trend of complete annual totals per locality and source."""
-    long = _long(rain_panel(spark, root))
+    long = _long(rain_panel(spark, root, MONTHLY_SOURCES))
     years = long.groupBy(*LOCALITY, "fuente", F.year("fecha").alias("anio")).agg(
         F.sum("valor").alias("total"), F.count("valor").alias("_n")
     ).where(F.col("_n") == 12)
@@ -166,7 +166,7 @@ def rain_quantiles_by_department(spark: SparkSession, root: str, accuracy: int =
     at most n / accuracy, well inside one percent of n.
     """
     probs = [round(0.1 * i, 1) for i in range(1, 10)]
-    long = _long(rain_panel(spark, root)).where(F.col("valor").isNotNull())
+    long = _long(rain_panel(spark, root, MONTHLY_SOURCES)).where(F.col("valor").isNotNull())
     agg = long.groupBy("dpto", "fuente").agg(
         F.percentile_approx("valor", probs, accuracy).alias("_q"), F.count("*").alias("n_values")
     )
@@ -181,7 +181,7 @@ def yield_rain_regression(spark: SparkSession, root: str, min_samples: int = 10)
     Growing-season rain is the sum of six non-null months ending in March of
     the harvest year; locality-years with several rain rows use their mean.
     """
-    panel = rain_panel(spark, root).select("fecha", *LOCALITY, "p_chirps_mm_mes")
+    panel = rain_panel(spark, root, ["p_chirps_mm_mes"])
     m = F.month("fecha")
     season = panel.where(m.isin(10, 11, 12, 1, 2, 3)).withColumn(
         "anio_cosecha", (F.year("fecha") + F.when(m >= 10, 1).otherwise(0)).cast("int")
@@ -241,7 +241,7 @@ def standardized_precipitation_index(
     expressions.  Accumulations need all ``escala`` months; a calendar month
     needs ``min_fit`` positive values to be fitted, else the index is null.
     """
-    panel = rain_panel(spark, root).select("fecha", *LOCALITY, F.col(fuente).alias("p"))
+    panel = rain_panel(spark, root, [fuente]).withColumnRenamed(fuente, "p")
     panel = panel.withColumn("_m", _month_index())
     w_acc = Window.partitionBy(*LOCALITY).orderBy("_m").rangeBetween(-(escala - 1), 0)
     acc = panel.withColumns({"_sum": F.sum("p").over(w_acc), "_cnt": F.count("p").over(w_acc)})
@@ -300,7 +300,7 @@ def rain_gap_filling(
     aggregate and the filled rows both read them, and each would otherwise
     rebuild the panel from the delivered rows.
     """
-    panel = checkpointed(rain_panel(spark, root).select("fecha", *LOCALITY, target, *donors))
+    panel = checkpointed(rain_panel(spark, root, [target, *donors]))
     w_loc = Window.partitionBy(*LOCALITY)
     t = F.col(target)
     ratios = {}
@@ -365,7 +365,7 @@ def rainfall_regions(
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
-    panel = rain_panel(spark, root)
+    panel = rain_panel(spark, root, [fuente])
     clim = panel.groupBy(*LOCALITY).agg(
         *[F.avg(F.when(F.month("fecha") == mth, F.col(fuente))).alias(f"m{mth:02d}") for mth in range(1, 13)]
     )

@@ -5,17 +5,17 @@ exact repeats and later re-deliveries.  The panel keeps the current version
 of each delivered row, repairs the coordinate text, trims names and fuses
 the sources on (fecha, latitud, longitud, dpto, loc).
 
-Plan shape: the latest-version reduction groups by the raw delivery key
-with map-side partial aggregation, so repeats and re-deliveries of a hot key
-collapse before any shuffle.  The panel key (repaired coordinates, trimmed
-names) depends only on delivery-key columns, so it is derived after that
-reduction, once per current row and in parallel over the reduced
-partitions; the fusion then shuffles the reduced rows on the panel key,
-whose groups hold at most a few rows per source.
+Plan shape: only the columns that a job needs are read, the panel key is
+derived where the row is read, and the rows are exchanged once, by locality.
+The latest-version reduction, the fusion and whatever a job does per locality
+afterwards all find their rows in one partition.  A locality has a few rows
+per source and month, so no partition depends on a hot key.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +34,7 @@ DELIVERY_KEY = ["source", "fecha", "lat_text", "long_text", "dpto", "loc"]
 VERSION_ORDER = ["loaded_at", "precip_mm_mes", "precip_mm_dia"]
 PANEL_KEY = ["fecha", "latitud", "longitud", "dpto", "loc"]
 LOCALITY = ["latitud", "longitud", "dpto", "loc"]
+WEATHER = ["t2m", "t2m_max", "t2m_min", "rh2m"]
 MONTHLY_SOURCES = ["p_chirps_mm_mes", "p_gpcc_mm_mes", "p_noaa_mm_mes", "p_nasa_mm_mes"]
 PANEL_MEASURES = [
     "p_chirps_mm_mes",
@@ -42,10 +43,7 @@ PANEL_MEASURES = [
     "p_noaa_mm_dia",
     "p_nasa_mm_dia",
     "p_nasa_mm_mes",
-    "t2m",
-    "t2m_max",
-    "t2m_min",
-    "rh2m",
+    *WEATHER,
 ]
 
 
@@ -61,60 +59,53 @@ def current_deliveries(rain_points: DataFrame) -> DataFrame:
     return latest_version(rain_points, DELIVERY_KEY, VERSION_ORDER)
 
 
-def conformed_sources(rain_points: DataFrame) -> DataFrame:
-    """Current deliveries with the panel key."""
-    return with_repaired_keys(current_deliveries(rain_points))
+def conformed_sources(rain_points: DataFrame, weather: bool = True) -> DataFrame:
+    """Current deliveries with the panel key, laid out by locality."""
+    measures = [*VERSION_ORDER, *(WEATHER if weather else [])]
+    place = ["latitud", "longitud", "_dpto", "_loc"]
+    keyed = with_repaired_keys(rain_points.select(*DELIVERY_KEY, *measures)).repartition(*place)
+    return latest_version(keyed, [*place, *DELIVERY_KEY], VERSION_ORDER)
 
 
-def fuse_sources(conformed: DataFrame) -> DataFrame:
+def fuse_sources(conformed: DataFrame, measures: Sequence[str] = tuple(PANEL_MEASURES)) -> DataFrame:
     """One row per panel key; each measure is the mean of its source's
     non-null values for that key."""
 
     def mean_of(source: str, column: str) -> F.Column:
         return F.avg(F.when(F.col("source") == source, F.col(column)))
 
+    days = days_in_month("fecha")
+    columns = {
+        "p_chirps_mm_mes": mean_of("CHIRPS", "precip_mm_mes"),
+        "p_gpcc_mm_mes": mean_of("GPCC", "precip_mm_mes"),
+        "p_noaa_mm_mes": mean_of("NOAA", "precip_mm_mes"),
+        "p_noaa_mm_dia": mean_of("NOAA", "precip_mm_dia"),
+        "p_nasa_mm_dia": mean_of("NASA", "precip_mm_dia"),
+        "p_nasa_mm_mes": mean_of("NASA", "precip_mm_dia") * days,
+        **{c: mean_of("NASA", c) for c in WEATHER},
+    }
     fused = conformed.groupBy("fecha", "latitud", "longitud", "_dpto", "_loc").agg(
-        mean_of("CHIRPS", "precip_mm_mes").alias("p_chirps_mm_mes"),
-        mean_of("GPCC", "precip_mm_mes").alias("p_gpcc_mm_mes"),
-        mean_of("NOAA", "precip_mm_mes").alias("p_noaa_mm_mes"),
-        mean_of("NOAA", "precip_mm_dia").alias("p_noaa_mm_dia"),
-        mean_of("NASA", "precip_mm_dia").alias("p_nasa_mm_dia"),
-        mean_of("NASA", "t2m").alias("t2m"),
-        mean_of("NASA", "t2m_max").alias("t2m_max"),
-        mean_of("NASA", "t2m_min").alias("t2m_min"),
-        mean_of("NASA", "rh2m").alias("rh2m"),
+        F.count("*").alias("_n"), *[columns[m].alias(m) for m in measures]
     )
     return fused.select(
-        "fecha",
-        "latitud",
-        "longitud",
-        F.col("_dpto").alias("dpto"),
-        F.col("_loc").alias("loc"),
-        "p_chirps_mm_mes",
-        "p_gpcc_mm_mes",
-        "p_noaa_mm_mes",
-        "p_noaa_mm_dia",
-        "p_nasa_mm_dia",
-        (F.col("p_nasa_mm_dia") * days_in_month("fecha")).alias("p_nasa_mm_mes"),
-        "t2m",
-        "t2m_max",
-        "t2m_min",
-        "rh2m",
+        "fecha", "latitud", "longitud", F.col("_dpto").alias("dpto"), F.col("_loc").alias("loc"), *measures
     )
 
 
-def build_rain_panel(rain_points: DataFrame) -> DataFrame:
-    return fuse_sources(conformed_sources(rain_points))
+def build_rain_panel(rain_points: DataFrame, measures: Sequence[str] = tuple(PANEL_MEASURES)) -> DataFrame:
+    weather = any(m in WEATHER for m in measures)
+    return fuse_sources(conformed_sources(rain_points, weather), measures)
 
 
-def rain_panel(spark: SparkSession, root: str) -> DataFrame:
-    """Locality-by-month table of the four rain sources and NASA weather."""
-    return build_rain_panel(read_table(spark, root, "rain_points"))
+def rain_panel(spark: SparkSession, root: str, measures: Sequence[str] = tuple(PANEL_MEASURES)) -> DataFrame:
+    """Locality-by-month table of the four rain sources and NASA weather, or of
+    the ``measures`` asked for; every key of any source keeps its row."""
+    return build_rain_panel(read_table(spark, root, "rain_points"), measures)
 
 
 def source_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Non-null monthly totals per rain source in the fused panel."""
-    panel = rain_panel(spark, root)
+    panel = rain_panel(spark, root, MONTHLY_SOURCES)
     counts = panel.agg(*[F.count(c).alias(c) for c in MONTHLY_SOURCES])
     order = ["p_chirps_mm_mes", "p_noaa_mm_mes", "p_gpcc_mm_mes", "p_nasa_mm_mes"]
     return counts.unpivot([], order, "variable", "no_nulos")
@@ -127,12 +118,12 @@ def panel_stage_counts(spark: SparkSession, root: str) -> DataFrame:
     The conformed rows are reused by both branches, so Spark plans the
     exchange once and reads it twice.
     """
-    conformed = conformed_sources(read_table(spark, root, "rain_points"))
+    conformed = conformed_sources(read_table(spark, root, "rain_points"), weather=False)
     stages = ["chirps", "gpcc", "noaa", "nasa"]
     per_source = conformed.agg(*[F.count_if(F.lower("source") == s).alias(s) for s in stages]).unpivot(
         [], stages, "stage", "n_rows"
     )
-    fused = fuse_sources(conformed).agg(F.lit("fused").alias("stage"), F.count("*").alias("n_rows"))
+    fused = fuse_sources(conformed, []).agg(F.lit("fused").alias("stage"), F.count("*").alias("n_rows"))
     return per_source.unionByName(fused)
 
 

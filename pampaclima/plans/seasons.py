@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pampaclima.operators import seasons
-from pampaclima.plans.panel import rain_panel
+from pampaclima.plans.panel import MONTHLY_SOURCES, rain_panel
 from pampaclima.sources.tables import read_table
 
 
@@ -26,7 +26,7 @@ def seasonal_totals(
     year = anio_estacional
     if year is None:
         year = seasons.latest_seasonal_year(read_table(spark, root, "rain_points"))
-    return seasons.seasonal_totals_of(rain_panel(spark, root), fuente, estacion, year)
+    return seasons.seasonal_totals_of(rain_panel(spark, root, [fuente]), fuente, estacion, year)
 
 
 def seasonal_summary(
@@ -51,11 +51,11 @@ def seasonal_summary_rows(
 
 
 def seasonal_series(spark: SparkSession, root: str) -> DataFrame:
-    return seasons.seasonal_series_of(rain_panel(spark, root))
+    return seasons.seasonal_series_of(rain_panel(spark, root, MONTHLY_SOURCES))
 
 
 def seasonal_report(spark: SparkSession, root: str) -> DataFrame:
-    return seasons.seasonal_report_of(rain_panel(spark, root))
+    return seasons.seasonal_report_of(rain_panel(spark, root, MONTHLY_SOURCES))
 
 
 def seasonal_year_list(spark: SparkSession, root: str) -> DataFrame:
