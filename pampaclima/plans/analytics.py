@@ -71,12 +71,11 @@ def source_bias_by_department(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _ndvi_by_panel_key(spark: SparkSession, root: str) -> DataFrame:
+def _ndvi_by_panel_key(monthly: DataFrame) -> DataFrame:
     """Monthly vegetation index on the panel key (coordinates rounded to 6
     places, names trimmed); names that trim alike are averaged so the panel
     keeps one row per key."""
-    nd = ndvi_monthly(spark, root)
-    keyed = nd.select(
+    keyed = monthly.select(
         "fecha",
         F.round("lat", 6).alias("latitud"),
         F.round("long", 6).alias("longitud"),
@@ -87,32 +86,36 @@ def _ndvi_by_panel_key(spark: SparkSession, root: str) -> DataFrame:
     return keyed.groupBy("fecha", *LOCALITY).agg(F.avg("ndvi_mensual").alias("ndvi_mensual"))
 
 
-def full_panel(spark: SparkSession, root: str) -> DataFrame:
-    """The modelling table: fused rain and weather, monthly vegetation index,
-    every climate index (repeats averaged) and the annual crop features of
-    the harvest year, all on the locality-by-month key.
+def join_panel(panel: DataFrame, monthly_ndvi: DataFrame, wide: DataFrame, features: DataFrame) -> DataFrame:
+    """The rain panel with the monthly vegetation index, every climate index
+    and the crop features of the harvest year.
 
-    Indices are one row per month of a bounded period and are broadcast; the
-    crop features join on (dpto, loc, harvest year) and must match at most
-    once, which the job checks.
+    ``wide`` has one row per month of a bounded period and is broadcast; the
+    crop features join on (dpto, loc, harvest year) and match at most once,
+    which ``crop_features`` checks.
     """
-    panel = rain_panel(spark, root)
-    with_ndvi = join_null_safe(panel, _ndvi_by_panel_key(spark, root), ["fecha", *LOCALITY], "left")
-    wide = climate_indices_wide(spark, root)
-    with_idx = with_ndvi.join(F.broadcast(wide), "fecha", "left")
-    feats = crop_features(spark, root)
-    feats = feats.withColumnRenamed("anio_cosecha", "_anio")
-    with_idx = with_idx.withColumn("_anio", F.year("fecha"))
+    with_ndvi = join_null_safe(panel, _ndvi_by_panel_key(monthly_ndvi), ["fecha", *LOCALITY], "left")
+    with_idx = with_ndvi.join(F.broadcast(wide), "fecha", "left").withColumn("_anio", F.year("fecha"))
+    feats = features.withColumnRenamed("anio_cosecha", "_anio")
     out = join_null_safe(with_idx, feats, ["dpto", "loc", "_anio"], "left")
     return out.select(*panel.columns, "ndvi_mensual", *[c for c in wide.columns if c != "fecha"],
                       *[c for c in feats.columns if c not in ("dpto", "loc", "_anio")])
 
 
+def full_panel(spark: SparkSession, root: str) -> DataFrame:
+    """The modelling table: fused rain and weather, monthly vegetation index,
+    every climate index (repeats averaged) and the annual crop features of
+    the harvest year, all on the locality-by-month key."""
+    return join_panel(
+        rain_panel(spark, root), ndvi_monthly(spark, root), climate_indices_wide(spark, root), crop_features(spark, root)
+    )
+
+
 def ndvi_rain_correlation(spark: SparkSession, root: str) -> DataFrame:
     """Per locality: Pearson r of monthly vegetation index against raster rain
     of the same month (lag 0) and of the previous month (lag 1)."""
     panel = rain_panel(spark, root, ["p_chirps_mm_mes"])
-    full = join_null_safe(panel, _ndvi_by_panel_key(spark, root), ["fecha", *LOCALITY], "left")
+    full = join_null_safe(panel, _ndvi_by_panel_key(ndvi_monthly(spark, root)), ["fecha", *LOCALITY], "left")
     full = full.select("fecha", *LOCALITY, "ndvi_mensual", "p_chirps_mm_mes").withColumn("_m", _month_index())
     w_prev = Window.partitionBy(*LOCALITY).orderBy("_m").rangeBetween(-1, -1)
     full = full.withColumn("_rain1", F.max("p_chirps_mm_mes").over(w_prev))
@@ -285,6 +288,7 @@ def rain_gap_filling(
     donors: tuple[str, ...] = DONORS,
     min_pairs: int = 6,
     cell_deg: float = 0.5,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Fill missing monthly rain of one source.
 
@@ -298,9 +302,10 @@ def rain_gap_filling(
 
     The panel columns used are checkpointed once: the neighbourhood
     aggregate and the filled rows both read them, and each would otherwise
-    rebuild the panel from the delivered rows.
+    rebuild the panel from the delivered rows.  ``keep`` names other panel
+    measures to carry along.
     """
-    panel = checkpointed(rain_panel(spark, root, [target, *donors]))
+    panel = checkpointed(rain_panel(spark, root, [target, *donors, *keep]))
     w_loc = Window.partitionBy(*LOCALITY)
     t = F.col(target)
     ratios = {}
@@ -346,6 +351,7 @@ def rain_gap_filling(
         "fecha", *LOCALITY, F.lit(target).alias("fuente"), t.alias("valor_observado"),
         filled.alias("valor_relleno"), method.alias("metodo"),
         F.when(t.isNull() & by_source.isNull() & neigh.isNotNull(), F.col("_nc")).alias("n_vecinos"),
+        *keep,
     )
 
 
