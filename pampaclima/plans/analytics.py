@@ -86,18 +86,20 @@ def _ndvi_by_panel_key(monthly: DataFrame) -> DataFrame:
     return keyed.groupBy("fecha", *LOCALITY).agg(F.avg("ndvi_mensual").alias("ndvi_mensual"))
 
 
-def join_panel(panel: DataFrame, monthly_ndvi: DataFrame, wide: DataFrame, features: DataFrame) -> DataFrame:
-    """The rain panel with the monthly vegetation index, every climate index
-    and the crop features of the harvest year.
-
-    ``wide`` has one row per month of a bounded period and is broadcast; the
-    crop features join on (dpto, loc, harvest year) and match at most once,
-    which ``crop_features`` checks.
-    """
+def climate_panel(panel: DataFrame, monthly_ndvi: DataFrame, wide: DataFrame) -> DataFrame:
+    """The rain panel with the monthly vegetation index and every climate
+    index; ``wide`` has one row per month of a bounded period and is broadcast."""
     with_ndvi = join_null_safe(panel, _ndvi_by_panel_key(monthly_ndvi), ["fecha", *LOCALITY], "left")
-    with_idx = with_ndvi.join(F.broadcast(wide), "fecha", "left").withColumn("_anio", F.year("fecha"))
+    return with_ndvi.join(F.broadcast(wide), "fecha", "left")
+
+
+def join_panel(panel: DataFrame, monthly_ndvi: DataFrame, wide: DataFrame, features: DataFrame) -> DataFrame:
+    """The climate panel with the crop features of the harvest year, which
+    join on (dpto, loc, harvest year) and match at most once, as
+    ``crop_features`` checks."""
+    climate = climate_panel(panel, monthly_ndvi, wide).withColumn("_anio", F.year("fecha"))
     feats = features.withColumnRenamed("anio_cosecha", "_anio")
-    out = join_null_safe(with_idx, feats, ["dpto", "loc", "_anio"], "left")
+    out = join_null_safe(climate, feats, ["dpto", "loc", "_anio"], "left")
     return out.select(*panel.columns, "ndvi_mensual", *[c for c in wide.columns if c != "fecha"],
                       *[c for c in feats.columns if c not in ("dpto", "loc", "_anio")])
 

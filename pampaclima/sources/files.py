@@ -1,20 +1,29 @@
 """Readers and writers for downloaded files.
 
-Text tables are read with Spark's CSV and text sources; binary rasters and
-cubes are read with the ``binaryFile`` source and decoded on the executors
-by ``mapInArrow`` with a decoder passed in, so no file passes through the
-driver.  Only file listings (paths and months) are handled on the driver.
+Text tables are read with Spark's CSV and text sources.  Binary rasters and
+cubes are listed by Spark and opened on the executors, where a decoder that is
+passed in turns them into rows; neither files nor their list pass through the
+driver.
 """
 
 from __future__ import annotations
 
+import datetime
 import gzip
 import io
+import os
 import re
-from collections.abc import Callable, Iterator
+import shutil
+import tempfile
+import zipfile
+import zlib
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,10 +36,13 @@ CROP_DUMP_COLUMNS = (
 )
 
 # Monthly raster files carry their month in the name, e.g. name.2020.01.tif.gz.
-RASTER_MONTH = re.compile(r"(\d{4})\.(\d{2})\.[^/]*$")
+RASTER_MONTH = r"(\d{4})\.(\d{2})\.[^/]*$"
+NODATA_RASTER = -9999.0
+# Cells that a task holds at a time, and the most tasks that share the ranges.
+CUBE_CELLS = 1 << 20
+MOST_TASKS = 20_000
 
 STRIP_SCHEMA = "fecha date, row int, x0 double, y0 double, dx double, dy double, vals array<float>"
-CELL_SCHEMA = "time timestamp_ntz, lat double, lon double, variable string, value double"
 
 
 def _read_any(spark: SparkSession, path: str) -> DataFrame:
@@ -83,7 +95,10 @@ def scan_semicolon_csv(spark: SparkSession, path: str) -> DataFrame:
     header = spark.read.option("sep", ";").option("header", True).csv(path)
     names = [c.strip().strip('"').lstrip("﻿").strip() for c in header.columns]
     lines = spark.read.text(path).where(F.length(trim_ws("value")) > 0)
-    first_line = lines.first()[0]
+    first = lines.first()
+    if first is None:
+        return header
+    first_line = first[0]
     body = lines.where((F.col("value") != first_line) & (_field_count(F.col("value")) <= len(names)))
     schema = ", ".join(f"`_c{i}` string" for i in range(len(names)))
     parsed = body.select(F.from_csv("value", schema, {"sep": ";"}).alias("r")).select("r.*")
@@ -140,112 +155,206 @@ def write_panel(df: DataFrame, path: str, date_column: str = "fecha") -> None:
     out.write.mode("overwrite").partitionBy("anio").parquet(path)
 
 
-# Decoders take the file bytes and return (values 2-D, x0, y0, dx, dy) for a
-# raster, or (times, lats, lons, {variable: 3-D array}) for a cube.
-RasterDecoder = Callable[[bytes], tuple[np.ndarray, float, float, float, float]]
-CubeDecoder = Callable[[bytes], tuple[np.ndarray, np.ndarray, np.ndarray, dict]]
+def open_shared(path: str) -> BinaryIO:
+    """A file that all machines can reach, by plain path or URI, opened for
+    reading at any place."""
+    if path.startswith("file:"):
+        path = "/" + path[5:].lstrip("/")
+    if "://" not in path:
+        return open(path, "rb")
+    system, inner = fs.FileSystem.from_uri(path)
+    return system.open_input_file(inner)
+
+
+def list_files(spark: SparkSession, pattern: str) -> DataFrame:
+    """(path) of the files that match.  Spark lists them; none is opened, and
+    the list stays on the executors."""
+    return spark.read.format("binaryFile").load(pattern).select("path")
 
 
 def _maybe_gunzip(data: bytes) -> bytes:
     return gzip.decompress(data) if data[:2] == b"\x1f\x8b" else data
 
 
-def npz_raster_decoder(data: bytes):
-    """A raster stored as NumPy ``.npz`` (optionally gzipped) with arrays
-    ``values``, ``x0``, ``y0``, ``dx``, ``dy``."""
-    z = np.load(io.BytesIO(_maybe_gunzip(data)))
-    return z["values"], float(z["x0"]), float(z["y0"]), float(z["dx"]), float(z["dy"])
+# A raster decoder takes a file's bytes and gives its strips: row, x0, y0, dx,
+# dy and the values from west to east.
+Strip = tuple[int, float, float, float, float, np.ndarray]
+RasterDecoder = Callable[[bytes], Iterable[Strip]]
 
 
-def geotiff_raster_decoder(data: bytes):
+def npz_raster_decoder(data: bytes) -> Iterator[Strip]:
+    """A raster stored as NumPy ``.npz``, gzipped or not: either one grid
+    (``values`` with two axes, ``x0``, ``y0``, ``dx``, ``dy``) or a mosaic of
+    strips (``row``, ``place`` with x0, y0, dx and dy, ``first`` and flat
+    ``values``)."""
+    z = np.load(io.BytesIO(_maybe_gunzip(data)))
+    values = z["values"]
+    if "place" in z.files:
+        first = z["first"]
+        for i, (row, place) in enumerate(zip(z["row"].tolist(), z["place"].tolist(), strict=True)):
+            yield row, *place, values[first[i] : first[i + 1]]
+    else:
+        place = [float(z[name]) for name in ("x0", "y0", "dx", "dy")]
+        for row in range(len(values)):
+            yield row, *place, values[row]
+
+
+def geotiff_raster_decoder(data: bytes) -> Iterator[Strip]:
     """Band 1 of a GeoTIFF (optionally gzipped); needs rasterio on the workers."""
     from rasterio.io import MemoryFile
 
     with MemoryFile(_maybe_gunzip(data)) as mem, mem.open() as src:
         t = src.transform
-        return src.read(1), float(t.c), float(t.f), float(t.a), float(-t.e)
+        for row, values in enumerate(src.read(1)):
+            yield row, float(t.c), float(t.f), float(t.a), float(-t.e), values
 
 
-def npz_cube_decoder(data: bytes):
-    """A cube stored as NumPy ``.npz`` (optionally gzipped) with ``time``
-    (datetime64), ``lat``, ``lon`` and one 3-D array per variable."""
-    z = np.load(io.BytesIO(_maybe_gunzip(data)))
-    fixed = {"time", "lat", "lon"}
-    return z["time"], z["lat"], z["lon"], {k: z[k] for k in z.files if k not in fixed}
+def load_rasters(
+    spark: SparkSession, pattern: str, start: str, end: str, decoder: RasterDecoder = npz_raster_decoder
+) -> DataFrame:
+    """Strips of the monthly rasters from ``start`` to ``end`` (the days of both
+    dates do not matter), with ``path`` and ``error``.
 
+    The month stands in a file's name.  Files outside the period are never
+    opened.  A file that cannot be decoded to its end gives one row with an
+    ``error`` and no strip; the others are unaffected.  Pixels of -9999 or
+    without a value are null.
+    """
+    month = F.concat(F.regexp_extract("path", RASTER_MONTH, 1), F.lit("-"), F.regexp_extract("path", RASTER_MONTH, 2))
+    paths = list_files(spark, pattern).where(month.between(start[:7], end[:7]))
+
+    def read(path: str) -> pa.RecordBatch:
+        with open_shared(path) as file:
+            data = file.read()
+        strips, error = [], None
+        try:
+            strips = list(decoder(data))
+        except (EOFError, KeyError, ValueError, OSError, zlib.error, zipfile.BadZipFile) as damage:
+            error = f"{type(damage).__name__}: {damage}"
+        n = max(len(strips), 1)
+        year, number = re.search(RASTER_MONTH, path).groups()
+        columns = {"path": pa.array([path] * n), "error": pa.array([error] * n, pa.string())}
+        columns["fecha"] = pa.array([datetime.date(int(year), int(number), 1)] * n, pa.date32())
+        rows = list(zip(*[s[:5] for s in strips], strict=True)) or [[None]] * 5
+        columns["row"] = pa.array(rows[0], pa.int32())
+        columns |= {name: pa.array(v, pa.float64()) for name, v in zip(("x0", "y0", "dx", "dy"), rows[1:], strict=True)}
+        values = np.concatenate([np.asarray(s[5], np.float32) for s in strips]) if strips else np.zeros(0, np.float32)
+        ends = np.cumsum([0, *[len(s[5]) for s in strips]] if strips else [0, 0])
+        flat = pa.array(values, pa.float32(), mask=np.isnan(values) | (values == NODATA_RASTER))
+        columns["vals"] = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)
+        return pa.RecordBatch.from_pydict(columns)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from map(read, batch.column(0).to_pylist())
 
-def list_raster_months(spark: SparkSession, pattern: str, start: str, end: str) -> list[str]:
-    """Paths of the monthly raster files inside [start, end]; only names are
-    listed (file contents are not read)."""
-    paths = [r[0] for r in spark.read.format("binaryFile").load(pattern).select("path").collect()]
-    lo, hi = start[:7], end[:7]
-    keep = []
-    for p in paths:
-        m = RASTER_MONTH.search(p)
-        if m and lo <= f"{m.group(1)}-{m.group(2)}" <= hi:
-            keep.append(p)
-    return sorted(keep)
+    return paths.mapInArrow(run, f"path string, error string, {STRIP_SCHEMA}")
 
 
 def ingest_rasters(
     spark: SparkSession, pattern: str, start: str, end: str, decoder: RasterDecoder = npz_raster_decoder
 ) -> DataFrame:
-    """Monthly raster files to strips (one row per raster row), decoded on
-    the executors.  Each file is read and decoded once."""
-    paths = list_raster_months(spark, pattern, start, end)
-    if not paths:
-        return spark.createDataFrame([], STRIP_SCHEMA)
-    files = spark.read.format("binaryFile").load(paths).select("path", "content")
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
-                m = RASTER_MONTH.search(path)
-                month = np.datetime64(f"{m.group(1)}-{m.group(2)}-01", "D")
-                values, x0, y0, dx, dy = decoder(content)
-                values = np.asarray(values, dtype=np.float32)
-                n = values.shape[0]
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "fecha": pa.array(np.full(n, month, dtype="datetime64[D]"), pa.date32()),
-                        "row": pa.array(np.arange(n, dtype=np.int32)),
-                        "x0": pa.array([x0] * n, pa.float64()),
-                        "y0": pa.array([y0] * n, pa.float64()),
-                        "dx": pa.array([dx] * n, pa.float64()),
-                        "dy": pa.array([dy] * n, pa.float64()),
-                        "vals": pa.array(list(values), pa.list_(pa.float32())),
-                    }
-                )
+    """The strips of ``load_rasters``, without the damaged files."""
+    return load_rasters(spark, pattern, start, end, decoder).where("error is null").drop("path", "error")
+
 
-    return files.mapInArrow(decode, STRIP_SCHEMA)
+class NpzCube:
+    """A gridded cube stored as an uncompressed NumPy ``.npz`` with ``time``
+    (datetime64), ``lat``, ``lon`` and one array (time, lat, lon) per variable.
+    Only the steps asked for are read."""
+
+    def __init__(self, file: BinaryIO):
+        self.archive = zipfile.ZipFile(file)
+
+    def axis(self, name: str) -> np.ndarray:
+        with self.archive.open(f"{name}.npy") as member:
+            return np.lib.format.read_array(member)
+
+    def has(self, variable: str) -> bool:
+        return f"{variable}.npy" in self.archive.namelist()
+
+    def steps(self, variable: str, start: int, stop: int) -> np.ndarray:
+        with self.archive.open(f"{variable}.npy") as member:
+            version = np.lib.format.read_magic(member)
+            header = np.lib.format.read_array_header_1_0 if version == (1, 0) else np.lib.format.read_array_header_2_0
+            shape, _, kind = header(member)
+            step = int(np.prod(shape[1:])) * kind.itemsize
+            member.seek(member.tell() + start * step)
+            return np.frombuffer(member.read((stop - start) * step), kind).reshape(stop - start, *shape[1:])
+
+
+CubeReader = Callable[[BinaryIO], NpzCube]
+
+
+@contextmanager
+def _unpacked(path: str) -> Iterator[BinaryIO]:
+    """The file, or for ``.gz`` its contents on the task's own disk."""
+    with open_shared(path) as file:
+        if not path.endswith(".gz"):
+            yield file
+            return
+        folder = os.environ.get("SPARK_LOCAL_DIRS", "").split(",")[0]
+        with tempfile.TemporaryFile(dir=folder or None) as plain:
+            shutil.copyfileobj(gzip.GzipFile(fileobj=file), plain)
+            plain.seek(0)
+            yield plain
 
 
 def ingest_cubes(
-    spark: SparkSession, paths: list[str] | str, variable: str, decoder: CubeDecoder = npz_cube_decoder
+    spark: SparkSession, pattern: str, variable: str, cells: int = CUBE_CELLS, reader: CubeReader = NpzCube
 ) -> DataFrame:
-    """One named variable of gridded cube files as (time, lat, lon,
-    variable, value) rows, decoded on the executors; a file without the
-    variable fails the job."""
-    files = spark.read.format("binaryFile").load(paths).select("path", "content")
+    """(path, time, lat, lon, value): one variable of all matching cube files,
+    one row for each combination of their axes; missing values are null.
+
+    A first pass reads only the axes and cuts every file into ranges of time
+    steps with about ``cells`` cells.  The ranges are dealt out to the tasks,
+    and each reads its own part of the file, so a file may be larger than any
+    machine's memory.  Compressed files cannot be read in parts and stay with
+    one task, on its disk.  A file without the variable fails the job.
+    """
+
+    def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path in batch.column(0).to_pylist():
+                with _unpacked(path) as file:
+                    cube = reader(file)
+                    if not cube.has(variable):
+                        raise ValueError(f"variable {variable!r} is absent from {path}")
+                    times = len(cube.axis("time"))
+                    width = max(1, cells // max(1, len(cube.axis("lat")) * len(cube.axis("lon"))))
+                starts = range(0, times, width)
+                if path.endswith(".gz"):
+                    ranges = [(0, times)] if times else []
+                else:
+                    ranges = [(i, min(i + width, times)) for i in starts]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array([path] * len(ranges), pa.string()), pa.array([r[0] for r in ranges], pa.int64()),
+                        pa.array([r[1] for r in ranges], pa.int64()), pa.array([width] * len(ranges), pa.int64()),
+                    ],
+                    names=["path", "start", "stop", "width"],
+                )
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
-                times, lats, lons, variables = decoder(content)
-                if variable not in variables:
-                    raise ValueError(f"variable {variable!r} is absent from {path}")
-                cube = np.asarray(variables[variable], dtype=np.float64)
-                for ti, t in enumerate(np.asarray(times, dtype="datetime64[us]")):
-                    grid_lat, grid_lon = np.meshgrid(lats, lons, indexing="ij")
-                    vals = cube[ti].ravel()
-                    yield pa.RecordBatch.from_pydict(
-                        {
-                            "time": pa.array(np.full(vals.size, t), pa.timestamp("us")),
-                            "lat": pa.array(grid_lat.ravel().astype(np.float64)),
-                            "lon": pa.array(grid_lon.ravel().astype(np.float64)),
-                            "variable": pa.array([variable] * vals.size, pa.string()),
-                            "value": pa.array(np.where(np.isnan(vals), None, vals).tolist(), pa.float64()),
-                        }
-                    )
-
-    return files.mapInArrow(decode, CELL_SCHEMA)
+            for part in batch.to_pylist():
+                with _unpacked(part["path"]) as file:
+                    cube = reader(file)
+                    times = cube.axis("time").astype("datetime64[us]")
+                    lat, lon = (g.ravel().astype(float) for g in np.meshgrid(cube.axis("lat"), cube.axis("lon"), indexing="ij"))
+                    for i in range(part["start"], part["stop"], part["width"]):
+                        here = times[i : min(i + part["width"], part["stop"])]
+                        values = cube.steps(variable, i, i + len(here)).astype(float).ravel()
+                        yield pa.RecordBatch.from_arrays(
+                            [
+                                pa.array([part["path"]] * len(values), pa.string()), pa.array(np.repeat(here, len(lat))),
+                                pa.array(np.tile(lat, len(here))), pa.array(np.tile(lon, len(here))),
+                                pa.array(values, mask=np.isnan(values)),
+                            ],
+                            names=["path", "time", "lat", "lon", "value"],
+                        )
+
+    ranges = list_files(spark, pattern).mapInArrow(plan, "path string, start long, stop long, width long")
+    # By number: Spark would merge the few bytes of the plan into one task.
+    tasks = min(max(1, ranges.count()), MOST_TASKS)
+    return ranges.repartition(tasks).mapInArrow(read, "path string, time timestamp_ntz, lat double, lon double, value double")

@@ -50,6 +50,11 @@ def test_semicolon_quoted_header_is_no_row(spark, tmp_path):
     assert [tuple(r) for r in got.collect()] == [("2020-01-01", "1,5")]
 
 
+def test_empty_semicolon_file(spark, tmp_path):
+    (tmp_path / "empty.csv").write_text("")
+    assert files.scan_semicolon_csv(spark, str(tmp_path / "empty.csv")).count() == 0
+
+
 def test_sniffed_csv(spark, tmp_path):
     path = tmp_path / "ref.csv"
     path.write_text("Fecha;valor\n2020-01-01;1\n2020-02-01;2\n", encoding="utf-8")
@@ -90,13 +95,38 @@ def test_raster_files_round_trip(spark, tmp_path):
         values = np.stack([np.asarray(v, dtype=np.float32) for v in g["vals"]])
         _npz_gz(tmp_path / f"tile{i}.{fecha:%Y}.{fecha:%m}.npz.gz", values=values, x0=x0, y0=y0, dx=dx, dy=dy)
     got = files.ingest_rasters(spark, str(tmp_path / "*.npz.gz"), "2016-01-01", "2016-12-31")
-    expected = strips.assign(fecha=strips["fecha"].dt.date, vals=strips["vals"].map(list))
+    expected = strips.assign(fecha=strips["fecha"].dt.date)
     got_rows = sorted((r["fecha"], r["row"], r["x0"], r["y0"], tuple(r["vals"])) for r in got.collect())
-    exp_rows = sorted((r.fecha, r.row, r.x0, r.y0, tuple(np.float32(v) for v in r.vals)) for r in expected.itertuples())
+    exp_rows = sorted((r.fecha, r.row, r.x0, r.y0, tuple(None if v == -9999 else v for v in r.vals)) for r in expected.itertuples())
     assert got_rows == exp_rows
     assert files.ingest_rasters(spark, str(tmp_path / "*.npz.gz"), "2019-01-01", "2019-12-31").count() == 0
 
 
+def test_damaged_rasters_are_listed_and_others_never_opened(spark, tmp_path):
+    grid = {"values": np.arange(6.0).reshape(2, 3), "x0": -70.0, "y0": -20.0, "dx": 0.5, "dy": 0.5}
+    _npz_gz(tmp_path / "rain.2020.01.npz.gz", **grid)
+    _npz_gz(tmp_path / "rain.2020.02.npz.gz", **grid)
+    whole = (tmp_path / "rain.2020.02.npz.gz").read_bytes()
+    (tmp_path / "rain.2020.02.npz.gz").write_bytes(whole[: len(whole) // 2])
+    (tmp_path / "rain.2020.03.npz.gz").write_bytes(b"no raster")
+    got = files.load_rasters(spark, str(tmp_path / "*.gz"), "2020-01-15", "2020-02-01").collect()
+    assert sorted((r["fecha"].month, r["error"] is None, r["row"]) for r in got) == [(1, True, 0), (1, True, 1), (2, False, None)]
+    assert files.ingest_rasters(spark, str(tmp_path / "*.gz"), "2020-01-01", "2020-12-31").count() == 2
+
+
+def test_cubes_are_read_in_ranges_of_any_size(spark, tmp_path):
+    times = np.arange("2020-01", "2020-08", dtype="datetime64[M]").astype("datetime64[us]")
+    cube = np.random.default_rng(1).normal(size=(7, 3, 4))
+    cube[2, 1, 1] = np.nan
+    np.savez(tmp_path / "one.npz", time=times, lat=np.arange(3.0), lon=np.arange(4.0), precip=cube, air=cube + 1)
+    want = sorted((t, a, o) for t in range(7) for a in range(3) for o in range(4))
+    for cells in (1, 25, 10_000):
+        rows = files.ingest_cubes(spark, str(tmp_path / "*.npz"), "precip", cells).collect()
+        got = {(r["time"].month - 1, int(r["lat"]), int(r["lon"])): r["value"] for r in rows}
+        assert sorted(got) == want and len(rows) == len(want)
+        assert all((v is None and np.isnan(cube[k])) or v == cube[k] for k, v in got.items())
+
+
 def test_cube_file_round_trip_and_missing_variable(spark, tmp_path):
     cells = pd.read_parquet(os.path.join(data_dir("sf0.001"), "grid_cells.parquet"))
     cells = cells[(cells["product"] == "gpcc") & (cells["variable"] == "precip")]
