@@ -19,11 +19,21 @@ from pampaclima.session import checkpoint_root
 SHARDS = 40
 
 
+def _unused(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``docs`` has it."""
+    while name in docs.columns:
+        name += "_"
+    return name
+
+
 def keep_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents whose quality score is at least one half."""
     labels = spark.read.parquet(f"{root}/labels.parquet").selectExpr("doc_id", "quality as label")
-    scored = quality.score_documents(docs, quality.fit(docs.select("doc_id", "text"), labels))
-    return scored.where("score >= 0.5").select(docs.columns)
+    own = _unused(docs, "own_score")
+    scored = quality.score_documents(
+        docs.withColumnRenamed("score", own), quality.fit(docs.select("doc_id", "text"), labels)
+    )
+    return scored.where("score >= 0.5").drop("score").withColumnRenamed(own, "score").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -32,10 +42,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     Rows get keys of their own, written once, since ids may repeat or be null.
     """
     folder = f"{checkpoint_root(spark)}/rows-{uuid.uuid4().hex}"
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    row = _unused(docs, "row")
+    docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(folder)
     rows = spark.read.parquet(folder)
-    dropped = minhash.near_duplicates(rows, "_row").where("not kept").select(F.col("id").alias("_row"))
-    return rows.join(dropped, "_row", "left_anti").select(docs.columns)
+    dropped = minhash.near_duplicates(rows, row).where("not kept").select(F.col("id").alias(row))
+    return rows.join(dropped, row, "left_anti").select(docs.columns)
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
