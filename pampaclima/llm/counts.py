@@ -17,16 +17,17 @@ ROUNDS = 24
 SPREAD = 32
 
 
-def permuted(index: str, n: str, *seed: str) -> Column:
+def permuted(index: str, n: str, *seed: str, back: bool = False) -> Column:
     """A keyed permutation of [0, n) applied to the SQL expression ``index``.
 
     Each round pairs x with (k - x) mod n and a hash bit of the pair decides
-    whether the two swap, so every round is one to one for any n.
+    whether the two swap, so every round is one to one for any n and undoes
+    itself; the rounds in reverse lead ``back``.
     """
     keys = ", ".join(seed) or "0"
     mirror = f"pmod(pmod(xxhash64({keys}, r), {n}) + {n} - x, {n})"
     return F.expr(
-        f"aggregate(sequence(1, {ROUNDS}), cast({index} as bigint), (x, r) -> "
+        f"aggregate({f'sequence({ROUNDS}, 1, -1)' if back else f'sequence(1, {ROUNDS})'}, cast({index} as bigint), (x, r) -> "
         f"if(xxhash64({keys}, r, greatest(x, {mirror})) % 2 = 0, {mirror}, x))"
     )
 

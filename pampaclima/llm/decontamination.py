@@ -75,18 +75,28 @@ class _Items:
         self.ids = [r["item"] for r in rows]
         hashes, _, _, first = words.hash_words(*words.text_bytes(pa.array([r["text"] for r in rows], pa.string())), words.PUNCTUATION)
         self.tokens = [hashes[a:b] for a, b in zip(first[:-1], first[1:], strict=True)]
-        seeds, at = words.shingles(hashes, first, SEED_WORDS)
-        owner = np.repeat(np.arange(len(rows)), np.diff(at))
-        order = np.argsort(seeds, kind="stable")
-        self.seeds, self.owners = seeds[order], owner[order]
-
-    def candidates(self, seeds: np.ndarray) -> np.ndarray:
-        """(position in ``seeds``, item) for every shared seed."""
-        low, high = np.searchsorted(self.seeds, seeds, "left"), np.searchsorted(self.seeds, seeds, "right")
-        hit = np.flatnonzero(high > low)
-        counts = (high - low)[hit]
-        inner = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-        return np.stack([np.repeat(hit, counts), self.owners[np.repeat(low[hit], counts) + inner]])
+        # Items shorter than a seed are seeds of their own length.
+        length = np.minimum(np.diff(first), SEED_WORDS)
+        self.seeds: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for size in np.unique(length[length > 0]).tolist():
+            seeds, at = words.shingles(hashes, first, size)
+            owner = np.repeat(np.arange(len(rows)), np.diff(at))
+            seeds, owner = seeds[length[owner] == size], owner[length[owner] == size]
+            order = np.argsort(seeds, kind="stable")
+            self.seeds[size] = seeds[order], owner[order]
+
+    def candidates(self, hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """(text, item) for every seed that a text and an item share."""
+        found = [np.zeros((2, 0), np.int64)]
+        for size, (known, owners) in self.seeds.items():
+            seeds, at = words.shingles(hashes, first, size)
+            low, high = np.searchsorted(known, seeds, "left"), np.searchsorted(known, seeds, "right")
+            hit = np.flatnonzero(high > low)
+            counts = (high - low)[hit]
+            inner = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+            text = np.searchsorted(at, np.repeat(hit, counts), "right") - 1
+            found.append(np.stack([text, owners[np.repeat(low[hit], counts) + inner]]))
+        return np.unique(np.concatenate(found, axis=1), axis=1)
 
 
 def _blocks(benchmark: DataFrame, item: str) -> Iterator[list[Row]]:
@@ -104,11 +114,8 @@ def _blocks(benchmark: DataFrame, item: str) -> Iterator[list[Row]]:
 def _matches(texts: pa.Array, items: _Items, coverage: float) -> list[tuple[int, int, float]]:
     """(text, item, share of the item's words) of the matches in a batch."""
     hashes, _, _, first = words.hash_words(*words.text_bytes(texts), words.PUNCTUATION)
-    seeds, at = words.shingles(hashes, first, SEED_WORDS)
-    place, owner = items.candidates(seeds)
-    text = np.searchsorted(at, place, "right") - 1
     found = []
-    for t, i in np.unique(np.stack([text, owner]), axis=1).T.tolist():
+    for t, i in items.candidates(hashes, first).T.tolist():
         wanted = items.tokens[i]
         share = tile(hashes[first[t] : first[t + 1]], wanted, min(SEED_WORDS, len(wanted))) / len(wanted)
         if share >= coverage:
@@ -123,7 +130,7 @@ def benchmark_matches(
     an item's words.
 
     Words are compared without case and ASCII punctuation.  An item shorter
-    than a seed matches only a document with the same words.  Null and empty
+    than a seed must stand in the document whole.  Null and empty
     texts match nothing, repeated rows each give their own row, and a document
     may match several items.  Items are taken in blocks of bounded size, each
     compared with all documents.

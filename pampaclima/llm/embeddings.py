@@ -3,8 +3,9 @@
 Vectors are turned so that the directions with most variance come first.  A
 block of pairs first adds up the leading coordinates only; what the others can
 still add is bounded by the lengths of the remaining parts, and pairs whose
-bound stays below the threshold end there.  Tiles follow the first
-coordinate, and tiles too far apart on it are never brought together.
+bound stays below the threshold end there.  The others are judged by the cosine
+of the vectors as given, so turning them costs no precision.  Tiles follow the
+first coordinate, and tiles too far apart on it are never brought together.
 """
 
 from __future__ import annotations
@@ -28,45 +29,57 @@ SAMPLE = 8192
 SLACK = 1e-4
 
 
-def _unit_rows(vectors: pa.Array) -> np.ndarray:
+def _scaled_rows(vectors: pa.Array) -> np.ndarray:
+    """Rows with numbers between -1 and 1, divided by powers of two, which
+    changes no cosine and rounds nothing."""
     rows = np.array(vectors.to_pylist(), float)
-    rows /= np.abs(rows).max(axis=1, keepdims=True)
+    return np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
+
+
+def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _links(a: np.ndarray, b: np.ndarray, threshold: float, same: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _bounds(turned: np.ndarray) -> np.ndarray:
+    """The leading coordinates and the length of the rest."""
+    rest = np.linalg.norm(turned[:, LEADING:], axis=1, keepdims=True)
+    return np.hstack([turned[:, :LEADING], rest]).astype(np.float32)
+
+
+def _links(
+    a: np.ndarray, b: np.ndarray, bound_a: np.ndarray, bound_b: np.ndarray, threshold: float, same: bool
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Positions in ``a`` and ``b`` of all pairs that reach the threshold; each
     pair once where both are the ``same`` tile."""
-    def leading(rows: np.ndarray) -> np.ndarray:
-        rest = np.linalg.norm(rows[:, LEADING:], axis=1, keepdims=True)
-        return np.hstack([rows[:, :LEADING], rest]).astype(np.float32)
-
-    bound_a, bound_b = leading(a), leading(b).T
+    square_a, square_b = np.einsum("ij,ij->i", a, a), np.einsum("ij,ij->i", b, b)
     for i in range(0, len(a), BLOCK_ROWS):
         first = i if same else 0
-        possible = bound_a[i : i + BLOCK_ROWS] @ bound_b[:, first:] >= threshold - SLACK
+        possible = bound_a[i : i + BLOCK_ROWS] @ bound_b[first:].T >= threshold - SLACK
         x, y = np.nonzero(possible)
         x, y = x + i, y + first
         if same:
             x, y = x[x < y], y[x < y]
         for j in range(0, len(x), 1 << 18):
             p, q = x[j : j + (1 << 18)], y[j : j + (1 << 18)]
-            near = np.einsum("ij,ij->i", a[p], b[q]) >= threshold
+            near = np.einsum("ij,ij->i", a[p], b[q]) / np.sqrt(square_a[p] * square_b[q]) >= threshold
             yield p[near], q[near]
 
 
 def _compare(tiles: pd.DataFrame, threshold: float) -> pd.DataFrame:
     """(id, links, root) of the vectors linked between two tiles or in one:
     how many others each is linked with, and a vector of its local group."""
-    one = [(np.frombuffer(t.ids, np.int64), np.frombuffer(t.copies, np.int64), np.frombuffer(t.rows, float)) for t in tiles.sort_values("side").itertuples()]
-    (ids, copies, rows), (other_ids, other_copies, other_rows) = one[0], one[-1]
+    one = []
+    for t in tiles.sort_values("side").itertuples():
+        ids = np.frombuffer(t.ids, np.int64)
+        shaped = [np.frombuffer(data, kind).reshape(len(ids), -1) for data, kind in ((t.rows, float), (t.bounds, np.float32))]
+        one.append((ids, np.frombuffer(t.copies, np.int64), *shaped))
+    (ids, copies, a, bound_a), (other_ids, other_copies, b, bound_b) = one[0], one[-1]
     same = len(one) == 1
-    a, b = rows.reshape(len(ids), -1), other_rows.reshape(len(other_ids), -1)
     shift = 0 if same else len(ids)
     every = ids if same else np.concatenate([ids, other_ids])
     links, root = np.zeros(len(every), np.int64), np.arange(len(every))
     linked = np.zeros(len(every), bool)
-    for p, q in _links(a, b, threshold, same):
+    for p, q in _links(a, b, bound_a, bound_b, threshold, same):
         if not len(p):
             continue
         np.add.at(links, p, other_copies[q])
@@ -125,21 +138,23 @@ def near_duplicate_vectors(
 def _compared(distinct: DataFrame, width: int, tiles: int, threshold: float) -> DataFrame:
     spark = distinct.sparkSession
     sample = distinct.orderBy(F.xxhash64("node")).limit(SAMPLE).select("vector").toArrow()["vector"].combine_chunks()
-    unit = _unit_rows(sample)
+    unit = _unit(_scaled_rows(sample))
     _, axes = np.linalg.eigh(np.cov(unit.T, bias=True).reshape(width, width))
     turn = np.ascontiguousarray(axes[:, ::-1])
 
     def rotate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                rows = _unit_rows(batch.column(2)) @ turn
+                rows = _scaled_rows(batch.column(2))
+                turned = _unit(rows) @ turn
+                stored = [pa.array([r.tobytes() for r in part], pa.binary()) for part in (_bounds(turned), rows)]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), batch.column(1), pa.array(rows[:, 0]), pa.array([r.tobytes() for r in rows], pa.binary())],
-                    names=["node", "copies", "lead", "row"],
+                    [batch.column(0), batch.column(1), pa.array(turned[:, 0]), *stored],
+                    names=["node", "copies", "lead", "bound", "row"],
                 )
 
     rotated = checkpointed(
-        distinct.select("node", "copies", "vector").mapInArrow(rotate, "node long, copies long, lead double, row binary")
+        distinct.select("node", "copies", "vector").mapInArrow(rotate, "node long, copies long, lead double, bound binary, row binary")
     )
     cuts = []
     if tiles > 1:
@@ -159,16 +174,17 @@ def _compared(distinct: DataFrame, width: int, tiles: int, threshold: float) ->
         return pa.table({
             "tile": rows["tile"][:1], "ids": pa.array([column["node"].to_numpy().tobytes()], pa.binary()),
             "copies": pa.array([column["copies"].to_numpy().tobytes()], pa.binary()),
+            "bounds": pa.array([b"".join(rows["bound"].to_pylist())], pa.binary()),
             "rows": pa.array([b"".join(rows["row"].to_pylist())], pa.binary()),
         })
 
     packed = checkpointed(
-        tiled.select("tile", "node", "copies", "row").groupBy("tile")
-        .applyInArrow(pack, "tile int, ids binary, copies binary, rows binary")
+        tiled.select("tile", "node", "copies", "bound", "row").groupBy("tile")
+        .applyInArrow(pack, "tile int, ids binary, copies binary, bounds binary, rows binary")
     ).join(spans, "tile")
-    left = packed.selectExpr("0 as side", "tile as x", "explode(sequence(tile, last)) as y", "ids", "copies", "rows")
+    left = packed.selectExpr("0 as side", "tile as x", "explode(sequence(tile, last)) as y", "ids", "copies", "bounds", "rows")
     right = packed.where("first < tile").selectExpr(
-        "1 as side", "explode(sequence(first, tile - 1)) as x", "tile as y", "ids", "copies", "rows"
+        "1 as side", "explode(sequence(first, tile - 1)) as x", "tile as y", "ids", "copies", "bounds", "rows"
     )
     return left.unionByName(right).groupBy("x", "y").applyInPandas(
         lambda two: _compare(two, threshold), "id long, links long, root long"

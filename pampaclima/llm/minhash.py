@@ -89,9 +89,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", size: int = 5, percent
     Two documents are linked when their sets of ``size``-word shingles have
     100 * |intersection| >= percent * |union|.  ``component_id`` is the
     smallest id reachable by links, and the document with that id is kept.
-    Documents without words link with nothing.  Rows with a null key are
-    compared like others but never give a component its id; one that links
-    with no keyed row has a null component and is kept.  Rows that repeat a
+    Documents without words link with nothing.  A row with
+    a null key joins the component of a keyed row with the same shingles;
+    without one it has a null component and is kept, near copies or not.  Rows that repeat a
     key count as one document.  Only ``key`` and ``text`` are read.
 
     Copies collapse to one node before any comparison.  The first document of

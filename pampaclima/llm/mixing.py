@@ -31,9 +31,9 @@ def word_count(text: Column) -> Column:
 
 
 def document_sizes(docs: DataFrame, key: str = "doc_id") -> DataFrame:
-    """(key, source, size) of all documents, written once: the plan reads the
+    """(key, source, size, mark) of all documents, written once: the plan reads the
     sizes several times, the texts only here."""
-    return checkpointed(docs.select(key, "source", word_count(F.col("text")).alias("size")))
+    return checkpointed(docs.select(key, "source", word_count(F.col("text")).alias("size"), F.xxhash64("text").alias("mark")))
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[int] = (5, 2, 1), most: float = 3.0) -> DataFrame:
@@ -64,13 +64,21 @@ def draw_blocks(targets: DataFrame, block_words: int = BLOCK_WORDS, shards: int
 
     A source is taken whole ``target / source_size`` times, rounded down; the
     last pass takes as many blocks as the rest of the target needs, the last
-    of them cut to ``words``.
+    of them cut to ``words``.  A source's own last block is ``missing`` some
+    words; ``short`` is the step of the last pass that draws it.
     """
     wanted = targets.where("source_size > 0").selectExpr(
         "rank", f"ceil(source_size / {block_words}) as blocks",
+        f"ceil(source_size / {block_words}) * {block_words} - source_size as missing",
         "cast(floor(target / source_size) as bigint) as passes",
         "cast(round(target - floor(target / source_size) * source_size) as bigint) as rest",
-    ).withColumn("draws", F.expr(f"passes * blocks + cast(ceil(rest / {block_words}) as bigint)"))
+    )
+    wanted = wanted.withColumn("short", permuted("blocks - 1", "blocks", str(seed), "rank", "passes", back=True)).withColumn(
+        "draws",
+        F.expr(
+            f"passes * blocks + cast(ceil((rest + if(ceil(rest / {block_words}) > short, missing, 0)) / {block_words}) as bigint)"
+        ),
+    )
     margins = wanted.agg(
         F.sort_array(F.collect_list(F.struct("rank", "draws"))).alias("by_source"),
         F.coalesce(F.sum("draws"), F.lit(0)).alias("total"),
@@ -90,7 +98,8 @@ def draw_blocks(targets: DataFrame, block_words: int = BLOCK_WORDS, shards: int
         .selectExpr("*", "explode(sequence(first, first + n - 1)) as draw")
         .selectExpr("*", "draw div blocks as pass", "draw % blocks as step")
     )
-    cut = f"if(pass = passes and (step + 1) * {block_words} > rest, rest - step * {block_words}, {block_words}L)"
+    before = f"(step * {block_words} - if(step > short, missing, 0))"
+    cut = f"if(pass = passes, least({block_words}L, rest - {before}), {block_words}L)"
     return slots.select(
         "shard", "rank", "pass", permuted("step", "blocks", str(seed), "rank", "pass").alias("block"),
         F.expr(cut).alias("words"),
@@ -98,8 +107,8 @@ def draw_blocks(targets: DataFrame, block_words: int = BLOCK_WORDS, shards: int
 
 
 def located(docs: DataFrame, targets: DataFrame, key: str) -> DataFrame:
-    """``docs`` (with ``source`` and ``size``) with their place in the source's
-    word stream: ``rank`` and ``start``.
+    """``docs`` (with ``source``, ``size`` and ``mark``, a hash of the text) with
+    their place in the source's word stream: ``rank`` and ``start``.
 
     The running sum has two levels, over hashed buckets and inside each, so a
     source with most of the rows is still summed by many tasks.
@@ -117,7 +126,7 @@ def located(docs: DataFrame, targets: DataFrame, key: str) -> DataFrame:
         placed.groupBy("rank", "_bucket").agg(F.sum("size").alias("_words"))
         .select("rank", "_bucket", F.coalesce(F.sum("_words").over(earlier), F.lit(0)).alias("_offset"))
     )
-    inside = Window.partitionBy("rank", "_bucket").orderBy(key, "size").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("rank", "_bucket").orderBy(key, "size", "mark").rowsBetween(Window.unboundedPreceding, -1)
     return (
         placed.withColumn("start", F.coalesce(F.sum("size").over(inside), F.lit(0)))
         .join(offsets, ["rank", "_bucket"])
@@ -149,7 +158,7 @@ def mix_plan(
     """Places of all documents and the spans taken of them, to be joined on
     ``rank`` and ``start``.
 
-    ``docs`` has ``key``, ``source`` and ``size``.  Documents without words
+    ``docs`` has ``key``, ``source``, ``size`` and ``mark``.  Documents without words
     keep a place with a null ``start``, and nothing is taken of them.
     """
     sizes = docs.groupBy("source").agg(F.sum("size").alias("source_size"))
@@ -169,7 +178,8 @@ def mix_documents(docs: DataFrame, key: str = "doc_id", block_words: int = BLOCK
     """
     names = docs.columns
     rows = docs.select(
-        F.col(key), F.col("source"), word_count(F.col("text")).alias("size"), F.struct(*[f"`{c}`" for c in names]).alias("_row")
+        F.col(key), F.col("source"), word_count(F.col("text")).alias("size"), F.xxhash64("text").alias("mark"),
+        F.struct(*[f"`{c}`" for c in names]).alias("_row")
     )
     slim = document_sizes(docs, key)
     _, spans = mix_plan(slim, key, block_words, seed)

@@ -93,7 +93,9 @@ def document_tokens(spark: SparkSession, root: str, tokenizers: str | None = Non
     ``tokenizers`` is the folder of the vocabulary files, the environment
     variable TOKENIZER_DIR if not given.
     """
-    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    folder = tokenizers or os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        raise ValueError("name the folder of the vocabulary files in TOKENIZER_DIR or as an argument")
     vocabulary = tokens.read_vocabulary(os.path.join(folder, "piece_bpe_32k.model"))
     counted = tokens.count_tokens(_documents(spark, root).select("doc_id", "text"), vocabulary)
     return counted.select("doc_id", "n_tokens", F.coalesce(F.char_length("text"), F.lit(0)).cast("long").alias("n_chars"))

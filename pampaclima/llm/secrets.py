@@ -126,6 +126,7 @@ def scan_versions(versions: DataFrame, ledger: str, rules: Sequence[Rule] = RULE
     """``versions`` (any columns, with ``text``) plus ``findings``.
 
     ``ledger`` is the folder of the ledger table, kept from scan to scan.
+    Contents that two scans stored at the same time count once.
     Findings of the given rule versions come back for every row, in order of
     start; texts without any, null texts among them, have an empty array.
     Extra columns pass through; one named ``findings`` is replaced.
@@ -150,7 +151,7 @@ def scan_versions(versions: DataFrame, ledger: str, rules: Sequence[Rule] = RULE
         .select("blob", F.explode("findings").alias("f"))
         .where(F.array_contains(current, F.struct("f.kind", "f.version")))
         .groupBy("blob")
-        .agg(F.sort_array(F.collect_list("f")).alias("findings"))
+        .agg(F.sort_array(F.collect_set("f")).alias("findings"))
     )
     none = F.array().cast("array<struct<start: bigint, kind: string, version: int, end: bigint>>")
     return (

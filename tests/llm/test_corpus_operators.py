@@ -123,6 +123,49 @@ def test_vectors_match_brute_force(spark):
     assert got == want
 
 
+def test_vectors_at_the_threshold_are_linked(spark):
+    # Made-up vectors whose cosines with the first are 19/20 exactly, at several scales.
+    rows = [(0, [20.0, 0.0, 0.0, 0.0, 0.0])]
+    for scale in (1.0, 3.0, 1e150):
+        rows += [(len(rows), [19.0 * scale, *(scale * x for x in rest)]) for rest in ((5.0, 3.0, 2.0, 1.0), (-1.0, 2.0, -3.0, 5.0), (1.0, -5.0, 2.0, 3.0))]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = {r["id"]: r["n_links"] for r in embeddings.near_duplicate_vectors(table).collect()}
+    assert got[0] == len(rows) - 1
+
+
+def test_small_sources_meet_their_targets(spark):
+    # Made-up texts; source a fills one block and a bit, c not even one.
+    sizes = {"a": [200, 100], "b": [700, 900, 1100], "c": [40]}
+    made = [(i, " ".join(["w"] * n), s) for i, (s, n) in enumerate((s, n) for s, counts in sizes.items() for n in counts)]
+    docs = spark.createDataFrame(made, "doc_id long, text string, source string")
+    places, spans = mixing.mix_plan(mixing.document_sizes(docs))
+    targets = {r["rank"]: r["target"] for r in places.collect()}
+    taken = spans.selectExpr("rank", "aggregate(spans, 0L, (n, s) -> n + s.words) as n").groupBy("rank").sum("n").collect()
+    assert len(taken) == 3
+    assert all(abs(n - targets[rank]) <= 1 for rank, n in taken)
+
+
+def test_short_benchmark_items_are_found_inside_texts(spark):
+    docs = spark.createDataFrame([(0, "we met at Noon, precisely."), (1, "noon"), (2, "precisely noon")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, "Noon precisely")], "item_id long, text string")
+    assert [tuple(r) for r in decontamination.benchmark_matches(docs, benchmark).collect()] == [(0, 7, 1.0)]
+
+
+def test_contents_stored_twice_count_once(spark, tmp_path):
+    # A made-up credential, scanned by two runs at the same time.
+    table = spark.createDataFrame([(1, "token = abcdefghijklmnop")], "path long, text string")
+    ledger = str(tmp_path / "ledger")
+    first = secrets.scan_versions(table, ledger).collect()
+    spark.read.parquet(ledger).cache().write.mode("append").parquet(ledger)
+    assert secrets.scan_versions(table, ledger).collect() == first and len(first[0]["findings"]) == 1
+
+
+def test_quality_stage_keeps_a_column_named_score(spark, tmp_path):
+    spark.sql("select 1L as doc_id, 1 as quality where false").write.parquet(str(tmp_path / "labels.parquet"))
+    docs = spark.createDataFrame([(1, "text", 7.5, "x")], "doc_id long, text string, score double, own_score string")
+    assert [tuple(r) for r in corpus_pipeline.keep_quality(spark, docs, str(tmp_path)).collect()] == [(1, "text", 7.5, "x")]
+
+
 def test_secrets_resume_from_the_ledger(spark, tmp_path):
     # Made-up credentials for the test.
     texts = ["é𝒳 Token: 'ABCDEFGHIJKL' x", None, "password=short AKIA" + "A1" * 8, "0123456789abcdef", "0123456789abcdef"]
