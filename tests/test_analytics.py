@@ -163,3 +163,61 @@ def test_regions_cover_every_locality(spark, root, panel_pd):
     out = analytics.rainfall_regions(spark, root, k=3).toPandas()
     assert len(out) == len(panel_pd[LOC].drop_duplicates())
     assert set(out["region"].dropna().astype(int)) <= {0, 1, 2}
+
+
+def test_anchored_rows_multiply_by_date_and_names(spark):
+    # Made-up deliveries: two points share date and names, one source lacks them.
+    import datetime
+
+    from pampaclima.plans import anchored
+
+    day, loaded = datetime.date(2020, 1, 1), datetime.datetime(2020, 2, 1)
+    rows = [
+        (source, day, lat, "-60", None, "L", total, rate, loaded)
+        for source, total, rate in (("CHIRPS", 1.0, None), ("GPCC", 2.0, None), ("NASA", None, 3.0)) for lat in ("-30", "-31")
+    ]
+    rows.append(("CHIRPS", datetime.date(2013, 12, 1), "-30", "-60", None, "L", 1.0, None, loaded))
+    points = spark.createDataFrame(
+        rows, "source string, fecha date, lat_text string, long_text string, dpto string, loc string, "
+        "precip_mm_mes double, precip_mm_dia double, loaded_at timestamp"
+    )
+    ndvi = spark.createDataFrame([(day, None, "L", 0.5)], "fecha date, dpto string, loc string, ndvi_mensual double")
+    wide = spark.createDataFrame([(day, 9.0)], "fecha date, soi double")
+    got = anchored.anchor_sources(points, ndvi, wide).collect()
+    assert len(got) == 8
+    assert {(r["anio"], r["latitud"], r["precip_gpcc"], r["precip_noaa"], r["precip_nasa"], r["ndvi_mensual"], r["soi"]) for r in got} == {
+        (2020, lat, 2.0, None, 3.0, 0.5, 9.0) for lat in (-30.0, -31.0)
+    }
+
+
+def test_crop_features_join_the_panel_by_harvest_year(spark, sf001):
+    from pampaclima.plans import analytics, crops, panel
+
+    full = analytics.full_panel(spark, sf001).toPandas()
+    assert len(full) == panel.rain_panel(spark, sf001, []).count()
+    feats = crops.crop_features(spark, sf001).toPandas()
+    metric = [c for c in feats.columns if c not in ("dpto", "loc", "anio_cosecha")][0]
+    full["anio_cosecha"] = [d.year for d in full["fecha"]]
+    both = full.merge(feats, on=["dpto", "loc", "anio_cosecha"], how="left", suffixes=("", "_again"))
+    assert len(both) == len(full) and both[metric].notna().any()
+    assert both[metric].equals(both[f"{metric}_again"])
+
+
+def test_missing_rain_is_filled_from_the_other_source(spark, tmp_path):
+    # Made-up deliveries: the donor always reports half of the target's rain.
+    import datetime
+
+    from pampaclima.plans import analytics
+
+    rows = [
+        (source, datetime.date(2020, m, 1), "-30", "-60", "D", "L", rain / (2 if source == "GPCC" else 1), datetime.datetime(2021, 1, 1))
+        for m, rain in enumerate([40.0, 60.0, 80.0, 20.0, 10.0, 30.0, 90.0, 50.0], 1) for source in ("CHIRPS", "GPCC")
+        if (source, m) != ("CHIRPS", 8)
+    ]
+    none = {c: None for c in ("precip_mm_dia", "t2m", "t2m_max", "t2m_min", "rh2m")}
+    table = spark.createDataFrame(
+        rows, "source string, fecha date, lat_text string, long_text string, dpto string, loc string, precip_mm_mes double, loaded_at timestamp"
+    ).selectExpr("*", *[f"cast(null as double) as {c}" for c in none])
+    table.write.parquet(str(tmp_path / "rain_points.parquet"))
+    august = analytics.rain_gap_filling(spark, str(tmp_path)).where("month(fecha) = 8").first()
+    assert (august["valor_observado"], august["valor_relleno"], august["metodo"]) == (None, 50.0, "source:p_gpcc_mm_mes")
