@@ -7,17 +7,21 @@ j-th block taken from a source is found through a pseudorandom permutation of
 its block indexes, a new one for every pass over the source, and joined by
 index with the documents that fill it.  Only built-in functions are used, and
 no step needs a whole source in one task.
+
+``pack_shards`` gives the mix as shards of packed blocks, ``mix_documents`` the
+same words as documents.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pampaclima.llm.counts import permuted, split_counts
-from pampaclima.session import checkpointed
+from pampaclima.session import checkpoint_root, checkpointed
 
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_WORDS = 256
@@ -60,7 +64,8 @@ def source_targets(sizes: DataFrame, weights: Sequence[int] = (5, 2, 1), most: f
 
 
 def draw_blocks(targets: DataFrame, block_words: int = BLOCK_WORDS, shards: int = SHARDS, seed: int = 29) -> DataFrame:
-    """The blocks every output shard takes: (shard, rank, pass, block, words).
+    """The blocks every output shard takes: (shard, slot, rank, pass, block,
+    words).  Slots run from 0 without gaps; a permutation mixes the sources.
 
     A source is taken whole ``target / source_size`` times, rounded down; the
     last pass takes as many blocks as the rest of the target needs, the last
@@ -89,9 +94,12 @@ def draw_blocks(targets: DataFrame, block_words: int = BLOCK_WORDS, shards: int
     order = F.row_number().over(Window.partitionBy().orderBy("rank")) - 1
     counts = split_counts(margins, shards, seed).selectExpr("`group` as shard", "posexplode(kinds) as (position, n)")
     earlier = Window.partitionBy("position").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    runs = counts.withColumn("first", F.coalesce(F.sum("n").over(earlier), F.lit(0))).join(
-        wanted.withColumn("position", order), "position"
-    )
+    beside = Window.partitionBy("shard").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
+    runs = counts.withColumns({
+        "first": F.coalesce(F.sum("n").over(earlier), F.lit(0)),
+        "before": F.coalesce(F.sum("n").over(beside), F.lit(0)),
+        "filled": F.sum("n").over(Window.partitionBy("shard")),
+    }).join(wanted.withColumn("position", order), "position")
     slots = (
         runs.where("n > 0")
         .repartition("shard", "rank")
@@ -100,8 +108,9 @@ def draw_blocks(targets: DataFrame, block_words: int = BLOCK_WORDS, shards: int
     )
     before = f"(step * {block_words} - if(step > short, missing, 0))"
     cut = f"if(pass = passes, least({block_words}L, rest - {before}), {block_words}L)"
+    slot = permuted("before + draw - first", "filled", str(seed), "shard")
     return slots.select(
-        "shard", "rank", "pass", permuted("step", "blocks", str(seed), "rank", "pass").alias("block"),
+        "shard", slot.alias("slot"), "rank", "pass", permuted("step", "blocks", str(seed), "rank", "pass").alias("block"),
         F.expr(cut).alias("words"),
     )
 
@@ -168,6 +177,21 @@ def mix_plan(
     return places, spans
 
 
+def _written(docs: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The texts under row numbers of their own, written once, and the small
+    rows that a plan needs."""
+    names = docs.columns
+    folder = f"{checkpoint_root(docs.sparkSession)}/mixed-{uuid.uuid4().hex}"
+    packed = docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*[f"`{c}`" for c in names]).alias("doc"))
+    packed.write.parquet(folder)
+    rows = docs.sparkSession.read.parquet(folder)
+    slim = rows.select(
+        "row", F.col("doc")[key].alias("key"), "doc.source", word_count(F.col("doc.text")).alias("size"),
+        F.xxhash64("doc.text").alias("mark"),
+    )
+    return rows, checkpointed(slim)
+
+
 def mix_documents(docs: DataFrame, key: str = "doc_id", block_words: int = BLOCK_WORDS, seed: int = 29) -> DataFrame:
     """The mixed corpus with the columns of ``docs``: one row for each document
     and pass that takes words of it, ``text`` cut to the words taken.
@@ -175,21 +199,46 @@ def mix_documents(docs: DataFrame, key: str = "doc_id", block_words: int = BLOCK
     ``docs`` has ``key``, ``source`` and ``text``; null sources are a source of
     their own and null texts have no words.  A document taken whole keeps its
     text as it is.  Where ``docs`` has an ``n_chars`` column it is updated.
+    The plan moves small rows only; each text is exchanged once.
     """
-    names = docs.columns
-    rows = docs.select(
-        F.col(key), F.col("source"), word_count(F.col("text")).alias("size"), F.xxhash64("text").alias("mark"),
-        F.struct(*[f"`{c}`" for c in names]).alias("_row")
-    )
-    slim = document_sizes(docs, key)
-    _, spans = mix_plan(slim, key, block_words, seed)
-    targets = source_targets(slim.groupBy("source").agg(F.sum("size").alias("source_size")))
-    mixed = located(rows, targets, key).join(spans, ["rank", "start"])
-    words = r"regexp_extract_all(_row.text, '[^\\x20\\x09-\\x0D]+[\\x20\\x09-\\x0D]*', 0)"
-    part = f"array_join(flatten(transform(spans, s -> slice(words, cast(s.first + 1 as int), cast(s.words as int)))), '')"
+    rows, slim = _written(docs, key)
+    places, spans = mix_plan(slim, "key", block_words, seed)
+    takes = places.select("row", "rank", "start", "size").join(spans, ["rank", "start"]).select("row", "size", "spans")
+    words = r"regexp_extract_all(doc.text, '[^\\x20\\x09-\\x0D]+[\\x20\\x09-\\x0D]*', 0)"
+    part = "array_join(flatten(transform(spans, s -> slice(words, cast(s.first + 1 as int), cast(s.words as int)))), '')"
     whole = "aggregate(spans, 0L, (n, s) -> n + s.words) = size"
-    mixed = mixed.selectExpr("_row", "spans", f"{whole} as whole", f"if({whole}, null, {words}) as words")
-    text = F.expr(f"if(whole, _row.text, {part})")
-    out = mixed.select("_row", text.alias("_text"))
-    changed = {"text": F.col("_text"), "n_chars": F.char_length("_text").cast("long")}
-    return out.select(*[changed.get(c, F.col("_row").getField(c)).alias(c) for c in names])
+    mixed = rows.join(takes, "row").selectExpr("doc", "spans", f"{whole} as whole", f"if({whole}, null, {words}) as words")
+    out = mixed.select("doc", F.expr(f"if(whole, doc.text, {part})").alias("cut"))
+    changed = {"text": F.col("cut"), "n_chars": F.char_length("cut").cast("long")}
+    return out.select(*[changed.get(c, F.col("doc").getField(c)).alias(c) for c in docs.columns])
+
+
+def pack_shards(
+    docs: DataFrame, key: str = "doc_id", block_words: int = BLOCK_WORDS, shards: int = SHARDS, seed: int = 29
+) -> DataFrame:
+    """The mix as packed blocks: (shard, slot, source, words, text).
+
+    Every block has ``block_words`` words of one source, across the borders of
+    its documents; only a source's last block and the last one drawn are
+    shorter.  Each shard holds the blocks drawn for it, its sources mixed.
+    ``shards`` is a power of two.  Rows are read as in ``mix_documents``.
+    """
+    rows, slim = _written(docs, key)
+    targets = source_targets(slim.groupBy("source").agg(F.sum("size").alias("source_size")))
+    places = located(slim, targets, "key").where("size > 0").select("row", "rank", "start", "size")
+    words = F.regexp_extract_all("doc.text", F.lit(WORD), F.lit(0))
+    first = f"greatest(start, block * {block_words})"
+    pieces = (
+        rows.join(places, "row").select("rank", "start", "size", words.alias("held"))
+        .selectExpr("*", f"explode(sequence(start div {block_words}, (start + size - 1) div {block_words})) as block")
+        .selectExpr(
+            "rank", "block", "start",
+            f"slice(held, cast({first} - start + 1 as int), cast(least(start + size, (block + 1) * {block_words}) - {first} as int)) as piece",
+        )
+    )
+    # A block holds block_words words at most, so its group is small.
+    blocks = pieces.groupBy("rank", "block").agg(F.array_sort(F.collect_list(F.struct("start", "piece"))).alias("pieces"))
+    drawn = draw_blocks(targets, block_words, shards, seed).join(blocks, ["rank", "block"])
+    text = F.slice(F.flatten("pieces.piece"), F.lit(1), F.col("words").cast("int"))
+    packed = drawn.select("shard", "slot", "rank", text.alias("text")).join(targets.select("rank", "source"), "rank")
+    return packed.select("shard", "slot", "source", F.size("text").alias("words"), F.array_join("text", " ").alias("text"))

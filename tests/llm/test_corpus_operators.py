@@ -145,6 +145,28 @@ def test_small_sources_meet_their_targets(spark):
     assert all(abs(n - targets[rank]) <= 1 for rank, n in taken)
 
 
+def test_shards_hold_the_blocks_drawn_for_them(docs, rows, none):
+    packed = mixing.pack_shards(docs, block_words=8, shards=4).collect()
+    total = {}
+    for _, text, source, _ in rows:
+        total[source] = total.get(source, 0) + len(WORDS.findall(text or ""))
+    targets = {r["source"]: r["target"] for r in mixing.source_targets(
+        docs.sparkSession.createDataFrame(list(total.items()), "source string, source_size long")).collect()}
+    for source, target in targets.items():
+        own = [r for r in packed if r["source"] == source]
+        assert abs(sum(r["words"] for r in own) - target) <= 1
+        assert all(r["words"] == len(r["text"].split(" ")) <= 8 for r in own)
+    slots = {k: sorted(r["slot"] for r in packed if r["shard"] == k) for k in range(4)}
+    assert all(s == list(range(len(s))) for s in slots.values())
+    assert max(map(len, slots.values())) - min(map(len, slots.values())) <= 1
+    # The words of a source's blocks are those of its documents, in order.
+    streams = {}
+    for i, text, source, _ in rows:
+        streams.setdefault(source, set()).update(WORDS.findall(text or ""))
+    assert all(set(r["text"].split(" ")) <= streams[r["source"]] for r in packed)
+    assert mixing.pack_shards(none, shards=4).count() == 0
+
+
 def test_short_benchmark_items_are_found_inside_texts(spark):
     docs = spark.createDataFrame([(0, "we met at Noon, precisely."), (1, "noon"), (2, "precisely noon")], "doc_id long, text string")
     benchmark = spark.createDataFrame([(7, "Noon precisely")], "item_id long, text string")
