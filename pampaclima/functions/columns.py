@@ -168,24 +168,6 @@ def with_repaired_coordinates(df, specs: dict[str, tuple[str, float]]):
     return out.drop(*helpers)
 
 
-def repair_coordinates(c: ColumnLike, limit: float) -> Column:
-    """Single-expression form of ``with_repaired_coordinates`` for small
-    inputs (distinct texts); row-level jobs use the staged form."""
-    text = F.translate(trim_ws(c), ",", ".")
-    several_dots = F.length(text) - F.length(F.translate(text, ".", "")) > 1
-    digits_only = F.concat(
-        F.when(text.startswith("-"), F.lit("-")).otherwise(F.lit("")),
-        F.regexp_replace(text, r"[^0-9]", ""),
-    )
-    value = parse_decimal(F.when(several_dots, digits_only).otherwise(text))
-    magnitude = F.abs(value)
-    lim = F.lit(limit)
-    guess = F.when(magnitude <= lim, F.lit(0)).otherwise(F.ceil(F.log10(magnitude / lim)).cast("int"))
-    guess = F.when((guess > 0) & (magnitude / F.pow(F.lit(10.0), guess - 1) <= lim), guess - 1).otherwise(guess)
-    guess = F.when(magnitude / F.pow(F.lit(10.0), guess) > lim, guess + 1).otherwise(guess)
-    return F.round(value / F.pow(F.lit(10.0), guess), 6)
-
-
 def harvest_year(c: ColumnLike, compat: bool = False) -> Column:
     """Harvest year of a crop season: '2020/21' and '2020/2021' give 2021.
 

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from pampaclima.functions.columns import (
     days_in_month,
-    repair_coordinates,
     trim_ws,
     with_repaired_coordinates,
 )
@@ -155,16 +154,12 @@ def panel_profile(spark: SparkSession, root: str) -> DataFrame:
 def repaired_coordinates(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct coordinate text with its recovered value."""
     rp = read_table(spark, root, "rain_points")
-    lat = rp.select(F.lit("lat").alias("axis"), F.col("lat_text").alias("text")).distinct()
-    lon = rp.select(F.lit("long").alias("axis"), F.col("long_text").alias("text")).distinct()
-    texts = lat.unionByName(lon)
-    return texts.select(
-        "axis",
-        "text",
-        F.when(F.col("axis") == "lat", repair_coordinates("text", 90.0))
-        .otherwise(repair_coordinates("text", 180.0))
-        .alias("value"),
-    )
+
+    def texts(axis: str, limit: float) -> DataFrame:
+        found = rp.select(F.lit(axis).alias("axis"), F.col(f"{axis}_text").alias("text")).distinct()
+        return with_repaired_coordinates(found, {"value": ("text", limit)})
+
+    return texts("lat", 90.0).unionByName(texts("long", 180.0))
 
 
 def rain_delivery_audit(spark: SparkSession, root: str) -> DataFrame:

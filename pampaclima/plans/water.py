@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pampaclima.functions.columns import days_in_month
 from pampaclima.plans.analytics import rain_gap_filling, standardized_precipitation_index
 from pampaclima.plans.panel import LOCALITY
+from pampaclima.session import checkpointed
 
 DROUGHT = -1.0
 CAPACITY_MM = 100.0
@@ -35,7 +36,9 @@ def droughts_of(index: DataFrame, severe: float = DROUGHT) -> DataFrame:
 
 def drought_events(spark: SparkSession, root: str) -> DataFrame:
     """Start, end, depth and magnitude of every drought of every locality."""
-    return droughts_of(standardized_precipitation_index(spark, root))
+    # Written once: the index is a long expression, read several times below.
+    index = checkpointed(standardized_precipitation_index(spark, root).select("fecha", *LOCALITY, "spi"))
+    return droughts_of(index)
 
 
 def _day_length(latitude: Column, date: Column) -> Column:

@@ -25,12 +25,10 @@ def one(spark, expr, value, schema="v string"):
     ],
 )
 def test_repair_coordinates(spark, text, limit, expected):
-    got = one(spark, C.repair_coordinates(F.col("v"), limit), text)
-    staged = C.with_repaired_coordinates(
+    got = C.with_repaired_coordinates(
         spark.createDataFrame([(text,)], "v string"), {"r": ("v", limit)}
     ).first()["r"]
     assert got == expected
-    assert staged == expected
 
 
 @pytest.mark.parametrize(
