@@ -1,10 +1,9 @@
 """Statistics that need more than one built-in aggregate.
 
 ``exact_quantiles`` gives exact, linearly interpolated order statistics for
-groups of any size without gathering a group into one task: an approximate
-sketch brackets each wanted rank, an exact count places the bracket,
-bounded value histograms narrow it, and only the distinct values left inside
-are ranked.
+groups of any size without gathering a group into one task: distinct values
+are counted, laid out in consecutive ranges, and only the ranges that hold a
+wanted rank are read in order.
 """
 
 from __future__ import annotations
@@ -14,158 +13,56 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pampaclima.operators.keys import join_null_safe
 from pampaclima.session import checkpointed
 
-# Relative rank accuracy of the bracketing sketch.  The bracket holds about
-# 2 * MARGIN / ACCURACY of a group's values, whatever the group size.
-ACCURACY = 10000
-MARGIN = 3.0
-# Groups up to SMALL_GROUP_FACTOR * accuracy values are ranked exactly in one
-# buffer; above that the sketch's rank error leaves a margin of many ranks.
-SMALL_GROUP_FACTOR = 10
-# Each refinement level cuts a bracket to the value buckets holding the
-# wanted ranks, so the last running count spans a range REFINE_BUCKETS **
-# REFINE_LEVELS times narrower than the sketch bracket.
-REFINE_BUCKETS = 1024
-REFINE_LEVELS = 2
 
-
-def exact_quantiles(
-    df: DataFrame,
-    groups: Sequence[str],
-    value: str,
-    probs: Sequence[float],
-    accuracy: int = ACCURACY,
-) -> DataFrame:
+def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str, probs: Sequence[float]) -> DataFrame:
     """Per group and p: the order statistic at position 1 + p (n - 1) of the
-    sorted non-null values, interpolated linearly between neighbours.
+    sorted values, interpolated linearly between neighbours.
 
-    Groups of at most ``SMALL_GROUP_FACTOR * accuracy`` values use Spark's exact ``percentile``,
-    whose buffer is then bounded.  Larger groups are bracketed by a
-    ``percentile_approx`` sketch whose rank error (n / accuracy) is well
-    inside the bracket, so the exact ranks are found among the few distinct
-    values in the bracket.  Returns (groups..., p, q); groups with no
-    non-null value give no rows.
+    Nulls and NaN are left out; a group without other values gives no rows.
+    Each distinct value of a group is counted once and sent to a range of
+    consecutive values, so a large group spreads over many tasks.  Range totals
+    say which ranges hold the wanted ranks.  Returns (groups..., p, q).
     """
     groups = list(groups)
     if not groups:
         raise ValueError("exact_quantiles needs at least one grouping column")
-    vals = df.select(*groups, F.col(value).cast("double").alias("_x")).where(
-        F.col("_x").isNotNull() & ~F.isnan("_x")
-    )
-    small_limit = int(SMALL_GROUP_FACTOR * accuracy)
-    eps = MARGIN / accuracy
-    fracs: list[float] = []
-    for p in probs:
-        fracs += [max(0.0, p - eps), min(1.0, p + eps)]
-    sketch = checkpointed(
-        vals.groupBy(*groups).agg(
-            F.count("*").alias("_n"),
-            F.percentile_approx("_x", fracs, accuracy).alias("_b"),
-        )
-    )
-    sized = vals.join(sketch.select(*groups, "_n"), groups, "inner")
-
-    small = (
-        sized.where(F.col("_n") <= small_limit)
-        .groupBy(*groups)
-        .agg(F.percentile("_x", list(probs)).alias("_q"))
-        .select(*groups, F.posexplode("_q").alias("_i", "q"))
-        .select(*groups, F.element_at(F.array(*[F.lit(float(p)) for p in probs]), F.col("_i") + 1).alias("p"), "q")
-    )
-
-    targets = (
-        sketch.where(F.col("_n") > small_limit)
-        .select(
-            *groups,
-            "_n",
-            F.inline(
-                F.array(
-                    *[
-                        F.struct(
-                            F.lit(float(p)).alias("p"),
-                            F.col("_b")[2 * i].alias("_lo"),
-                            F.col("_b")[2 * i + 1].alias("_hi"),
-                        )
-                        for i, p in enumerate(probs)
-                    ]
-                )
-            ),
-        )
-        .withColumn("_h", F.lit(1.0) + F.col("p") * (F.col("_n") - 1))
-    )
-    targets = targets.withColumns(
-        {"_r1": F.floor("_h").cast("long"), "_r2": F.ceil("_h").cast("long")}
+    number = F.col(value).cast("double")
+    counts = df.select(*groups, number.alias("_x")).where(F.col("_x").isNotNull() & ~F.isnan("_x"))
+    counts = counts.groupBy(*groups, "_x").agg(F.count("*").alias("_c"))
+    # Written once: sampled range borders may differ when a lost task is repeated.
+    ranged = checkpointed(counts.repartitionByRange(*groups, "_x").withColumn("_range", F.spark_partition_id()))
+
+    in_order = Window.partitionBy(*groups).orderBy("_range")
+    totals = (
+        ranged.groupBy(*groups, "_range")
+        .agg(F.sum("_c").alias("_held"))
+        .withColumn("_before", F.sum("_held").over(in_order) - F.col("_held"))
+        .withColumn("_n", F.sum("_held").over(Window.partitionBy(*groups)))
     )
-    keys = groups + ["p"]
-    joined = sized.where(F.col("_n") > small_limit).drop("_n").join(targets, groups, "inner")
-    # One pass places the bracket: values below it are counted under a null
-    # key, values inside it are kept as distinct values with their counts.
-    inside = (F.col("_x") >= F.col("_lo")) & (F.col("_x") <= F.col("_hi"))
-    counted = (
-        joined.where(F.col("_x") <= F.col("_hi"))
-        .groupBy(*keys, F.when(inside, F.col("_x")).alias("_v"))
-        .agg(F.count("*").alias("_c"))
+    ranks = F.transform(
+        F.array(*[F.lit(float(p)) for p in probs]), lambda p: F.struct(p.alias("p"), (1 + p * (F.col("_n") - 1)).alias("at"))
     )
-    counted = checkpointed(counted)
-    below = counted.where(F.col("_v").isNull()).select(*keys, F.col("_c").alias("_below"))
-    band = counted.where(F.col("_v").isNotNull()).select(*keys, F.col("_v").alias("_x"), "_c")
-    info = targets.drop("_n").join(below, keys, "left").withColumn("_below", F.coalesce("_below", F.lit(0)))
-    for _ in range(REFINE_LEVELS):
-        band, info = _refine(band, info, keys)
+    wanted = totals.withColumn(
+        "_ranks", F.filter(ranks, lambda r: _holds(r["at"], F.col("_before"), F.col("_before") + F.col("_held")))
+    ).where(F.size("_ranks") > 0)
 
-    w = Window.partitionBy(*keys).orderBy("_x").rowsBetween(Window.unboundedPreceding, 0)
-    located = band.withColumn("_cum", F.sum("_c").over(w)).join(info, keys, "inner").withColumn(
-        "_start", F.col("_below") + F.col("_cum") - F.col("_c")
+    upwards = Window.partitionBy(*groups, "_range").orderBy("_x")
+    placed = join_null_safe(ranged, wanted.drop("_held", "_n"), [*groups, "_range"], "inner").withColumn(
+        "_upto", F.col("_before") + F.sum("_c").over(upwards)
     )
-
-    def pick(rank: str) -> Column:
-        hit = (F.col(rank) > F.col("_start")) & (F.col(rank) <= F.col("_below") + F.col("_cum"))
-        return F.min(F.when(hit, F.col("_x")))
-
-    big = located.groupBy(*keys).agg(
-        pick("_r1").alias("_v1"), pick("_r2").alias("_v2"), F.first("_h").alias("_h")
+    hits = placed.select(*groups, "_x", "_c", "_upto", F.explode("_ranks").alias("_rank")).where(
+        _holds(F.col("_rank.at"), F.col("_upto") - F.col("_c"), F.col("_upto"))
     )
-    frac = F.col("_h") - F.floor("_h")
-    big = big.select(*keys, (F.col("_v1") + frac * (F.col("_v2") - F.col("_v1"))).alias("q"))
-    return small.unionByName(big)
+    low, high, at = F.min("_x"), F.max("_x"), F.first("_rank.at")
+    return hits.groupBy(*groups, F.col("_rank.p").alias("p")).agg((low + (at - F.floor(at)) * (high - low)).alias("q"))
 
 
-def _refine(band: DataFrame, info: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Narrow each bracket to the equal-width value buckets that hold its
-    two wanted ranks.
-
-    ``band`` holds (keys, distinct value, count) inside the bracket and
-    ``info`` (keys, bracket, count below it, wanted ranks).  The bucket
-    histogram has at most ``REFINE_BUCKETS`` rows per key, so the running
-    count over it is a bounded window; the values kept are those of the
-    buckets from the first to the second wanted rank.
-    """
-    width = F.col("_hi") - F.col("_lo")
-    splittable = (width > 0) & (width < F.lit(float("inf")))
-    raw = F.floor((F.col("_x") - F.col("_lo")) / width * REFINE_BUCKETS).cast("int")
-    bucket = F.when(splittable, F.least(F.greatest(raw, F.lit(0)), F.lit(REFINE_BUCKETS - 1))).otherwise(0)
-    hist = (
-        band.join(info.select(*keys, "_lo", "_hi"), keys, "inner")
-        .groupBy(*keys, bucket.alias("_k"))
-        .agg(F.sum("_c").alias("_kc"), F.min("_x").alias("_kmin"), F.max("_x").alias("_kmax"))
-    )
-    w = Window.partitionBy(*keys).orderBy("_k").rowsBetween(Window.unboundedPreceding, 0)
-    hist = hist.withColumn("_kcum", F.sum("_kc").over(w)).join(info, keys, "inner")
-    before = F.col("_below") + F.col("_kcum") - F.col("_kc")
-    after = F.col("_below") + F.col("_kcum")
-    holds_r1 = (F.col("_r1") > before) & (F.col("_r1") <= after)
-    holds_r2 = (F.col("_r2") > before) & (F.col("_r2") <= after)
-    narrowed = hist.groupBy(*keys).agg(
-        F.min(F.when(holds_r1, F.col("_kmin"))).alias("_lo"),
-        F.max(F.when(holds_r2, F.col("_kmax"))).alias("_hi"),
-        F.min(F.when(holds_r1, before)).alias("_below"),
-    )
-    info = info.drop("_lo", "_hi", "_below").join(narrowed, keys, "inner")
-    kept = band.join(info.select(*keys, "_lo", "_hi"), keys, "inner").where(
-        (F.col("_x") >= F.col("_lo")) & (F.col("_x") <= F.col("_hi"))
-    )
-    return kept.select(*keys, "_x", "_c"), info
+def _holds(at: Column, before: Column, upto: Column) -> Column:
+    """Whether ranks ``before`` + 1 to ``upto`` include a whole rank next to ``at``."""
+    return (F.ceil(at) > before) & (F.floor(at) <= upto)
 
 
 def pearson(x: str, y: str) -> Column:

@@ -129,9 +129,8 @@ def panel_stage_counts(spark: SparkSession, root: str) -> DataFrame:
 def panel_profile(spark: SparkSession, root: str) -> DataFrame:
     """Range, exact quartiles, mean and missing count of every panel measure.
 
-    Exact quartiles take several passes (sketch, bracket count, final
-    ranking), so the panel is checkpointed once and every pass reads it
-    instead of rebuilding it from the delivered rows.
+    Two aggregations read the panel, so it is checkpointed once instead of
+    being rebuilt from the delivered rows for each.
     """
     panel = checkpointed(rain_panel(spark, root))
     long = panel.unpivot(PANEL_KEY, PANEL_MEASURES, "column_name", "value")
