@@ -2,9 +2,10 @@
 copy of each distinct stored payload per point and kind.
 
 Both read their table as a file stream, keep per-key state in Spark's state
-store and upsert changed keys into a store under the session's checkpoint
-folder (see ``pampaclima.streaming.stores``).  The batch functions return the
-upserted table after the stream has consumed everything available.
+store and upsert changed keys into a store (see ``pampaclima.streaming.stores``).
+Given the folder of a store, a job consumes only the files that arrived since
+the store's last run.  Without one it builds a new store under the session's
+checkpoint folder.
 """
 
 from __future__ import annotations
@@ -14,48 +15,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pampaclima.plans.panel import DELIVERY_KEY, VERSION_ORDER
 from pampaclima.sources.tables import read_table, table_path
 from pampaclima.streaming import stores
+from pampaclima.streaming.stores import KeyedStore
 
 PAYLOAD_POINT = ["lat", "long", "dpto", "loc"]
+PAYLOAD_KEY = [*PAYLOAD_POINT, "kind", "_body_sha"]
 REFETCH_COLUMNS = [*PAYLOAD_POINT, "kind", "payload_id", "first_fetched_at", "last_fetched_at", "copies"]
 
 
-def run_rain_feed_latest(spark: SparkSession, source: str, store: str, checkpoint: str,
-                         files_per_trigger: int | None = None) -> None:
-    """Consume every available file of a rain-delivery folder into ``store``."""
-    schema = spark.read.parquet(source).schema
-    stream = stores.read_stream(spark, source, schema, files_per_trigger)
-    updates = stores.latest_row_updates(stream, DELIVERY_KEY, VERSION_ORDER)
-    stores.upsert_stream(updates, store, checkpoint).awaitTermination()
+def update_rain_feed(source: str, store: KeyedStore, files_per_trigger: int | None = None) -> None:
+    """Bring ``store`` up to date with a folder of rain deliveries."""
+    schema = store.spark.read.parquet(source).schema
+    stream = stores.read_stream(store.spark, source, schema, files_per_trigger)
+    store.upsert(stores.latest_row_updates(stream, DELIVERY_KEY, VERSION_ORDER)).awaitTermination()
 
 
-def read_rain_feed_latest(spark: SparkSession, store: str, columns) -> DataFrame:
-    return stores.read_store(spark, store, DELIVERY_KEY, columns)
+def rain_feed_latest(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Current version of every delivered rain row, kept by a streaming upsert
+    in the store at ``folder``."""
+    store = KeyedStore(spark, folder or stores.new_run_folder(spark, "rain_feed_latest"), DELIVERY_KEY)
+    update_rain_feed(table_path(root, "rain_points"), store)
+    return store.read(read_table(spark, root, "rain_points").columns)
 
 
-def rain_feed_latest(spark: SparkSession, root: str) -> DataFrame:
-    """Current version of every delivered rain row, kept by a streaming upsert."""
-    run = stores.new_run_folder(spark, "rain_feed_latest")
-    source = table_path(root, "rain_points")
-    run_rain_feed_latest(spark, source, f"{run}/store", f"{run}/checkpoint")
-    columns = read_table(spark, root, "rain_points").columns
-    return read_rain_feed_latest(spark, f"{run}/store", columns)
+def update_payloads(source: str, store: KeyedStore, files_per_trigger: int | None = None) -> None:
+    """Bring ``store`` up to date with a folder of stored payloads."""
+    schema = store.spark.read.parquet(source).schema
+    stream = stores.read_stream(store.spark, source, schema, files_per_trigger)
+    store.upsert(stores.refetch_updates(stream, PAYLOAD_POINT)).awaitTermination()
 
 
-def run_payload_refetch_dedup(spark: SparkSession, source: str, store: str, checkpoint: str,
-                              files_per_trigger: int | None = None) -> None:
-    schema = spark.read.parquet(source).schema
-    stream = stores.read_stream(spark, source, schema, files_per_trigger)
-    updates = stores.refetch_updates(stream, PAYLOAD_POINT)
-    stores.upsert_stream(updates, store, checkpoint).awaitTermination()
-
-
-def read_payload_refetch_dedup(spark: SparkSession, store: str) -> DataFrame:
-    return stores.read_store(spark, store, [*PAYLOAD_POINT, "kind", "_body_sha"], REFETCH_COLUMNS)
-
-
-def payload_refetch_dedup(spark: SparkSession, root: str) -> DataFrame:
+def payload_refetch_dedup(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """One row per point, kind and distinct body: first id, first and last
-    fetch time and number of stored copies."""
-    run = stores.new_run_folder(spark, "payload_refetch_dedup")
-    run_payload_refetch_dedup(spark, table_path(root, "point_payloads"), f"{run}/store", f"{run}/checkpoint")
-    return read_payload_refetch_dedup(spark, f"{run}/store")
+    fetch time and number of stored copies, kept in the store at ``folder``."""
+    store = KeyedStore(spark, folder or stores.new_run_folder(spark, "payload_refetch_dedup"), PAYLOAD_KEY)
+    update_payloads(table_path(root, "point_payloads"), store)
+    return store.read(REFETCH_COLUMNS)

@@ -2,11 +2,16 @@
 
 A streaming aggregation keeps, per key, the current row in Spark's state
 store and emits, each micro-batch, only the keys that changed (update
-mode).  ``foreachBatch`` writes those rows to ``<store>/batch_id=<n>`` with
+mode).  ``KeyedStore.upsert`` writes those rows to a folder of their batch with
 overwrite, so a micro-batch replayed after a restart rewrites the same
 folder instead of adding a second copy.  Reading the store keeps, per key,
 the row of the highest batch: the upserted table.
 
+A store has a folder of its own, which also holds the stream's progress.  A
+later run on the same folder reads only files that arrived since.  Every
+``merge_every`` batches the changes are merged into one stored table, so
+readers never open more change folders than that.
+
 The aggregates are order-independent (max of a ranking struct, min, max,
 count), and the state store commits a batch only after its output, so the
 result does not depend on arrival order, batch sizes or restarts.
@@ -22,6 +27,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pampaclima.session import checkpoint_root
+from pampaclima.sources.store import ProductStore, read_if_present
+
+MERGE_EVERY = 50
+
 
 def new_run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
@@ -42,27 +51,62 @@ def read_stream(spark: SparkSession, path: str, schema, files_per_trigger: int |
     return reader.parquet(path)
 
 
-def upsert_stream(updates: DataFrame, store: str, checkpoint: str, available_now: bool = True):
-    """Write an update-mode aggregation into the batch-folder store."""
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{store}/batch_id={batch_id}")
-
-    writer = (
-        updates.writeStream.outputMode("update")
-        .foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+class KeyedStore:
+    """One row per key, kept in ``folder`` by a stream of changed keys.
 
+    ``<folder>/changes/<version>`` holds the batches written since the table
+    was last merged, ``version`` times so far.  One stream writes to a store.
+    """
 
-def read_store(spark: SparkSession, store: str, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """The current table: per key, the row written by the latest batch."""
-    rows = spark.read.parquet(store)
-    rest = [c for c in columns if c not in keys]
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*rest), "batch_id").alias("_v"))
-    return latest.select(*keys, *[F.col("_v")[c].alias(c) for c in rest]).select(*columns)
+    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], merge_every: int = MERGE_EVERY):
+        self.spark, self.folder, self.keys = spark, folder.rstrip("/"), list(keys)
+        self.merge_every = merge_every
+        self.merged = ProductStore(spark, f"{self.folder}/merged")
+
+    def upsert(self, updates: DataFrame, available_now: bool = True):
+        """Start the query that stores an update-mode aggregation's changes.
+
+        It goes on where the last one on this folder ended.
+        """
+
+        def write_batch(batch: DataFrame, batch_id: int) -> None:
+            batch.write.mode("overwrite").parquet(f"{self._changes()}/batch_id={batch_id}")
+            if (batch_id + 1) % self.merge_every == 0:
+                self._merge()
+
+        writer = (
+            updates.writeStream.outputMode("update")
+            .foreachBatch(write_batch)
+            .option("checkpointLocation", f"{self.folder}/progress")
+        )
+        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+        return writer.start()
+
+    def read(self, columns: Sequence[str]) -> DataFrame:
+        """The current table."""
+        return self._current().select(*columns)
+
+    def _changes(self) -> str:
+        return f"{self.folder}/changes/{self.merged.version()}"
+
+    def _merge(self) -> None:
+        run = self.merged.refresh()
+        run.write("rows", self._current())
+        run.publish()
+
+    def _current(self) -> DataFrame:
+        """Per key, the row written by the latest batch, with ``batch_id``."""
+        merged = self.merged.read("rows") if self.merged.version() else None
+        changes = read_if_present(self.spark, self._changes())
+        if merged is None and changes is None:
+            raise FileNotFoundError(f"{self.folder} holds no rows yet")
+        if merged is None or changes is None:
+            rows = merged if changes is None else changes
+        else:
+            rows = merged.unionByName(changes)
+        rest = [c for c in rows.columns if c not in self.keys and c != "batch_id"]
+        latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*rest, "batch_id"), "batch_id").alias("_v"))
+        return latest.select(*self.keys, "_v.*")
 
 
 def latest_row_updates(stream: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

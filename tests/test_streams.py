@@ -1,14 +1,17 @@
 """The streaming upsert stores give the batch answer whatever the arrival
-order and batch sizes, across a restart and when a batch is replayed."""
+order and batch sizes, across a restart, when changes are merged and when a
+batch is replayed."""
 
 import os
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 
 from compare import assert_same_rows
 from conftest import data_dir
 from pampaclima.plans import panel, streams
+from pampaclima.streaming.stores import KeyedStore
 
 
 def split_table(src, folder, parts, seed):
@@ -34,36 +37,43 @@ def drop_last_commit(checkpoint):
         os.remove(checksum)
 
 
-def test_rain_feed_latest_restart_and_replay(spark, tmp_path):
+# Changes are never merged, merged between the runs, or merged in the replayed batch.
+@pytest.mark.parametrize("merge_every", [50, 2, 5])
+def test_rain_feed_latest_restart_and_replay(spark, tmp_path, merge_every):
     src = os.path.join(data_dir("odd"), "rain_points.parquet")
     parts = split_table(src, str(tmp_path / "in"), 5, seed=11)
-    store, ckpt = str(tmp_path / "store"), str(tmp_path / "ckpt")
-    for path, t in parts[:3]:
-        pq.write_table(t, path)
-    streams.run_rain_feed_latest(spark, str(tmp_path / "in"), store, ckpt, files_per_trigger=1)
-    for path, t in parts[3:]:
-        pq.write_table(t, path)
-    streams.run_rain_feed_latest(spark, str(tmp_path / "in"), store, ckpt, files_per_trigger=1)
-    drop_last_commit(ckpt)
-    streams.run_rain_feed_latest(spark, str(tmp_path / "in"), store, ckpt, files_per_trigger=1)
-
+    folder = str(tmp_path / "store")
+    for stop in (3, 5):
+        for path, t in parts[stop - 3:stop]:
+            if not os.path.exists(path):
+                pq.write_table(t, path)
+        streams.update_rain_feed(str(tmp_path / "in"), KeyedStore(spark, folder, panel.DELIVERY_KEY, merge_every), 1)
+    store = KeyedStore(spark, folder, panel.DELIVERY_KEY, merge_every)
     batch = panel.current_deliveries(spark.read.parquet(src))
-    got = streams.read_rain_feed_latest(spark, store, batch.columns)
-    assert_same_rows(got, batch.toPandas())
+    assert_same_rows(store.read(batch.columns), batch.toPandas())
+
+    drop_last_commit(f"{folder}/progress")
+    streams.update_rain_feed(str(tmp_path / "in"), store, 1)
+    assert_same_rows(store.read(batch.columns), batch.toPandas())
+    for version in os.listdir(f"{folder}/changes"):
+        assert sum(f.startswith("batch_id") for f in os.listdir(f"{folder}/changes/{version}")) <= merge_every
 
 
-def test_payload_refetch_dedup_counts_once(spark, tmp_path):
+def test_payload_refetch_dedup_reads_only_new_files(spark, tmp_path):
     src = os.path.join(data_dir("odd"), "point_payloads.parquet")
-    parts = split_table(src, str(tmp_path / "in"), 4, seed=5)
-    store, ckpt = str(tmp_path / "store"), str(tmp_path / "ckpt")
+    table = str(tmp_path / "point_payloads.parquet")
+    parts = split_table(src, table, 4, seed=5)
+    folder = str(tmp_path / "store")
     for path, t in parts[:2]:
         pq.write_table(t, path)
-    streams.run_payload_refetch_dedup(spark, str(tmp_path / "in"), store, ckpt, files_per_trigger=1)
+    streams.payload_refetch_dedup(spark, str(tmp_path), folder)
+    # A file read before is not opened again, so damage to it goes unnoticed.
+    read_before = parts[1][0]
+    with open(read_before, "wb") as f:
+        f.write(b"made up for the test: no table")
     for path, t in parts[2:]:
         pq.write_table(t, path)
-    streams.run_payload_refetch_dedup(spark, str(tmp_path / "in"), store, ckpt, files_per_trigger=1)
-    drop_last_commit(ckpt)
-    streams.run_payload_refetch_dedup(spark, str(tmp_path / "in"), store, ckpt, files_per_trigger=1)
+    got = streams.payload_refetch_dedup(spark, str(tmp_path), folder)
 
     rows = spark.read.parquet(src).toPandas()
     expected = (
@@ -72,4 +82,4 @@ def test_payload_refetch_dedup_counts_once(spark, tmp_path):
              last_fetched_at=("fetched_at", "max"), copies=("payload_id", "size"))
         .reset_index()
     )
-    assert_same_rows(streams.read_payload_refetch_dedup(spark, store), expected)
+    assert_same_rows(got, expected)
