@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pampaclima.session import checkpointed
 
-# Links that one task joins at a time: 16 MB, less than Spark's usual partition.
+# Links that a task joins at a time, 16 MB.
 BLOCK = 1 << 20
 
 
@@ -32,18 +32,14 @@ def components(links: DataFrame, block: int = BLOCK) -> DataFrame:
     """(node, component) for every node of ``links`` (a, b), component being
     the smallest node reachable.
 
-    Each task first reduces its links, ``block`` at a time, to a spanning
-    forest.  Where blocks share nodes, two star steps alternate: every node
+    Each task first reduces the links of its partition, ``block`` at a time, to
+    a spanning forest.  Where these share nodes, two star steps alternate: every node
     hands its larger neighbours, then its smaller ones, to the smallest node it
     sees.  The number of rounds grows with the logarithm of the longest chain,
     the table never grows, and each round is written to the shared checkpoint
     folder.
     """
-    edges = checkpointed(_ordered(links))
-    tasks = -(-edges.count() // block)
-    if not tasks:
-        return edges.selectExpr("a as node", "b as component")
-    edges = checkpointed(_forests(edges, tasks, block))
+    edges = checkpointed(_forests(_ordered(links), block))
     while not _only_stars(edges):
         both = edges.unionByName(edges.selectExpr("b as a", "a as b"))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
@@ -51,12 +47,12 @@ def components(links: DataFrame, block: int = BLOCK) -> DataFrame:
         low = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(low, "a")
         stars = _ordered(small.selectExpr("b as a", "m as b").unionByName(low.selectExpr("a", "m as b")))
-        edges = checkpointed(_forests(stars, tasks, block))
+        edges = checkpointed(_forests(stars, block))
     roots = edges.select(F.col("b").alias("node")).distinct()
     return edges.selectExpr("a as node", "b as component").unionByName(roots.selectExpr("node", "node as component"))
 
 
-def _forests(edges: DataFrame, tasks: int, block: int) -> DataFrame:
+def _forests(edges: DataFrame, block: int) -> DataFrame:
     """Fewer links with the same components: in each block, every node is
     linked with the smallest one it reaches there."""
 
@@ -78,7 +74,7 @@ def _forests(edges: DataFrame, tasks: int, block: int) -> DataFrame:
         if held:
             yield contract(held)
 
-    return edges.coalesce(tasks).mapInArrow(run, "a long, b long")
+    return edges.mapInArrow(run, "a long, b long")
 
 
 def _only_stars(edges: DataFrame) -> bool:

@@ -25,8 +25,16 @@ def smallest_reachable(links: list[tuple[int, int]]) -> dict[int, int]:
     return found
 
 
+@pytest.fixture(params=["true", "false"])
+def merged_partitions(spark, request):
+    """Small links in one partition, as Spark merges them, or spread over many."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", request.param)
+    yield
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
 @pytest.mark.parametrize("block", [40, 1 << 20])
-def test_chains_stars_and_random_links(spark, block):
+def test_chains_stars_and_random_links(spark, block, merged_partitions):
     rng = random.Random(3)
     chain = list(range(0, 120))
     rng.shuffle(chain)
