@@ -17,12 +17,18 @@ from pyspark.sql import functions as F
 
 from pampaclima.llm.counts import permuted, split_counts
 
-BLOCKS = 1024
+LEAST_BLOCKS = 1024
+BLOCK_ROWS = 1_000_000  # rows of one block, which a task sorts
 SLICE_ROWS = 100_000
 
 
+def block_count(rows: int) -> int:
+    """The power of two that keeps blocks near ``BLOCK_ROWS`` rows or below."""
+    return max(LEAST_BLOCKS, 1 << (-(-rows // BLOCK_ROWS) - 1).bit_length())
+
+
 def assign_shards(
-    rows: DataFrame, shards: int, key: Sequence[str], seed: int = 17, blocks: int = BLOCKS
+    rows: DataFrame, shards: int, key: Sequence[str], seed: int = 17, blocks: int | None = None
 ) -> DataFrame:
     """``rows`` with ``shard`` (0 to shards - 1) and ``slot`` (gapless from 0).
 
@@ -31,10 +37,11 @@ def assign_shards(
     feed the hashes, so the same rows always land alike whatever their order
     or partitioning.  Rows that repeat a whole key share a source block and
     are dealt out of it one by one.  Nulls are ordinary key values.
-    An empty table gives an empty result.  ``blocks`` is a power of two; raise
-    it when a block (rows / blocks) is more than a task should sort.  Columns
-    named ``shard`` or ``slot`` in ``rows`` are replaced.
+    An empty table gives an empty result.  ``blocks`` is a power of two, by
+    default ``block_count`` of the rows.  Columns named ``shard`` or ``slot`` in
+    ``rows`` are replaced.
     """
+    blocks = blocks or block_count(rows.count())
     kept = rows.drop("shard", "slot")
     names = kept.columns
     key_hash = F.xxhash64(F.lit(seed), *[F.col(f"`{c}`") for c in key])
@@ -68,7 +75,7 @@ def assign_shards(
     )
     local = Window.partitionBy("block").orderBy(F.xxhash64("h", F.lit(1)), "h")
     ranked = packed.withColumn("rank", F.row_number().over(local).cast("long") - 1)
-    # blocks x shards cells whatever the number of rows, so the matrix is safe to broadcast
+    # blocks x shards cells, about one for each BLOCK_ROWS / shards rows
     placed = ranked.join(F.broadcast(matrix), "block").selectExpr(
         "row", "rank", "element_at(filter(cells, c -> c.start <= rank), -1) as cell"
     )

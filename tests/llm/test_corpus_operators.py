@@ -229,6 +229,16 @@ def test_shards_are_exact_and_complete(docs, rows, none):
     assert sharding.assign_shards(none, 7, ["doc_id"], blocks=16).count() == 0
 
 
+def test_shards_take_evenly_from_the_whole_table(spark):
+    table = spark.range(6000).selectExpr("id as doc_id")
+    got = sharding.assign_shards(table, 3, ["doc_id"]).collect()
+    third = [sum(r["shard"] == k and r["doc_id"] < 2000 for r in got) for k in range(3)]
+    # Five standard deviations around the mean of a uniform draw.
+    assert all(abs(n - 2000 / 3) < 5 * 17.2 for n in third) and sum(third) == 2000
+    assert abs(np.corrcoef([r["doc_id"] for r in got], [r["slot"] for r in got])[0, 1]) < 5 / 6000**0.5
+    assert [sharding.block_count(n) for n in (0, 10**6, 1024 * 10**6, 1024 * 10**6 + 1)] == [1024, 1024, 1024, 2048]
+
+
 def test_chat_windows_read_back(spark):
     # Invented chat turns, some with text that looks like turn marks.
     turns = [(1, i, ("system", "user", "assistant")[0 if i == 0 else 1 + i % 2], f"<turn {i}> \\( " + "word " * i) for i in range(40)]
@@ -283,6 +293,61 @@ def test_reordered_benchmark_passages_are_found(spark):
     assert sorted(r["doc_id"] for r in decontamination.without_benchmark(docs, benchmark).collect()) == [2, 3, 4, 5]
 
 
+def longest_common_runs(document, item, least):
+    """Words of ``item`` that are tiled, by trying every pair of places."""
+    used = set(), set()
+    while True:
+        runs = []
+        for i in range(len(item)):
+            for d in range(len(document)):
+                n = 0
+                while (
+                    i + n < len(item) and d + n < len(document) and item[i + n] == document[d + n]
+                    and i + n not in used[0] and d + n not in used[1]
+                ):
+                    n += 1
+                runs.append((-n, i, d))
+        n, i, d = min(runs, default=(0, 0, 0))
+        if -n < least:
+            return len(used[0])
+        used[0].update(range(i, i - n))
+        used[1].update(range(d, d - n))
+
+
+def test_tiling_matches_brute_force():
+    rng = np.random.default_rng(12)
+    covered = []
+    for _ in range(150):
+        item = rng.integers(0, 6, rng.integers(1, 25)).astype(np.uint64)
+        pieces = np.array_split(item, 3)
+        document = np.concatenate([pieces[k] for k in rng.permutation(3)] + [rng.integers(0, 6, 15).astype(np.uint64)])
+        covered.append(decontamination.tile(document, item, 3))
+        assert covered[-1] == longest_common_runs(document.tolist(), item.tolist(), 3)
+    assert len(set(covered)) > 10
+
+
+def test_secrets_match_plain_expressions(spark, tmp_path):
+    # Texts put together at random for the test; no real credentials.
+    rng = random.Random(9)
+    parts = ["password", "Secret", "toKen", "api_key", "APIKEY", "ſecret", "=", ":", " ", '"', "'", "AKIA", "Z9" * 7, "Q", "0f" * 8, "ab", "é", "𝒳", "\n", "x/+_.-="]
+    texts = ["".join(rng.choice(parts) for _ in range(rng.randint(1, 40))) for _ in range(400)]
+    rules = {
+        "assign": (r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A, 2, 12),
+        "access": (r"AKIA[A-Z0-9]+", 0, 0, 18),
+        "hex": (r"[0-9a-f]+", 0, 0, 16),
+    }
+    want = {
+        i: sorted(
+            (m.start(), kind, m.end()) for kind, (pattern, flags, group, least) in rules.items()
+            for m in re.finditer(pattern, text, flags) if len(m[group]) >= least
+        )
+        for i, text in enumerate(texts)
+    }
+    assert {kind for spans in want.values() for _, kind, _ in spans} == set(rules)
+    found = secrets.scan_versions(spark.createDataFrame(list(enumerate(texts)), "path long, text string"), str(tmp_path / "ledger"))
+    assert {r["path"]: sorted((f["start"], f["kind"], f["end"]) for f in r["findings"]) for r in found.collect()} == want
+
+
 def test_quality_separates_held_out_texts(spark):
     rng = random.Random(4)
     made = [(i, sentence(rng, 60) if i % 2 else "%% | ## " * rng.randint(5, 40)) for i in range(120)] + [(500, None), (501, "")]
