@@ -269,7 +269,8 @@ def standardized_precipitation_index(
         (F.lit(1.0) + F.sqrt(F.lit(1.0) + F.lit(4.0) * a_stat / 3)) / (F.lit(4.0) * a_stat),
     )
     fit = fit.withColumn("alpha", alpha).withColumn("beta", F.col("_mean") / F.col("alpha"))
-    fit = fit.withColumn("prob_cero", F.col("_n0") / F.col("_n"))
+    # A calendar month without any accumulation has no share of zeros.
+    fit = fit.withColumn("prob_cero", F.when(F.col("_n") > 0, F.col("_n0") / F.col("_n")))
     k = F.lit(1.0) / (F.lit(9.0) * F.col("alpha"))
     z_gamma = (F.pow(x / (F.col("alpha") * F.col("beta")), F.lit(1.0 / 3)) - (F.lit(1.0) - k)) / F.sqrt(k)
     g = F.when(x > 0, _normal_cdf(z_gamma)).otherwise(F.lit(0.0))
