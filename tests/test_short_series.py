@@ -1,11 +1,11 @@
-"""The drought index where a locality has only a few months."""
+"""The drought index and its events where a locality has only a few months."""
 
 import datetime
 import math
 
 import pytest
 
-from pampaclima.plans import analytics
+from pampaclima.plans import analytics, water
 
 
 @pytest.fixture(scope="module")
@@ -26,3 +26,8 @@ def test_months_without_any_accumulation_have_no_index(spark, deliveries):
     short = [r for r in rows if r["loc"] == "short"]
     assert len(rows) == 122 and [(r["prob_cero"], r["spi"]) for r in short] == [(None, None)] * 2
     assert sum(r["spi"] is not None for r in rows) == 118
+
+
+def test_droughts_are_found_beside_a_short_series(spark, deliveries):
+    events = water.drought_events(spark, deliveries).collect()
+    assert events and {r["loc"] for r in events} == {"long"}
