@@ -9,7 +9,8 @@ Plan shape: only the columns that a job needs are read, the panel key is
 derived where the row is read, and the rows are exchanged once, by locality.
 The latest-version reduction, the fusion and whatever a job does per locality
 afterwards all find their rows in one partition.  A locality has a few rows
-per source and month, so no partition depends on a hot key.
+per source and month, so no partition depends on a hot key, and the number of
+partitions grows with the delivered rows, so no task holds more of them.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pampaclima.functions.columns import (
 )
 from pampaclima.operators.keys import join_null_safe, latest_version
 from pampaclima.operators.stats import exact_quantiles
-from pampaclima.session import checkpointed
+from pampaclima.session import checkpointed, partitions_for
 from pampaclima.sources.tables import read_table
 
 DELIVERY_KEY = ["source", "fecha", "lat_text", "long_text", "dpto", "loc"]
@@ -62,7 +63,8 @@ def conformed_sources(rain_points: DataFrame, weather: bool = True) -> DataFrame
     """Current deliveries with the panel key, laid out by locality."""
     measures = [*VERSION_ORDER, *(WEATHER if weather else [])]
     place = ["latitud", "longitud", "_dpto", "_loc"]
-    keyed = with_repaired_keys(rain_points.select(*DELIVERY_KEY, *measures)).repartition(*place)
+    keyed = with_repaired_keys(rain_points.select(*DELIVERY_KEY, *measures))
+    keyed = keyed.repartition(partitions_for(rain_points), *place)
     return latest_version(keyed, [*place, *DELIVERY_KEY], VERSION_ORDER)
 
 

@@ -8,11 +8,14 @@ skew splitting, UTC time zone, streaming state kept in RocksDB).
 
 from __future__ import annotations
 
+import math
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Rows that one task sorts or joins at a time.
+ROWS_PER_TASK = 300_000
 
 JOB_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -66,6 +69,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return (named or sc.getCheckpointDir()).rstrip("/")
 
 
+def partitions_for(rows: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> int:
+    """Partitions for an exchange of ``rows``, so that a task's share stays the
+    same however many there are.
+
+    Monthly series compress so well that Spark, which goes by the exchanged
+    bytes, would put many millions of rows into one task.  The rows of a stored
+    table are counted from its file footers.
+    """
+    return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(rows.count() / rows_per_task))
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` written to the shared checkpoint folder and read back.
 

@@ -7,7 +7,7 @@ import subprocess
 import sys
 
 from conftest import ROOT, data_dir
-from pampaclima.session import CHECKPOINT_SETTING, checkpoint_root, checkpointed
+from pampaclima.session import CHECKPOINT_SETTING, checkpoint_root, checkpointed, partitions_for
 
 
 def test_checkpoint_root_follows_the_session(spark):
@@ -37,3 +37,8 @@ def test_jobs_run_without_a_preset_checkpoint_folder(tmp_path):
     env = os.environ | {"SPARK_CONF_DIR": str(tmp_path), "PYTHONPATH": ROOT}
     done = subprocess.run([sys.executable, "-c", code], env=env, capture_output=True, text=True, timeout=300)
     assert "rows 10" in done.stdout, done.stderr[-2000:]
+
+
+def test_partitions_grow_with_the_rows(spark):
+    least = spark.sparkContext.defaultParallelism
+    assert [partitions_for(spark.range(n), 10) for n in (0, 5, 1005)] == [least, least, 101]
