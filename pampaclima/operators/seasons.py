@@ -18,6 +18,7 @@ from pampaclima.functions.columns import (
     seasonal_year,
     two_decimals_or_na,
 )
+from pampaclima.operators.tables import long_rows
 
 LOCALITY = ["latitud", "longitud", "dpto", "loc"]
 MONTHLY_SOURCES = ["p_chirps_mm_mes", "p_gpcc_mm_mes", "p_noaa_mm_mes", "p_nasa_mm_mes"]
@@ -38,9 +39,7 @@ def seasonal_long(panel: DataFrame, sources: list[str] = MONTHLY_SOURCES) -> Dat
     seasoned = with_seasons(panel).select(
         "fecha", *LOCALITY, "estacion", "anio_estacional", *sources
     )
-    return seasoned.unpivot(
-        ["fecha", *LOCALITY, "estacion", "anio_estacional"], sources, "fuente", "valor"
-    )
+    return long_rows(seasoned, ["fecha", *LOCALITY, "estacion", "anio_estacional"], sources, "fuente", "valor")
 
 
 def latest_seasonal_year(dated: DataFrame) -> Column:

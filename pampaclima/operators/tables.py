@@ -68,3 +68,13 @@ def filter_season(df: DataFrame, estacion: str, anio_estacional: int | None = No
 def drop_missing(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Rows with a null in any of ``cols`` removed."""
     return df.dropna(subset=list(cols))
+
+
+def long_rows(df: DataFrame, ids: Sequence[str], columns: Sequence[str], name: str, value: str) -> DataFrame:
+    """One row per row of ``df`` and column of ``columns``: its name and value.
+
+    The same rows as ``DataFrame.unpivot``, which forgets how its input is laid
+    out; here rows of one place stay together and need no second exchange.
+    """
+    pairs = [F.struct(F.lit(c).alias(name), F.col(c).alias(value)) for c in columns]
+    return df.select(*ids, F.inline(F.array(*pairs)))

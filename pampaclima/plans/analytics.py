@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pampaclima.functions.columns import assign_season, trim_ws
 from pampaclima.operators.keys import join_null_safe
 from pampaclima.operators.stats import pearson
+from pampaclima.operators.tables import long_rows
 from pampaclima.plans.crops import crop_features, crop_stats
 from pampaclima.plans.indices import climate_indices_wide
 from pampaclima.plans.panel import LOCALITY, MONTHLY_SOURCES, rain_panel
@@ -27,7 +28,7 @@ DONORS = ("p_gpcc_mm_mes", "p_noaa_mm_mes", "p_nasa_mm_mes")
 
 
 def _long(panel: DataFrame, sources=MONTHLY_SOURCES) -> DataFrame:
-    return panel.unpivot(["fecha", *LOCALITY], list(sources), "fuente", "valor")
+    return long_rows(panel, ["fecha", *LOCALITY], sources, "fuente", "valor")
 
 
 def _month_index(c: str = "fecha") -> Column:

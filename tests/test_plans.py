@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from pampaclima.plans import panel, payloads
+from pampaclima.plans import analytics, panel, payloads
 
 
 def exchanges(df):
@@ -18,6 +18,10 @@ def test_the_panel_is_exchanged_once(spark, sf001):
     assert len(found) == 1 and "latitud" in found[0]
 
 
+def test_yearly_sums_stay_where_the_panel_is(spark, sf001):
+    assert len(exchanges(analytics.annual_rain_trend(spark, sf001))) == 1
+
+
 @pytest.mark.parametrize("job", [
     payloads.weather_point_series, payloads.ndvi_calendar, payloads.ndvi_composites, payloads.ndvi_monthly,
     payloads.station_observations,
