@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pampaclima.functions.columns import (
@@ -25,7 +25,7 @@ from pampaclima.functions.columns import (
     trim_ws,
     with_repaired_coordinates,
 )
-from pampaclima.operators.keys import join_null_safe, latest_version
+from pampaclima.operators.keys import latest_version
 from pampaclima.operators.stats import exact_quantiles
 from pampaclima.session import checkpointed, partitions_for
 from pampaclima.sources.tables import read_table
@@ -172,13 +172,10 @@ def rain_delivery_audit(spark: SparkSession, root: str) -> DataFrame:
     with a per-key minimum, not by pairing rows.
     """
     rp = read_table(spark, root, "rain_points")
-    cols = rp.columns
-    exact = rp.groupBy(*cols).agg(F.count("*").alias("_k"))
-    # The first load per key is an aggregate joined back (null-safe), so a
-    # key with very many versions is split by the skew-aware join instead of
-    # filling one window partition.
-    first = exact.groupBy(*DELIVERY_KEY).agg(F.min("loaded_at").alias("_first"))
-    marked = join_null_safe(exact, first, DELIVERY_KEY, "inner")
+    # Exchanged once, by key: identical rows and all versions of a key meet there.
+    keyed = rp.repartition(partitions_for(rp), *DELIVERY_KEY)
+    exact = keyed.groupBy(*rp.columns).agg(F.count("*").alias("_k"))
+    marked = exact.withColumn("_first", F.min("loaded_at").over(Window.partitionBy(*DELIVERY_KEY)))
     per_day = marked.groupBy("source", F.to_date("loaded_at").alias("load_day")).agg(
         F.sum("_k").alias("n_rows"),
         F.sum(F.col("_k") - 1).alias("n_exact_repeats"),

@@ -22,6 +22,10 @@ def test_yearly_sums_stay_where_the_panel_is(spark, sf001):
     assert len(exchanges(analytics.annual_rain_trend(spark, sf001))) == 1
 
 
+def test_the_audit_exchanges_deliveries_once(spark, sf001):
+    assert sum("lat_text" in e for e in exchanges(panel.rain_delivery_audit(spark, sf001))) == 1
+
+
 @pytest.mark.parametrize("job", [
     payloads.weather_point_series, payloads.ndvi_calendar, payloads.ndvi_composites, payloads.ndvi_monthly,
     payloads.station_observations,
