@@ -8,11 +8,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pampaclima.plans.panel import rain_panel
+from pampaclima.session import partitions_for
+from pampaclima.sources.tables import read_table
 
 EARTH_KM = 6371.0
 RADIUS_KM = 50.0
 NEIGHBOURS = 8
 CELLS_PER_DEGREE = 10
+BLOCKS_PER_DEGREE = 2
+# Delivered rows for each task that meets points with cells: about a quarter of
+# them are points, and each meets some eighty cells.
+DELIVERED_PER_TASK = 50_000
 # A point nearer than this to a cell's centre gives the cell its value.
 SAME_PLACE_KM = 0.001
 
@@ -28,11 +34,11 @@ def _centre(cell: Column) -> Column:
     return F.round((cell + 0.5) / CELLS_PER_DEGREE, 2)
 
 
-def cells_in_reach(places: DataFrame, radius: float = RADIUS_KM) -> DataFrame:
-    """``places`` (lat, long) with every cell whose centre lies within
-    ``radius`` km: (row, column, distancia_km).
+def cells_in_reach(points: DataFrame, radius: float = RADIUS_KM) -> DataFrame:
+    """``points`` (with lat, long) with every cell whose centre lies within
+    ``radius`` km: the point's columns, row, column, distancia_km.
 
-    A place only meets the cells of the box around it, which is as wide as the
+    A point only meets the cells of the box around it, which is as wide as the
     radius at the box's side nearest to a pole.
     """
     angle = math.degrees(radius / EARTH_KM)
@@ -40,32 +46,41 @@ def cells_in_reach(places: DataFrame, radius: float = RADIUS_KM) -> DataFrame:
     narrow = F.cos(F.radians(edge))
     reach = math.sin(radius / EARTH_KM)
     wide = F.when(narrow > reach, F.degrees(F.asin(F.least(reach / narrow, F.lit(1.0))))).otherwise(180.0)
+    top, around = 90 * CELLS_PER_DEGREE, 360 * CELLS_PER_DEGREE
 
-    def span(low: Column, high: Column) -> Column:
-        return F.explode(F.sequence(F.floor(low * CELLS_PER_DEGREE), F.floor(high * CELLS_PER_DEGREE)))
+    def cell(degrees: Column) -> Column:
+        return F.floor(degrees * CELLS_PER_DEGREE)
 
-    top, around = 90 * CELLS_PER_DEGREE, 360 * CELLS_PER_DEGREE
+    west = cell(F.col("long") - F.col("_wide"))
+    # A box around a pole ends before it meets its first column again.
+    east = F.least(cell(F.col("long") + F.col("_wide")), west + (around - 1))
     boxed = (
-        places.select("lat", "long", wide.alias("_wide"), span(F.col("lat") - angle, F.col("lat") + angle).alias("row"))
+        points.select("*", wide.alias("_wide"), F.explode(F.sequence(cell(F.col("lat") - angle), cell(F.col("lat") + angle))).alias("row"))
         .where(F.col("row").between(-top, top - 1))
-        .select("lat", "long", "row", span(F.col("long") - F.col("_wide"), F.col("long") + F.col("_wide")).alias("column"))
+        .select("*", F.explode(F.sequence(west, east)).alias("column")).drop("_wide")
         .withColumn("column", F.pmod(F.col("column") + around // 2, F.lit(around)) - around // 2)
-        .distinct()
     )
     far = distance_km(F.col("lat"), F.col("long"), _centre(F.col("row")), _centre(F.col("column")))
     return boxed.withColumn("distancia_km", far).where(F.col("distancia_km") <= radius)
 
 
-def interpolate(points: DataFrame, radius: float = RADIUS_KM, neighbours: int = NEIGHBOURS) -> DataFrame:
+def interpolate(points: DataFrame, radius: float = RADIUS_KM, neighbours: int = NEIGHBOURS, tasks: int | None = None) -> DataFrame:
     """(fecha, lat, lon, lluvia_mm, distancia_km) for every month and cell with
     a point in reach.
 
     ``points`` has one row per month and place (fecha, lat, long, valor).  A
     cell takes the mean of its nearest ``neighbours``, those as far away as the
     last one included, weighted by 1 / distance squared.
+
+    The points of a month and a small block of land are brought together in one
+    of ``tasks`` partitions.  Each block ranks its own points first and passes
+    on only the nearest of every cell, so what is exchanged depends on the
+    cells, not on how many points lie close together.
     """
-    cells = cells_in_reach(points.select("lat", "long").distinct(), radius)
-    near = points.join(cells, ["lat", "long"]).select("fecha", "row", "column", "distancia_km", "valor")
+    tasks = tasks or points.sparkSession.sparkContext.defaultParallelism
+    block = [F.floor(F.col(c) * BLOCKS_PER_DEGREE) for c in ("lat", "long")]
+    near = cells_in_reach(points.repartition(tasks, "fecha", *block), radius)
+    near = near.select("fecha", "row", "column", "distancia_km", "valor")
     order = Window.partitionBy("fecha", "row", "column").orderBy("distancia_km")
     kept = near.withColumn("_rank", F.rank().over(order)).where(F.col("_rank") <= neighbours)
     weight = 1 / F.greatest(F.col("distancia_km"), F.lit(SAME_PLACE_KM)) ** 2
@@ -85,8 +100,9 @@ def interpolate(points: DataFrame, radius: float = RADIUS_KM, neighbours: int =
 
 def rain_surface(spark: SparkSession, root: str, fuente: str = "p_chirps_mm_mes") -> DataFrame:
     """Monthly rain on a 0.1-degree grid, from the localities' rain."""
+    tasks = partitions_for(read_table(spark, root, "rain_points"), DELIVERED_PER_TASK)
     panel = rain_panel(spark, root, [fuente]).where(
         F.col("latitud").isNotNull() & F.col("longitud").isNotNull() & F.col(fuente).isNotNull()
     )
     points = panel.groupBy("fecha", F.col("latitud").alias("lat"), F.col("longitud").alias("long")).agg(F.avg(fuente).alias("valor"))
-    return interpolate(points)
+    return interpolate(points, tasks=tasks)

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from pampaclima.plans import analytics, panel, payloads
+from pampaclima.plans import analytics, panel, payloads, surface
 
 
 def exchanges(df):
@@ -26,6 +26,12 @@ def test_the_audit_exchanges_deliveries_once(spark, sf001):
     assert sum("lat_text" in e for e in exchanges(panel.rain_delivery_audit(spark, sf001))) == 1
 
 
+def test_map_points_are_ranked_by_block_before_they_are_exchanged(spark):
+    points = spark.range(3).selectExpr("date'2020-01-01' as fecha", "-30.0 - id / 10 as lat", "-60.0 as long", "1.0 * id as valor")
+    plan = surface.interpolate(points, tasks=5)._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and len(re.findall(r"WindowGroupLimit[^\n]*Partial", plan)) == 1
+
+
 @pytest.mark.parametrize("job", [
     payloads.weather_point_series, payloads.ndvi_calendar, payloads.ndvi_composites, payloads.ndvi_monthly,
     payloads.station_observations,
