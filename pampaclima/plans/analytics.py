@@ -274,11 +274,13 @@ def standardized_precipitation_index(
     fit = fit.withColumn("prob_cero", F.when(F.col("_n") > 0, F.col("_n0") / F.col("_n")))
     k = F.lit(1.0) / (F.lit(9.0) * F.col("alpha"))
     z_gamma = (F.pow(x / (F.col("alpha") * F.col("beta")), F.lit(1.0 / 3)) - (F.lit(1.0) - k)) / F.sqrt(k)
-    g = F.when(x > 0, _normal_cdf(z_gamma)).otherwise(F.lit(0.0))
-    h = F.col("prob_cero") + (F.lit(1.0) - F.col("prob_cero")) * g
+    # Each step is a column of its own: nested, they repeat each other and outgrow what Spark compiles.
+    fit = fit.withColumn("_z", z_gamma)
+    fit = fit.withColumn("_g", F.when(x > 0, _normal_cdf(F.col("_z"))).otherwise(F.lit(0.0)))
+    fit = fit.withColumn("_h", F.col("prob_cero") + (F.lit(1.0) - F.col("prob_cero")) * F.col("_g"))
     spi = F.when(x.isNull() | F.col("alpha").isNull(), F.lit(None).cast("double")).when(
-        (F.col("prob_cero") == 0) & (x > 0), z_gamma
-    ).otherwise(_normal_quantile(h))
+        (F.col("prob_cero") == 0) & (x > 0), F.col("_z")
+    ).otherwise(_normal_quantile(F.col("_h")))
     return fit.select(
         "fecha", *LOCALITY, F.lit(fuente).alias("fuente"), F.lit(escala).alias("escala"),
         "precip_acumulada", "alpha", "beta", "prob_cero", spi.alias("spi"),

@@ -31,3 +31,13 @@ def test_months_without_any_accumulation_have_no_index(spark, deliveries):
 def test_droughts_are_found_beside_a_short_series(spark, deliveries):
     events = water.drought_events(spark, deliveries).collect()
     assert events and {r["loc"] for r in events} == {"long"}
+
+
+def test_droughts_need_no_fallback_from_compiled_code(spark, deliveries):
+    setting = "spark.sql.codegen.fallback"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        assert water.drought_events(spark, deliveries).count() > 0
+    finally:
+        spark.conf.set(setting, before)
