@@ -1,8 +1,8 @@
 """Streaming jobs: the current version of every delivered rain row, and one
 copy of each distinct stored payload per point and kind.
 
-Both read their table as a file stream, keep per-key state in Spark's state
-store and upsert changed keys into a store (see ``pampaclima.streaming.stores``).
+Both read their table as a file stream and upsert the keys of each micro-batch
+into a store (see ``pampaclima.streaming.stores``).
 Given the folder of a store, a job consumes only the files that arrived since
 the store's last run.  Without one it builds a new store under the session's
 checkpoint folder.
@@ -26,7 +26,7 @@ def update_rain_feed(source: str, store: KeyedStore, files_per_trigger: int | No
     """Bring ``store`` up to date with a folder of rain deliveries."""
     schema = store.spark.read.parquet(source).schema
     stream = stores.read_stream(store.spark, source, schema, files_per_trigger)
-    store.upsert(stores.latest_row_updates(stream, DELIVERY_KEY, VERSION_ORDER)).awaitTermination()
+    store.upsert_latest(stream, VERSION_ORDER).awaitTermination()
 
 
 def rain_feed_latest(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:

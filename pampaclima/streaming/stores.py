@@ -1,20 +1,23 @@
 """Keyed stores fed by Structured Streaming.
 
-A streaming aggregation keeps, per key, the current row in Spark's state
-store and emits, each micro-batch, only the keys that changed (update
-mode).  ``KeyedStore.upsert`` writes those rows to a folder of their batch with
-overwrite, so a micro-batch replayed after a restart rewrites the same
-folder instead of adding a second copy.  Reading the store keeps, per key,
-the row of the highest batch: the upserted table.
-
-A store has a folder of its own, which also holds the stream's progress.  A
-later run on the same folder reads only files that arrived since.  Every
-``merge_every`` batches the changes are merged into one stored table, so
+``KeyedStore`` keeps one row per key in a folder of its own, which also holds
+the stream's progress, so a later run reads only files that arrived since.
+Each micro-batch writes the rows of its keys to a folder of that batch with
+overwrite: a batch replayed after a restart rewrites the same folder instead of
+adding a second copy.  There are two ways to feed it:
+
+- ``upsert_latest`` stores each batch's largest row per key with its rank, and
+  readers keep the largest of all batches.  Nothing else has to be remembered.
+- ``upsert`` stores the changes of a streaming aggregation (update mode), whose
+  current rows Spark's state store keeps, and readers keep the row of the
+  highest batch.  Counts need this, since a batch does not know the earlier ones.
+
+Every ``merge_every`` batches the changes are merged into one stored table, so
 readers never open more change folders than that.
 
 The aggregates are order-independent (max of a ranking struct, min, max,
-count), and the state store commits a batch only after its output, so the
-result does not depend on arrival order, batch sizes or restarts.
+count), and a batch is committed only after its output, so the result does not
+depend on arrival order, batch sizes or restarts.
 """
 
 from __future__ import annotations
@@ -23,13 +26,15 @@ import os
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pampaclima.session import checkpoint_root
 from pampaclima.sources.store import ProductStore, read_if_present
 
 MERGE_EVERY = 50
+# Stored column with the ranked columns of a key's largest row.
+LATEST = "_latest"
 
 
 def new_run_folder(spark: SparkSession, name: str) -> str:
@@ -68,23 +73,39 @@ class KeyedStore:
 
         It goes on where the last one on this folder ended.
         """
+        return self._start(updates.writeStream.outputMode("update").foreachBatch(self._write_batch), available_now)
 
-        def write_batch(batch: DataFrame, batch_id: int) -> None:
-            batch.write.mode("overwrite").parquet(f"{self._changes()}/batch_id={batch_id}")
-            if (batch_id + 1) % self.merge_every == 0:
-                self._merge()
+    def upsert_latest(self, rows: DataFrame, order: Sequence[str], available_now: bool = True):
+        """Start the query that keeps, per key, the row of the stream largest on
+        ``order`` (nulls lowest, remaining columns as tie-breakers).
 
-        writer = (
-            updates.writeStream.outputMode("update")
-            .foreachBatch(write_batch)
-            .option("checkpointLocation", f"{self.folder}/progress")
-        )
+        It goes on where the last one on this folder ended.
+        """
+        rest = [c for c in rows.columns if c not in self.keys and c not in order]
+
+        def write_latest(batch: DataFrame, batch_id: int) -> None:
+            # Exchanged first: few rows of a batch share a key, so sorting them where they are read gains nothing.
+            keyed = batch.repartition(*self.keys).groupBy(*self.keys)
+            self._write_batch(keyed.agg(F.max(F.struct(*order, *rest)).alias(LATEST)), batch_id)
+
+        return self._start(rows.writeStream.foreachBatch(write_latest), available_now)
+
+    def _start(self, writer, available_now: bool):
+        writer = writer.option("checkpointLocation", f"{self.folder}/progress")
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
         return writer.start()
 
     def read(self, columns: Sequence[str]) -> DataFrame:
         """The current table."""
-        return self._current().select(*columns)
+        current = self._current()
+        if LATEST in current.columns:
+            current = current.select(*self.keys, f"{LATEST}.*")
+        return current.select(*columns)
+
+    def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{self._changes()}/batch_id={batch_id}")
+        if (batch_id + 1) % self.merge_every == 0:
+            self._merge()
 
     def _changes(self) -> str:
         return f"{self.folder}/changes/{self.merged.version()}"
@@ -95,29 +116,23 @@ class KeyedStore:
         run.publish()
 
     def _current(self) -> DataFrame:
-        """Per key, the row written by the latest batch, with ``batch_id``."""
+        """One row per key: the largest stored one, or that of the latest batch."""
         merged = self.merged.read("rows") if self.merged.version() else None
         changes = read_if_present(self.spark, self._changes())
         if merged is None and changes is None:
             raise FileNotFoundError(f"{self.folder} holds no rows yet")
-        if merged is None or changes is None:
-            rows = merged if changes is None else changes
-        else:
-            rows = merged.unionByName(changes)
+        if changes is None:
+            return merged
+        if merged is None and changes.select("batch_id").distinct().count() == 1:
+            return changes  # one batch has one row per key
+        rows = changes if merged is None else merged.unionByName(changes)
+        if LATEST in rows.columns:
+            return rows.groupBy(*self.keys).agg(F.max(LATEST).alias(LATEST), F.max("batch_id").alias("batch_id"))
         rest = [c for c in rows.columns if c not in self.keys and c != "batch_id"]
         latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*rest, "batch_id"), "batch_id").alias("_v"))
         return latest.select(*self.keys, "_v.*")
 
 
-def latest_row_updates(stream: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Streaming aggregation: the row largest on ``order`` (nulls lowest,
-    remaining columns as tie-breakers) per key."""
-    rest = [c for c in stream.columns if c not in keys and c not in order]
-    ranked: Column = F.struct(*[F.col(c) for c in [*order, *rest]])
-    agg = stream.groupBy(*keys).agg(F.max(ranked).alias("_v"))
-    return agg.select(*keys, *[F.col("_v")[c].alias(c) for c in [*order, *rest]]).select(*stream.columns)
-
-
 def refetch_updates(stream: DataFrame, point: Sequence[str]) -> DataFrame:
     """Streaming aggregation of stored payloads per point, kind and body.
 

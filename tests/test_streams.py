@@ -59,6 +59,19 @@ def test_rain_feed_latest_restart_and_replay(spark, tmp_path, merge_every):
         assert sum(f.startswith("batch_id") for f in os.listdir(f"{folder}/changes/{version}")) <= merge_every
 
 
+def test_the_rain_feed_carries_no_state_between_batches(spark, tmp_path):
+    # Made-up deliveries: the first fifty places are delivered again later, with more rain.
+    spark.range(150).selectExpr(
+        "'CHIRPS' as source", "date'2020-01-01' as fecha", "string(id % 100) as lat_text", "'-60' as long_text",
+        "cast(null as string) as dpto", "'L' as loc", "double(id) as precip_mm_mes", "cast(null as double) as precip_mm_dia",
+        "timestamp_ntz'2021-01-01 00:00:00' + make_interval(0, 0, 0, int(id)) as loaded_at",
+    ).write.parquet(str(tmp_path / "rain_points.parquet"))
+    latest = streams.rain_feed_latest(spark, str(tmp_path), str(tmp_path / "store")).collect()
+    assert sorted(r["precip_mm_mes"] for r in latest) == [float(i) for i in range(50, 150)]
+    assert "commits" in os.listdir(tmp_path / "store" / "progress")
+    assert not [f for _, _, files in os.walk(tmp_path / "store" / "progress" / "state") for f in files]
+
+
 def test_payload_refetch_dedup_reads_only_new_files(spark, tmp_path):
     src = os.path.join(data_dir("odd"), "point_payloads.parquet")
     table = str(tmp_path / "point_payloads.parquet")
