@@ -22,7 +22,6 @@ depend on arrival order, batch sizes or restarts.
 
 from __future__ import annotations
 
-import os
 import uuid
 from collections.abc import Sequence
 
@@ -44,14 +43,15 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
 def read_stream(spark: SparkSession, path: str, schema, files_per_trigger: int | None = None) -> DataFrame:
     """A Parquet file stream over a dataset folder.
 
-    A dataset stored as one local file is streamed from its folder with a
-    file-name filter, since the file source watches folders.
+    A dataset stored as one file is streamed from its folder with a file-name
+    filter, since the file source watches folders.
     """
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    if "://" not in path and os.path.isfile(path):
-        folder, name = os.path.split(path)
+    folder, _, name = path.rstrip("/").rpartition("/")
+    files = spark.read.schema(schema).parquet(path).inputFiles()
+    if len(files) == 1 and files[0].endswith(f"/{name}") and not files[0].endswith(f"/{name}/{name}"):
         return reader.option("pathGlobFilter", name).parquet(folder or ".")
     return reader.parquet(path)
 

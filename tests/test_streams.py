@@ -5,13 +5,14 @@ batch is replayed."""
 import os
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from compare import assert_same_rows
 from conftest import data_dir
 from pampaclima.plans import panel, streams
-from pampaclima.streaming.stores import KeyedStore
+from pampaclima.streaming.stores import KeyedStore, read_stream
 
 
 def split_table(src, folder, parts, seed):
@@ -96,3 +97,10 @@ def test_payload_refetch_dedup_reads_only_new_files(spark, tmp_path):
         .reset_index()
     )
     assert_same_rows(got, expected)
+
+
+def test_a_table_in_one_file_is_streamed_by_its_url(spark, tmp_path):
+    pq.write_table(pa.table({"id": [1, 2]}), str(tmp_path / "one.parquet"))
+    stream = read_stream(spark, f"file://{tmp_path}/one.parquet", "id long")
+    stream.writeStream.format("memory").queryName("one_file").trigger(availableNow=True).start().awaitTermination()
+    assert spark.table("one_file").count() == 2
