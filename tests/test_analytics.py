@@ -165,6 +165,36 @@ def test_regions_cover_every_locality(spark, root, panel_pd):
     assert set(out["region"].dropna().astype(int)) <= {0, 1, 2}
 
 
+def test_anchored_rows_are_sorted_and_keep_null_matches(spark):
+    # Made-up deliveries: three points share each month and names, the first without a value.
+    import datetime
+    import itertools
+
+    from pampaclima.plans import anchored
+
+    rows = []
+    for month, (dpto, loc) in itertools.product((3, 1, 2), (("B", None), (None, None), ("A", "x"), ("B", "y"))):
+        for source, point in itertools.product(("CHIRPS", "GPCC", "NOAA", "NASA"), range(3)):
+            value = None if point == 0 else 10.0 * point
+            fecha = datetime.date(2020, month, 1)
+            rows.append((source, fecha, f"-3{point}.5", "-60.5", dpto, loc, value, value, datetime.datetime(2021, 1, 1)))
+    points = spark.createDataFrame(
+        rows,
+        "source string, fecha date, lat_text string, long_text string, dpto string, loc string, "
+        "precip_mm_mes double, precip_mm_dia double, loaded_at timestamp",
+    )
+    ndvi = spark.sql("select date'2020-01-01' as fecha, cast(null as string) as dpto, cast(null as string) as loc, "
+                     "explode(array(0.5D, null)) as ndvi_mensual")
+    wide = spark.sql("select date'2020-01-01' as fecha, 1.5 as soi")
+    got = anchored.anchor_sources(points, ndvi, wide).collect()
+    keys = [(r["fecha"], r["dpto"] is None, r["dpto"] or "", r["loc"] is None, r["loc"] or "") for r in got]
+    assert keys == sorted(keys) and len(got) == 12 * 3**4 + 3**4
+    nameless = [r for r in got if r["mes"] == 1 and r["dpto"] is None]
+    values = (None, 10.0, 20.0)
+    measures = ("precip_chirps", "precip_gpcc", "precip_noaa", "precip_nasa", "ndvi_mensual")
+    assert {tuple(r[m] for m in measures) for r in nameless} == set(itertools.product(*[values] * 4, (0.5, None)))
+
+
 def test_anchored_rows_multiply_by_date_and_names(spark):
     # Made-up deliveries: two points share date and names, one source lacks them.
     import datetime

@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from pampaclima.plans import analytics, panel, payloads, surface
+from pampaclima.plans import analytics, anchored, panel, payloads, surface
+from pampaclima.sources.tables import read_table
 
 
 def exchanges(df):
@@ -32,6 +33,15 @@ def test_map_points_are_ranked_by_block_before_they_are_exchanged(spark):
     assert "Join" not in plan and len(re.findall(r"WindowGroupLimit[^\n]*Partial", plan)) == 1
 
 
+def test_anchored_rows_are_multiplied_after_the_last_exchange(spark, sf001):
+    points = read_table(spark, sf001, "rain_points")
+    ndvi = spark.createDataFrame([], "fecha date, dpto string, loc string, ndvi_mensual double")
+    wide = spark.sql("select date'2020-01-01' as fecha, 1.5 as soi")
+    plan = anchored.anchor_sources(points, ndvi, wide)._jdf.queryExecution().executedPlan().toString()
+    last = plan[: plan.index("Exchange")]
+    assert last.count("Generate explode") == 4 and last.rindex("Generate explode") < last.index("Sort [fecha")
+
+
 @pytest.mark.parametrize("job", [
     payloads.weather_point_series, payloads.ndvi_calendar, payloads.ndvi_composites, payloads.ndvi_monthly,
     payloads.station_observations,
