@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pampaclima.functions.columns import (
@@ -45,6 +45,16 @@ PANEL_MEASURES = [
     "p_nasa_mm_mes",
     *WEATHER,
 ]
+# The source of each panel measure and the delivered column that holds it.
+ORIGINS = {
+    "p_chirps_mm_mes": ("CHIRPS", "precip_mm_mes"),
+    "p_gpcc_mm_mes": ("GPCC", "precip_mm_mes"),
+    "p_noaa_mm_mes": ("NOAA", "precip_mm_mes"),
+    "p_noaa_mm_dia": ("NOAA", "precip_mm_dia"),
+    "p_nasa_mm_dia": ("NASA", "precip_mm_dia"),
+    "p_nasa_mm_mes": ("NASA", "precip_mm_dia"),
+    **{c: ("NASA", c) for c in WEATHER},
+}
 
 
 def with_repaired_keys(rows: DataFrame) -> DataFrame:
@@ -59,34 +69,39 @@ def current_deliveries(rain_points: DataFrame) -> DataFrame:
     return latest_version(rain_points, DELIVERY_KEY, VERSION_ORDER)
 
 
-def conformed_sources(rain_points: DataFrame, weather: bool = True) -> DataFrame:
-    """Current deliveries with the panel key, laid out by locality."""
-    measures = [*VERSION_ORDER, *(WEATHER if weather else [])]
+def _values_for(measures: Sequence[str]) -> dict[str, Column]:
+    """The delivered values that ``measures`` depend on, null in other rows.
+
+    Versions are compared column by column, so those after the last one asked
+    for of a source cannot change which value is current.
+    """
+    order = [*VERSION_ORDER, *WEATHER]
+    sources = {c: {s for s, last in (ORIGINS[m] for m in measures) if order.index(last) >= i} for i, c in enumerate(order)}
+    # The first column stays, as a version needs something to be compared by.
+    return {c: F.when(F.col("source").isin(sorted(s)), F.col(c)) for c, s in sources.items() if s or c == order[0]}
+
+
+def conformed_sources(rain_points: DataFrame, measures: Sequence[str] = tuple(PANEL_MEASURES)) -> DataFrame:
+    """Current deliveries of every source with the panel key, laid out by
+    locality.  Only values that ``measures`` depend on are exchanged."""
     place = ["latitud", "longitud", "_dpto", "_loc"]
-    keyed = with_repaired_keys(rain_points.select(*DELIVERY_KEY, *measures))
+    values = _values_for(measures)
+    keyed = with_repaired_keys(rain_points.select(*DELIVERY_KEY, *[v.alias(c) for c, v in values.items()]))
     keyed = keyed.repartition(partitions_for(rain_points), *place)
-    return latest_version(keyed, [*place, *DELIVERY_KEY], VERSION_ORDER)
+    return latest_version(keyed, [*place, *DELIVERY_KEY], list(values))
 
 
 def fuse_sources(conformed: DataFrame, measures: Sequence[str] = tuple(PANEL_MEASURES)) -> DataFrame:
     """One row per panel key; each measure is the mean of its source's
     non-null values for that key."""
 
-    def mean_of(source: str, column: str) -> F.Column:
-        return F.avg(F.when(F.col("source") == source, F.col(column)))
-
-    days = days_in_month("fecha")
-    columns = {
-        "p_chirps_mm_mes": mean_of("CHIRPS", "precip_mm_mes"),
-        "p_gpcc_mm_mes": mean_of("GPCC", "precip_mm_mes"),
-        "p_noaa_mm_mes": mean_of("NOAA", "precip_mm_mes"),
-        "p_noaa_mm_dia": mean_of("NOAA", "precip_mm_dia"),
-        "p_nasa_mm_dia": mean_of("NASA", "precip_mm_dia"),
-        "p_nasa_mm_mes": mean_of("NASA", "precip_mm_dia") * days,
-        **{c: mean_of("NASA", c) for c in WEATHER},
-    }
+    def mean_of(measure: str) -> Column:
+        source, column = ORIGINS[measure]
+        mean = F.avg(F.when(F.col("source") == source, F.col(column)))
+        return mean * days_in_month("fecha") if measure == "p_nasa_mm_mes" else mean
+
     fused = conformed.groupBy("fecha", "latitud", "longitud", "_dpto", "_loc").agg(
-        F.count("*").alias("_n"), *[columns[m].alias(m) for m in measures]
+        F.count("*").alias("_n"), *[mean_of(m).alias(m) for m in measures]
     )
     return fused.select(
         "fecha", "latitud", "longitud", F.col("_dpto").alias("dpto"), F.col("_loc").alias("loc"), *measures
@@ -94,8 +109,7 @@ def fuse_sources(conformed: DataFrame, measures: Sequence[str] = tuple(PANEL_MEA
 
 
 def build_rain_panel(rain_points: DataFrame, measures: Sequence[str] = tuple(PANEL_MEASURES)) -> DataFrame:
-    weather = any(m in WEATHER for m in measures)
-    return fuse_sources(conformed_sources(rain_points, weather), measures)
+    return fuse_sources(conformed_sources(rain_points, measures), measures)
 
 
 def rain_panel(spark: SparkSession, root: str, measures: Sequence[str] = tuple(PANEL_MEASURES)) -> DataFrame:
@@ -119,7 +133,7 @@ def panel_stage_counts(spark: SparkSession, root: str) -> DataFrame:
     The conformed rows are reused by both branches, so Spark plans the
     exchange once and reads it twice.
     """
-    conformed = conformed_sources(read_table(spark, root, "rain_points"), weather=False)
+    conformed = conformed_sources(read_table(spark, root, "rain_points"), [])
     stages = ["chirps", "gpcc", "noaa", "nasa"]
     per_source = conformed.agg(*[F.count_if(F.lower("source") == s).alias(s) for s in stages]).unpivot(
         [], stages, "stage", "n_rows"

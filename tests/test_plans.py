@@ -14,11 +14,33 @@ def exchanges(df):
     return re.findall(r"Exchange (?:hash|range|single)\w*[^\n]*", plan)
 
 
+def received(plan):
+    """The columns that each exchange of a physical plan receives."""
+    children = [plan.children().apply(i) for i in range(plan.children().size())]
+    if "AdaptiveSparkPlan" in plan.nodeName():
+        children = [plan.initialPlan()]
+    if plan.nodeName() == "Exchange":
+        yield plan.child().output().toString()
+    for child in children:
+        yield from received(child)
+
+
+def physical(df):
+    return df._jdf.queryExecution().executedPlan()
+
+
 def test_the_panel_is_exchanged_once(spark, sf001):
     found = exchanges(panel.rain_panel(spark, sf001))
     assert len(found) == 1 and "latitud" in found[0]
 
 
+def test_only_values_that_the_measures_need_are_exchanged(spark, sf001):
+    (rain,) = received(physical(panel.rain_panel(spark, sf001, ["p_gpcc_mm_mes"])))
+    assert "precip_mm_mes" in rain and "precip_mm_dia" not in rain
+    (first,) = received(physical(panel.rain_panel(spark, sf001, ["t2m"])))
+    assert "t2m#" in first and "t2m_max" not in first
+
+
 def test_yearly_sums_stay_where_the_panel_is(spark, sf001):
     assert len(exchanges(analytics.annual_rain_trend(spark, sf001))) == 1
 
@@ -47,16 +69,5 @@ def test_anchored_rows_are_multiplied_after_the_last_exchange(spark, sf001):
     payloads.station_observations,
 ])
 def test_bodies_stay_where_they_are_read(spark, sf001, job):
-    plan = job(spark, sf001)._jdf.queryExecution().executedPlan()
-
-    def received(node):
-        children = [node.children().apply(i) for i in range(node.children().size())]
-        if "AdaptiveSparkPlan" in node.nodeName():
-            children = [node.initialPlan()]
-        if node.nodeName() == "Exchange":
-            yield node.child().output().toString()
-        for child in children:
-            yield from received(child)
-
-    outputs = list(received(plan))
+    outputs = list(received(physical(job(spark, sf001))))
     assert outputs and not any("body" in o for o in outputs)
