@@ -41,6 +41,17 @@ def test_only_values_that_the_measures_need_are_exchanged(spark, sf001):
     assert "t2m#" in first and "t2m_max" not in first
 
 
+def test_the_monthly_vegetation_index_exchanges_no_other_values(spark, sf001):
+    first = re.search(r"partial_min\(struct\(payload_id[^\n]*", physical(payloads.ndvi_monthly(spark, sf001)).toString())[0]
+    assert "ndvi" in first and "tile" not in first and "producto" not in first
+
+
+def test_vegetation_joins_rain_in_the_order_of_localities(spark, sf001):
+    plan = physical(analytics.ndvi_rain_correlation(spark, sf001)).toString()
+    keys = re.search(r"Join \[[^\n]*", plan)[0]
+    assert keys.index("latitud") < keys.index("fecha")
+
+
 def test_yearly_sums_stay_where_the_panel_is(spark, sf001):
     assert len(exchanges(analytics.annual_rain_trend(spark, sf001))) == 1
 
