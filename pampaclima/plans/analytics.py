soil_water_balance: exchange only the months without rain to fill gaps

Symptom: Filling gaps exchanges the whole panel twice, by locality and by map cell, although most months have a value. The water balance then exchanges it twice more.
Evidence: 33 MB of shuffle for 0.5 million delivered rows, of which the delivered rows themselves were 13 MB.
Fix: The ratios between sources are one row per locality. Only months without a value are joined with them and with the neighbours. The mean temperature of a calendar month is taken while the months of a locality are gathered, without a window.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1136 -> 921 s, shuffle 4.20 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.21 GB, longest task 32 -> 26 s, peak JVM execution memory of a task 290 -> 290 MB; at 6 GB of input CPU 5018 -> 4220 s, shuffle 26.16 -> 9.41 GB, spill 7.71 -> 5.86 GB, read 1.63 -> 1.26 GB, longest task 48 -> 41 s, peak JVM execution memory of a task 1845 -> 1678 MB; with hot keys, at 1 GB of input CPU 1132 -> 1070 s, shuffle 4.20 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.21 GB, longest task 39 -> 34 s, peak JVM execution memory of a task 290 -> 290 MB.

@@ -308,58 +308,50 @@ def rain_gap_filling(
     neighbourhood is an aggregate per cell and month, shifted to the eight
     neighbouring cells, so no pairs of localities are formed.
 
-    The panel columns used are checkpointed once: the neighbourhood
-    aggregate and the filled rows both read them, and each would otherwise
-    rebuild the panel from the delivered rows.  ``keep`` names other panel
-    measures to carry along.
+    The panel columns used are checkpointed once: the ratios, the
+    neighbourhood aggregate and the rows themselves all read them, and each
+    would otherwise rebuild the panel from the delivered rows.  Only the rows
+    without a value are joined with ratios and neighbours; observed rows pass
+    unchanged and are not exchanged.  ``keep`` names other panel measures to
+    carry along.
     """
     panel = checkpointed(rain_panel(spark, root, [target, *donors, *keep]))
-    w_loc = Window.partitionBy(*LOCALITY)
     t = F.col(target)
-    ratios = {}
-    for d in donors:
+
+    def ratio(d: str) -> Column:
         both = t.isNotNull() & F.col(d).isNotNull()
-        panel = panel.withColumns(
-            {
-                f"_st_{d}": F.sum(F.when(both, t)).over(w_loc),
-                f"_sd_{d}": F.sum(F.when(both, F.col(d))).over(w_loc),
-                f"_np_{d}": F.count(F.when(both, t)).over(w_loc),
-            }
-        )
-        ratios[d] = F.when(
-            (F.col(f"_np_{d}") >= min_pairs) & (F.col(f"_sd_{d}") > 0), F.col(f"_st_{d}") / F.col(f"_sd_{d}")
-        )
-    by_source = F.coalesce(*[F.when(F.col(d).isNotNull(), F.col(d) * ratios[d]) for d in donors])
+        total, donated = F.sum(F.when(both, t)), F.sum(F.when(both, F.col(d)))
+        return F.when((F.count(F.when(both, t)) >= min_pairs) & (donated > 0), total / donated)
+
+    ratios = panel.groupBy(*LOCALITY).agg(*[ratio(d).alias(f"_r_{d}") for d in donors])
+    by_source = F.coalesce(*[F.col(d) * F.col(f"_r_{d}") for d in donors])
     source_used = F.coalesce(
-        *[F.when(F.col(d).isNotNull() & ratios[d].isNotNull(), F.lit(f"source:{d}")) for d in donors]
-    )
-    panel = panel.withColumns(
-        {
-            "_bx": F.floor(F.col("longitud") / cell_deg).cast("long"),
-            "_by": F.floor(F.col("latitud") / cell_deg).cast("long"),
-        }
-    )
-    observed = panel.where(t.isNotNull()).groupBy("_bx", "_by", "fecha").agg(
-        F.sum(t).alias("_s"), F.count(t).alias("_c")
+        *[F.when(F.col(d).isNotNull() & F.col(f"_r_{d}").isNotNull(), F.lit(f"source:{d}")) for d in donors]
     )
+    cell = {
+        "_bx": F.floor(F.col("longitud") / cell_deg).cast("long"),
+        "_by": F.floor(F.col("latitud") / cell_deg).cast("long"),
+    }
+    present = panel.where(t.isNotNull())
+    observed = present.withColumns(cell).groupBy("_bx", "_by", "fecha").agg(F.sum(t).alias("_s"), F.count(t).alias("_c"))
     shifts = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i in (-1, 0, 1) for j in (-1, 0, 1)])
     spread = observed.select("*", F.explode(shifts).alias("_sh")).select(
         (F.col("_bx") + F.col("_sh.i")).alias("_bx"), (F.col("_by") + F.col("_sh.j")).alias("_by"), "fecha", "_s", "_c"
     )
     block = spread.groupBy("_bx", "_by", "fecha").agg(F.sum("_s").alias("_ns"), F.sum("_c").alias("_nc"))
-    j = panel.join(block, ["_bx", "_by", "fecha"], "left")
+    gaps = join_null_safe(panel.where(t.isNull()), ratios, LOCALITY, "left").withColumns(cell)
+    gaps = gaps.join(block, ["_bx", "_by", "fecha"], "left")
     neigh = F.when(F.col("_nc") > 0, F.col("_ns") / F.col("_nc"))
-    filled = F.when(t.isNotNull(), t).otherwise(F.coalesce(by_source, neigh))
-    method = (
-        F.when(t.isNotNull(), F.lit("observed"))
-        .when(by_source.isNotNull(), source_used)
-        .when(neigh.isNotNull(), F.lit("neighbours"))
-    )
-    return j.select(
-        "fecha", *LOCALITY, F.lit(target).alias("fuente"), t.alias("valor_observado"),
-        filled.alias("valor_relleno"), method.alias("metodo"),
-        F.when(t.isNull() & by_source.isNull() & neigh.isNotNull(), F.col("_nc")).alias("n_vecinos"),
-        *keep,
+    method = F.when(by_source.isNotNull(), source_used).when(neigh.isNotNull(), F.lit("neighbours"))
+
+    def rows(df: DataFrame, filled: Column, metodo: Column, n_vecinos: Column) -> DataFrame:
+        return df.select(
+            "fecha", *LOCALITY, F.lit(target).alias("fuente"), t.alias("valor_observado"), filled.alias("valor_relleno"),
+            metodo.alias("metodo"), n_vecinos.alias("n_vecinos"), *keep,
+        )
+
+    return rows(present, t, F.lit("observed"), F.lit(None).cast("long")).unionByName(
+        rows(gaps, F.coalesce(by_source, neigh), method, F.when(by_source.isNull() & neigh.isNotNull(), F.col("_nc")))
     )
 
 

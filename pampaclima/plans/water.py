@@ -61,23 +61,21 @@ def water_balance_of(months: DataFrame, capacity: float = CAPACITY_MM) -> DataFr
     Each month needs the water of the month before, so a locality's months are
     folded in order; they are few, however many localities there are.
     """
-    calendar = Window.partitionBy(*LOCALITY, F.month("fecha"))
-    warm = months.withColumn("_tm", F.avg("t2m").over(calendar))
-    by_month = F.array(*[F.max(F.when(F.month("fecha") == m, F.col("_tm"))) for m in range(1, 13)])
-    grouped = warm.groupBy(*LOCALITY).agg(
-        by_month.alias("_year"),
-        F.array_sort(F.collect_list(F.struct("fecha", "p", F.coalesce("t2m", "_tm").alias("t")))).alias("_months"),
+    by_month = F.array(*[F.avg(F.when(F.month("fecha") == m, F.col("t2m"))) for m in range(1, 13)])
+    grouped = months.groupBy(*LOCALITY).agg(
+        by_month.alias("_year"), F.array_sort(F.collect_list(F.struct("fecha", "p", "t2m"))).alias("_months")
     )
     heat = F.aggregate("_year", F.lit(0.0), lambda s, t: s + F.when(t > 0, F.pow(t / 5, F.lit(1.514))).otherwise(0.0))
     complete = F.col("latitud").isNotNull() & ~F.exists("_year", lambda t: t.isNull())
-    staged = grouped.select(*LOCALITY, "_months", F.when(complete, heat).alias("_heat"))
+    staged = grouped.select(*LOCALITY, "_year", "_months", F.when(complete, heat).alias("_heat"))
     i = F.col("_heat")
     staged = staged.withColumn("_a", i * i * i * 0.000000675 - i * i * 0.0000771 + i * 0.01792 + 0.49239)
 
     def demand(m: Column) -> Column:
-        daily = F.pow(m["t"] * 10 / F.when(i > 0, i), F.col("_a")) * 16
+        t = F.coalesce(m["t2m"], F.get("_year", F.month(m["fecha"]) - 1))
+        daily = F.pow(t * 10 / F.when(i > 0, i), F.col("_a")) * 16
         whole = daily * _day_length(F.col("latitud"), m["fecha"]) / 12 * days_in_month(m["fecha"]) / 30
-        return F.when(i.isNull() | m["p"].isNull(), F.lit(None).cast("double")).when((m["t"] > 0) & (i > 0), whole).otherwise(0.0)
+        return F.when(i.isNull() | m["p"].isNull(), F.lit(None).cast("double")).when((t > 0) & (i > 0), whole).otherwise(0.0)
 
     needs = staged.withColumn("_needs", F.transform("_months", lambda m: F.struct(m["fecha"].alias("fecha"), m["p"].alias("p"), demand(m).alias("etp"))))
     row = "struct<fecha: date, etp_mm: double, agua_mm: double, exceso_mm: double, deficit_mm: double>"

@@ -2,7 +2,9 @@
 
 import datetime
 
-from pampaclima.plans import panel
+from pyspark.sql import functions as F
+
+from pampaclima.plans import analytics, panel
 
 MONTH = datetime.date(2020, 1, 1)
 COLUMNS = (
@@ -34,3 +36,20 @@ def test_a_measure_is_the_same_alone_and_in_the_full_panel(spark):
     for measure in panel.PANEL_MEASURES:
         alone = panel.build_rain_panel(points, [measure]).collect()
         assert {tuple(r[:5]): r[measure] for r in alone} == {k: r[measure] for k, r in full.items()}
+
+
+def test_gaps_are_filled_in_places_without_names_or_coordinates(spark, tmp_path):
+    def month(source, n, *values, **place):
+        row = delivered(source, 1, *values, **place)
+        return (row[0], datetime.date(2020, n, 1), *row[2:])
+
+    rows = [month("GPCC", n, 10.0 * n, lat=None, loc=None) for n in range(1, 9)]
+    rows += [month("CHIRPS", n, 20.0 * n, lat=None, loc=None) for n in range(1, 7)]
+    rows += [month("GPCC", 7, 3.0), month("CHIRPS", 7, 6.0, lat="-30.9", loc="near"), month("NASA", 8, None, 1.0)]
+    spark.createDataFrame(rows, COLUMNS).withColumn("loaded_at", F.col("loaded_at").cast("timestamp_ntz")).write.parquet(f"{tmp_path}/rain_points.parquet")
+    got = {(r["loc"], r["fecha"].month): (r["valor_relleno"], r["metodo"], r["n_vecinos"]) for r in analytics.rain_gap_filling(spark, str(tmp_path)).collect()}
+    assert got == {
+        **{(None, n): (20.0 * n, "observed", None) for n in range(1, 7)},
+        (None, 7): (140.0, "source:p_gpcc_mm_mes", None), (None, 8): (160.0, "source:p_gpcc_mm_mes", None),
+        ("L", 7): (6.0, "neighbours", 1), ("near", 7): (6.0, "observed", None), ("L", 8): (None, None, None),
+    }

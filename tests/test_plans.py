@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from pampaclima.plans import analytics, anchored, panel, payloads, surface
+from pampaclima.plans import analytics, anchored, panel, payloads, surface, water
 from pampaclima.sources.tables import read_table
 
 
@@ -52,6 +52,17 @@ def test_vegetation_joins_rain_in_the_order_of_localities(spark, sf001):
     assert keys.index("latitud") < keys.index("fecha")
 
 
+def test_observed_rain_is_not_exchanged_to_fill_gaps(spark, sf001):
+    filled = physical(analytics.rain_gap_filling(spark, sf001)).toString()
+    observed = filled[filled.index("Union"):].split("\n   :- ")[1].split("\n   +- ")[0]
+    assert "observed" in observed and "Exchange" not in observed and "Window" not in filled
+
+
+def test_the_water_balance_exchanges_months_once(spark):
+    months = spark.sql("select date'2020-01-01' fecha, -30D latitud, -60D longitud, 'D' dpto, 'L' loc, 1D p, 9D t2m from range(3)")
+    assert len(exchanges(water.water_balance_of(months))) == 1
+
+
 def test_yearly_sums_stay_where_the_panel_is(spark, sf001):
     assert len(exchanges(analytics.annual_rain_trend(spark, sf001))) == 1
 
