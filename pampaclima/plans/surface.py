@@ -68,9 +68,10 @@ def interpolate(points: DataFrame, radius: float = RADIUS_KM, neighbours: int =
     """(fecha, lat, lon, lluvia_mm, distancia_km) for every month and cell with
     a point in reach.
 
-    ``points`` has one row per month and place (fecha, lat, long, valor).  A
-    cell takes the mean of its nearest ``neighbours``, those as far away as the
-    last one included, weighted by 1 / distance squared.
+    ``points`` has a row per month and place (fecha, lat, long, valor); several
+    rows of one month and place count as one point with their mean.  A cell
+    takes the mean of its nearest ``neighbours``, those as far away as the last
+    one included, weighted by 1 / distance squared.
 
     The points of a month and a small block of land are brought together in one
     of ``tasks`` partitions.  Each block ranks its own points first and passes
@@ -78,8 +79,13 @@ def interpolate(points: DataFrame, radius: float = RADIUS_KM, neighbours: int =
     cells, not on how many points lie close together.
     """
     tasks = tasks or points.sparkSession.sparkContext.defaultParallelism
-    block = [F.floor(F.col(c) * BLOCKS_PER_DEGREE) for c in ("lat", "long")]
-    near = cells_in_reach(points.repartition(tasks, "fecha", *block), radius)
+    block = ["fecha", "_block_lat", "_block_long"]
+    blocks = points.select(
+        "fecha", "lat", "long", "valor", *[F.floor(F.col(c) * BLOCKS_PER_DEGREE).alias(f"_block_{c}") for c in ("lat", "long")]
+    ).repartition(tasks, *block)
+    # Grouped by block too, so that the rows of a place are averaged where they are.
+    places = blocks.groupBy(*block, "lat", "long").agg(F.avg("valor").alias("valor"))
+    near = cells_in_reach(places.select("fecha", "lat", "long", "valor"), radius)
     near = near.select("fecha", "row", "column", "distancia_km", "valor")
     order = Window.partitionBy("fecha", "row", "column").orderBy("distancia_km")
     kept = near.withColumn("_rank", F.rank().over(order)).where(F.col("_rank") <= neighbours)
@@ -101,8 +107,8 @@ def interpolate(points: DataFrame, radius: float = RADIUS_KM, neighbours: int =
 def rain_surface(spark: SparkSession, root: str, fuente: str = "p_chirps_mm_mes") -> DataFrame:
     """Monthly rain on a 0.1-degree grid, from the localities' rain."""
     tasks = partitions_for(read_table(spark, root, "rain_points"), DELIVERED_PER_TASK)
-    panel = rain_panel(spark, root, [fuente]).where(
-        F.col("latitud").isNotNull() & F.col("longitud").isNotNull() & F.col(fuente).isNotNull()
-    )
-    points = panel.groupBy("fecha", F.col("latitud").alias("lat"), F.col("longitud").alias("long")).agg(F.avg(fuente).alias("valor"))
+    # Rows without coordinates reach no cell.  A filter on coordinates would make
+    # Spark repair them a second time where the deliveries are read.
+    panel = rain_panel(spark, root, [fuente]).where(F.col(fuente).isNotNull())
+    points = panel.select("fecha", F.col("latitud").alias("lat"), F.col("longitud").alias("long"), F.col(fuente).alias("valor"))
     return interpolate(points, tasks=tasks)

@@ -46,6 +46,13 @@ def test_the_monthly_vegetation_index_exchanges_no_other_values(spark, sf001):
     assert "ndvi" in first and "tile" not in first and "producto" not in first
 
 
+def test_map_points_are_exchanged_once_before_they_meet_cells(spark, sf001):
+    plan = surface.rain_surface(spark, sf001)
+    assert len(exchanges(plan)) == 3
+    # Each of the two coordinates is repaired once.
+    assert physical(plan).toString().count("RLIKE") == 2
+
+
 def test_vegetation_joins_rain_in_the_order_of_localities(spark, sf001):
     plan = physical(analytics.ndvi_rain_correlation(spark, sf001)).toString()
     keys = re.search(r"Join \[[^\n]*", plan)[0]

@@ -36,3 +36,12 @@ def test_interpolation_equals_brute_force(spark):
             want[day, a, o] = (mean, far[least])
     assert got.keys() == want.keys()
     assert np.allclose([got[k] for k in want], list(want.values()), rtol=1e-6, atol=1e-6)
+
+
+def test_rows_of_one_place_count_as_one_point_with_their_mean(spark):
+    schema = "fecha date, lat double, long double, valor double"
+    day, other = datetime.date(2020, 1, 1), datetime.date(2020, 2, 1)
+    rows = [(day, -30.0, -60.0, 10.0), (day, -30.0, -60.0, 40.0), (day, -30.2, -60.3, 5.0), (other, -30.0, -60.0, 7.0), (day, 0.0, -60.0, 1.0), (day, -0.0, -60.0, 3.0), (day, None, -60.0, 9.0), (day, -30.0, None, 9.0)]
+    means = [(day, -30.0, -60.0, 25.0), (day, -30.2, -60.3, 5.0), (other, -30.0, -60.0, 7.0), (day, 0.0, -60.0, 2.0)]
+    got, want = (sorted(map(tuple, surface.interpolate(spark.createDataFrame(r, schema)).collect())) for r in (rows, means))
+    assert got == want
